@@ -76,8 +76,8 @@ def histogram(long: DataFrame, bins: int = 30, groups: Sequence[str] = ("measure
     ext = vals.groupBy(*g).agg(F.min(v).alias("_min"), F.max(v).alias("_max"))
     w = (F.col("_max") - F.col("_min")) / F.lit(float(bins))
     joined = vals.join(F.broadcast(ext), g)
-    raw_bin = F.least(F.floor((v - F.col("_min")) / w).cast("int") + 1, F.lit(bins))
-    raw_bin = F.greatest(raw_bin, F.lit(1))
+    raw_bin = F.least(F.floor(F.try_divide(v - F.col("_min"), w)).cast("int") + 1, F.lit(bins))
+    raw_bin = F.coalesce(F.greatest(raw_bin, F.lit(1)), F.lit(1))
 
     def lower_of(b: Column) -> Column:
         return F.col("_min") + (b - 1).cast("double") * w
