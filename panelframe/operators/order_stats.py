@@ -9,6 +9,14 @@ its partition comes from ``monotonically_increasing_id``; a small table of
 per-(group, partition) counts gives every partition's offset within its
 group.  That table has at most groups x partitions rows and is broadcast.
 
+Both the counts and the rows are read from the same range-partitioned data,
+so its partition boundaries and row indexes must not change between the two
+reads; Spark may re-sample range boundaries on every evaluation.  The
+tagged rows are therefore written once as a reliable checkpoint (in the
+session's checkpoint folder, so it survives the loss of an executor) and
+both branches read that.  Checkpointing also cuts the lineage, so chained
+ranks keep a small plan.
+
 For groups whose size is bounded by design (one area's years, say), the
 built-in ``percentile`` and ``median`` aggregates are simpler and are used
 instead.
@@ -28,21 +36,31 @@ def _partitions(df: DataFrame, n: int | None) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
-def positions(df: DataFrame, groups: Sequence[str], value: str, out: str = "pos", partitions: int | None = None) -> DataFrame:
+def positions(
+    df: DataFrame,
+    groups: Sequence[str],
+    value: str,
+    out: str = "pos",
+    partitions: int | None = None,
+    tie_breakers: Sequence[str] = (),
+) -> DataFrame:
     """Rows of ``df`` with non-null ``value`` and their 1-based ascending position in the group.
 
-    Equal values get consecutive positions in an unspecified order, which
-    changes no value at any position.
+    Equal values get consecutive positions ordered by ``tie_breakers`` (in an
+    unspecified order without them, which changes no value at any position).
     """
     g = list(groups)
+    order = [value, *tie_breakers]
     ranged = (
         df.where(F.col(value).isNotNull())
-        .repartitionByRange(_partitions(df, partitions), *[F.col(c) for c in g], F.col(value))
-        .sortWithinPartitions(*g, value)
+        .repartitionByRange(_partitions(df, partitions), *[F.col(c) for c in (*g, *order)])
+        .sortWithinPartitions(*g, *order)
     )
     pid = F.spark_partition_id()
-    tagged = ranged.withColumn("_pid", pid).withColumn(
-        "_idx", F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), 33)
+    tagged = (
+        ranged.withColumn("_pid", pid)
+        .withColumn("_idx", F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), 33))
+        .checkpoint(eager=True)
     )
     counts = tagged.groupBy(*g, "_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_idx").alias("_first"))
     before = Window.partitionBy(*g).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1) if g else Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
@@ -94,3 +112,57 @@ def exact_quantiles(
     ).select(*g, "n", "name", F.col("_p.pos").alias("pos"), F.col("_p.w").alias("w"))
     picked = pos.join(F.broadcast(needed), [*g, "pos"]).groupBy(*g, "n", "name").agg(F.sum(F.col("w") * F.col(value)).alias("q"))
     return picked.groupBy(*g, "n").pivot("name", names).agg(F.first("q"))
+
+
+def rank_within(
+    df: DataFrame,
+    groups: Sequence[str],
+    value: str,
+    out: str,
+    descending: bool = False,
+    method: str = "rank",
+    tie_breakers: Sequence[str] = (),
+    partitions: int | None = None,
+) -> DataFrame:
+    """Add a rank of ``value`` within each group, NULLs last, without a window.
+
+    ``method``: ``"rank"`` (ties share the lowest rank, gaps after),
+    ``"dense"`` (no gaps) or ``"row"`` (consecutive numbers, ties ordered by
+    ``tie_breakers``).  The values are range-partitioned across tasks, so a
+    large group is ranked by many tasks; equal values are then resolved with
+    a grouped aggregate.  NULL values rank after all values of their group.
+    The result has the columns of ``df`` plus ``out`` (BIGINT).
+    """
+    g = list(groups)
+    key = F.col(value).cast("double")
+    keyed = df.withColumn("_rk", -key if descending else key).checkpoint(eager=True)
+    counts = keyed.where(F.col("_rk").isNotNull()).groupBy(*g).agg(F.count(F.lit(1)).alias("_nn"))
+    if method == "dense":
+        distinct_vals = keyed.where(F.col("_rk").isNotNull()).select(*g, "_rk").distinct()
+        dense = positions(distinct_vals, g, "_rk", out="_pos", partitions=partitions)
+        n_distinct = dense.groupBy(*g).agg(F.max("_pos").alias("_nd"))
+        ranked = keyed.join(dense, [*g, "_rk"], "left")
+        ranked = ranked.join(n_distinct, g, "left") if g else ranked.crossJoin(F.broadcast(n_distinct))
+        value_rank = F.coalesce(F.col("_pos"), F.coalesce(F.col("_nd"), F.lit(0)) + 1)
+        return ranked.withColumn(out, value_rank.cast("bigint")).select(*df.columns, out)
+    pos = positions(keyed, g, "_rk", out="_pos", partitions=partitions, tie_breakers=tie_breakers)
+    nulls = keyed.where(F.col("_rk").isNull())
+    if method == "row":
+        ranked_vals = pos
+    else:
+        firsts = pos.groupBy(*g, "_rk").agg(F.min("_pos").alias("_first"))
+        ranked_vals = pos.drop("_pos").join(firsts, [*g, "_rk"]).withColumnRenamed("_first", "_pos")
+    with_counts = nulls.join(counts, g, "left") if g else nulls.crossJoin(F.broadcast(counts))
+    null_rank = F.coalesce(F.col("_nn"), F.lit(0)) + 1
+    if method == "row":
+        w = Window.partitionBy(*g).orderBy(*tie_breakers) if g else Window.orderBy(*tie_breakers) if tie_breakers else None
+        extra = F.row_number().over(w) - 1 if w is not None else F.lit(0)
+        null_rank = null_rank + extra
+    nulls_ranked = with_counts.withColumn("_pos", null_rank).drop("_nn")
+    cols = [*df.columns, "_pos"]
+    return (
+        ranked_vals.select(*cols)
+        .unionByName(nulls_ranked.select(*cols))
+        .withColumn(out, F.col("_pos").cast("bigint"))
+        .drop("_pos")
+    )

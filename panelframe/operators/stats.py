@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelframe.functions.distributions import norm_cdf, norm_ppf
-from panelframe.operators.order_stats import exact_quantiles, positions
+from panelframe.operators.order_stats import exact_quantiles, positions, rank_within
 
 
 def describe(long: DataFrame, groups: Sequence[str] = ("measure",), value: str = "value") -> DataFrame:
@@ -416,12 +416,12 @@ def coefficient_of_variation(long: DataFrame, entity: str = "country_code", grou
 def entities_by_median(long: DataFrame, entity: str = "country_code", groups: Sequence[str] = ("measure",), value: str = "value") -> DataFrame:
     """Entities of each measure numbered by ascending median, ties by entity code.
 
-    The numbering window runs over one row per entity and measure.
+    Medians are per entity (bounded groups); the numbering ranges over all
+    entities of a measure and is computed by range partitioning.
     """
     g = list(groups)
     med = long.where(F.col(value).isNotNull()).groupBy(*g, entity).agg(F.median(value).alias("median"))
-    w = Window.partitionBy(*g).orderBy(F.col("median").asc(), F.col(entity).asc())
-    return med.select(*g, entity, "median", F.row_number().over(w).cast("bigint").alias("position"))
+    return rank_within(med, g, "median", "position", method="row", tie_breakers=[entity]).select(*g, entity, "median", "position")
 
 
 def period_means(long: DataFrame, period: str = "year", groups: Sequence[str] = ("measure",), value: str = "value") -> DataFrame:

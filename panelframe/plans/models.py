@@ -33,6 +33,7 @@ from panelframe.operators.enrich import (
     series_window,
     weighted_health_score,
 )
+from panelframe.operators.order_stats import rank_within
 from panelframe.operators.staging import stage_panel
 from panelframe.sources.tables import read_cohort_codes, read_raw_panel
 
@@ -95,7 +96,8 @@ def entity_summary(enriched: DataFrame, cuts: tuple[float, float, float] = prese
     "Latest" is the global maximum year: an area without a row in that year
     gets NULL latest values, the tier 'Needs Attention' and the last rank.
     The latest values come from conditional aggregates in the same grouping,
-    so no join back to the panel is needed.
+    so no join back to the panel is needed.  The rank over all areas is
+    computed by range partitioning, not by a window over one partition.
     """
     with_latest = enriched.crossJoin(F.broadcast(latest_period(enriched)))
     is_latest = F.col("year") == F.col("_latest")
@@ -124,12 +126,8 @@ def entity_summary(enriched: DataFrame, cuts: tuple[float, float, float] = prese
         latest("gdp_growth_pct").alias("latest_gdp_growth_pct"),
         latest("economic_health_score").alias("latest_health_score"),
     )
-    rank_w = Window.orderBy(F.col("latest_gdp_per_capita_usd").desc_nulls_last())
-    return agg.select(
-        "*",
-        performance_tier("latest_health_score", cuts).alias("performance_tier"),
-        F.rank().over(rank_w).cast("bigint").alias("rank_gdp_per_capita"),
-    )
+    tiered = agg.withColumn("performance_tier", performance_tier("latest_health_score", cuts))
+    return rank_within(tiered, [], "latest_gdp_per_capita_usd", "rank_gdp_per_capita", descending=True)
 
 
 # ---------------------------------------------------------------------------
@@ -191,12 +189,12 @@ def cohort_comparison(enriched: DataFrame) -> DataFrame:
     """Cohort rows with ranks inside the cohort, gaps to the benchmark and convergence.
 
     The benchmark has one row per year, a size bounded by the calendar, so
-    it is broadcast to the cohort rows.
+    it is broadcast to the cohort rows.  Ranks within the year are computed
+    by range partitioning (``rank_within``), so a year's rows are never
+    gathered into one task.
     """
     bench = cohort_benchmark(enriched)
-    cohort = enriched.where(F.col("is_cohort"))
-    by_year = Window.partitionBy("year")
-    ranked = cohort.select(
+    cohort = enriched.where(F.col("is_cohort")).select(
         "country_code",
         "country_name",
         "year",
@@ -204,11 +202,15 @@ def cohort_comparison(enriched: DataFrame) -> DataFrame:
         "gdp_growth_pct",
         "gdp_per_capita_growth_pct",
         "economic_health_score",
-        F.dense_rank().over(by_year.orderBy(F.col("gdp_per_capita_usd").desc_nulls_last())).cast("bigint").alias("rank_gdp_per_capita"),
-        F.dense_rank().over(by_year.orderBy(F.col("economic_health_score").desc_nulls_last())).cast("bigint").alias("rank_health_score"),
-        F.dense_rank().over(by_year.orderBy(F.col("inflation_pct").asc_nulls_last())).cast("bigint").alias("rank_inflation"),
-        F.dense_rank().over(by_year.orderBy(F.col("unemployment_pct").asc_nulls_last())).cast("bigint").alias("rank_unemployment"),
     )
+    ranked = cohort
+    for out, value, desc in [
+        ("rank_gdp_per_capita", "gdp_per_capita_usd", True),
+        ("rank_health_score", "economic_health_score", True),
+        ("rank_inflation", "inflation_pct", False),
+        ("rank_unemployment", "unemployment_pct", False),
+    ]:
+        ranked = rank_within(ranked, ["year"], value, out, descending=desc, method="dense")
     joined = ranked.join(F.broadcast(bench), "year", "left")
     gaps = joined.select(
         *ranked.columns,
