@@ -61,15 +61,27 @@ def capability(long: DataFrame, specs: DataFrame, groups: Sequence[str] = ("meas
     return out.withColumn("grade", capability_grade(F.col("cpk")))
 
 
-def sigma_scorecard(long: DataFrame, entities: DataFrame, specs: DataFrame, entity: str = "country_code", value: str = "value", min_n: int = 5, display=(-1.0, 6.0)) -> DataFrame:
+def sigma_scorecard(
+    long: DataFrame,
+    entities: DataFrame,
+    specs: DataFrame,
+    entity: str = "country_code",
+    value: str = "value",
+    min_n: int = 5,
+    display=(-1.0, 6.0),
+    spec_measures=tuple(presets.CAPABILITY_SPECS),
+) -> DataFrame:
     """Sigma level per (entity, spec measure), NULL below ``min_n`` values or at sd 0.
 
-    Every entity gets a row for every spec measure; the spec table has one
-    row per measure and is broadcast against the entity list.
+    Every entity gets a row for every spec measure: each entity row is
+    expanded over the (few) measure names and joined to the broadcast spec
+    table by measure.
     """
     v = F.col(value)
     st = long.where(v.isNotNull()).groupBy(entity, "measure").agg(F.count(F.lit(1)).alias("n"), F.avg(v).alias("_mu"), F.stddev_samp(v).alias("_s"))
-    grid = entities.select(entity).distinct().crossJoin(F.broadcast(specs.select("measure", "lsl", "usl")))
+    measures = F.array(*[F.lit(m) for m in spec_measures])
+    grid = entities.select(entity).distinct().select(entity, F.explode(measures).alias("measure"))
+    grid = grid.join(F.broadcast(specs.select("measure", "lsl", "usl")), "measure")
     joined = grid.join(st, [entity, "measure"], "left")
     cpu, cpl = _indices("_mu", "_s")
     level = F.when((F.coalesce(F.col("n"), F.lit(0)) >= min_n) & (F.col("_s") > 0), round_half_up(3 * F.least(cpu, cpl), 2))

@@ -142,7 +142,7 @@ def rank_within(
         dense = positions(distinct_vals, g, "_rk", out="_pos", partitions=partitions)
         n_distinct = dense.groupBy(*g).agg(F.max("_pos").alias("_nd"))
         ranked = keyed.join(dense, [*g, "_rk"], "left")
-        ranked = ranked.join(n_distinct, g, "left") if g else ranked.crossJoin(F.broadcast(n_distinct))
+        ranked = ranked.join(n_distinct, g, "left") if g else ranked.withColumn("_nd", n_distinct.select("_nd").scalar())
         value_rank = F.coalesce(F.col("_pos"), F.coalesce(F.col("_nd"), F.lit(0)) + 1)
         return ranked.withColumn(out, value_rank.cast("bigint")).select(*df.columns, out)
     pos = positions(keyed, g, "_rk", out="_pos", partitions=partitions, tie_breakers=tie_breakers)
@@ -152,7 +152,7 @@ def rank_within(
     else:
         firsts = pos.groupBy(*g, "_rk").agg(F.min("_pos").alias("_first"))
         ranked_vals = pos.drop("_pos").join(firsts, [*g, "_rk"]).withColumnRenamed("_first", "_pos")
-    with_counts = nulls.join(counts, g, "left") if g else nulls.crossJoin(F.broadcast(counts))
+    with_counts = nulls.join(counts, g, "left") if g else nulls.withColumn("_nn", counts.select("_nn").scalar())
     null_rank = F.coalesce(F.col("_nn"), F.lit(0)) + 1
     if method == "row":
         w = Window.partitionBy(*g).orderBy(*tie_breakers) if g else Window.orderBy(*tie_breakers) if tie_breakers else None

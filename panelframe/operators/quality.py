@@ -1,9 +1,9 @@
 """Data checks: each returns its violating rows, and ``run_checks`` reports statuses.
 
 Every check is a distributed filter, anti join or grouped count.  The status
-table folds all check counts into a single row (each count is a one-row
-aggregate) and then unrolls it, so the report costs one job with one stage
-per check and no driver-side loop over data.
+table gathers all check counts into a single row (each count is a scalar
+subquery) and then unrolls it, so the report is one query and no
+driver-side loop over data.
 """
 
 from __future__ import annotations
@@ -107,10 +107,11 @@ class Check:
     failures: DataFrame  # rows that fail (error) or a one-row frame whose 'status' is 'warn'
 
 
-def failures_count(check: Check) -> DataFrame:
+def failures_count(check: Check) -> Column:
+    """The check's failure count as a scalar subquery."""
     if check.severity == "warn":
-        return check.failures.agg(F.count_if(F.col("status") == "warn").cast("bigint").alias(check.name))
-    return check.failures.agg(F.count(F.lit(1)).cast("bigint").alias(check.name))
+        return check.failures.agg(F.count_if(F.col("status") == "warn").cast("bigint")).scalar()
+    return check.failures.agg(F.count(F.lit(1)).cast("bigint")).scalar()
 
 
 def run_checks(checks: Sequence[Check]) -> DataFrame:
@@ -119,9 +120,8 @@ def run_checks(checks: Sequence[Check]) -> DataFrame:
     Overall is 'fail' if an error check fails, else 'warn' if a warn check
     does, else 'pass'; its failures count the failing checks.
     """
-    counts = failures_count(checks[0])
-    for c in checks[1:]:
-        counts = counts.crossJoin(failures_count(c))
+    spark = checks[0].failures.sparkSession
+    counts = spark.range(1).select(*[failures_count(c).alias(c.name) for c in checks])
 
     def status(c: Check) -> Column:
         word = "fail" if c.severity == "error" else "warn"

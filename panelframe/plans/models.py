@@ -12,7 +12,7 @@ Shuffle structure of the chain, as planned by Spark:
 * enrichment: the cohort join and the series window share one hash
   partitioning on the code (the cohort list is broadcast when small);
 * entity marts aggregate per code on the enriched partitioning; the latest
-  period is a one-row aggregate broadcast to every task;
+  period is a scalar subquery, computed once;
 * period marts aggregate per year; the few resulting rows are then small
   enough for an unpartitioned window (one row per year).
 """
@@ -85,11 +85,6 @@ def enriched_from_tables(spark: SparkSession, root: str, version: int = 2) -> Da
 # Entity summary
 
 
-def latest_period(df: DataFrame, period: str = "year") -> DataFrame:
-    """One-row frame holding the panel's global latest period as ``_latest``."""
-    return df.agg(F.max(period).alias("_latest"))
-
-
 def entity_summary(enriched: DataFrame, cuts: tuple[float, float, float] = presets.LATEST_TIER_CUTS) -> DataFrame:
     """History and latest-year values per area, with tier and GDP-per-capita rank.
 
@@ -99,13 +94,12 @@ def entity_summary(enriched: DataFrame, cuts: tuple[float, float, float] = prese
     so no join back to the panel is needed.  The rank over all areas is
     computed by range partitioning, not by a window over one partition.
     """
-    with_latest = enriched.crossJoin(F.broadcast(latest_period(enriched)))
-    is_latest = F.col("year") == F.col("_latest")
+    is_latest = F.col("year") == enriched.agg(F.max("year")).scalar()
 
     def latest(c: str):
         return F.max(F.when(is_latest, F.col(c)))
 
-    agg = with_latest.groupBy("country_code").agg(
+    agg = enriched.groupBy("country_code").agg(
         F.min("country_name").alias("country_name"),
         F.max("is_cohort").alias("is_cohort"),
         F.count(F.lit(1)).alias("years_reported"),
@@ -284,15 +278,14 @@ def tier_tradeoffs(summary: DataFrame, max_inflation: float = 4.0, max_unemploym
 def sigma_band_outliers(enriched: DataFrame, threshold: float = 2.0, band3: float = 3.0) -> DataFrame:
     """Rows whose score lies beyond ``threshold`` panel standard deviations.
 
-    The panel mean and deviation are a one-row aggregate broadcast to all
-    tasks; the test uses the unrounded z.
+    The panel mean and deviation are a scalar subquery, computed once;
+    the test uses the unrounded z.
     """
     stats = enriched.agg(
-        F.avg("economic_health_score").alias("_m"),
-        F.stddev_samp("economic_health_score").alias("_s"),
-    )
-    z = safe_div(F.col("economic_health_score") - F.col("_m"), F.col("_s"))
-    scored = enriched.crossJoin(F.broadcast(stats)).withColumn("_z", z)
+        F.struct(F.avg("economic_health_score").alias("m"), F.stddev_samp("economic_health_score").alias("s"))
+    ).scalar()
+    scored = enriched.withColumn("_m", stats["m"]).withColumn("_s", stats["s"])
+    scored = scored.withColumn("_z", safe_div(F.col("economic_health_score") - F.col("_m"), F.col("_s")))
     return scored.where(F.abs("_z") > threshold).select(
         "country_code",
         "country_name",
