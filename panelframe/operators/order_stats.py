@@ -43,19 +43,19 @@ def positions(
     out: str = "pos",
     partitions: int | None = None,
     tie_breakers: Sequence[str] = (),
+    keep_nulls: bool = False,
 ) -> DataFrame:
-    """Rows of ``df`` with non-null ``value`` and their 1-based ascending position in the group.
+    """Rows of ``df`` and their 1-based ascending position of ``value`` in the group.
 
     Equal values get consecutive positions ordered by ``tie_breakers`` (in an
     unspecified order without them, which changes no value at any position).
+    Rows with a NULL value are dropped, or with ``keep_nulls`` placed after
+    every value of their group.
     """
     g = list(groups)
-    order = [value, *tie_breakers]
-    ranged = (
-        df.where(F.col(value).isNotNull())
-        .repartitionByRange(_partitions(df, partitions), *[F.col(c) for c in (*g, *order)])
-        .sortWithinPartitions(*g, *order)
-    )
+    base = df if keep_nulls else df.where(F.col(value).isNotNull())
+    order = [F.col(c).asc_nulls_last() for c in (*g, value, *tie_breakers)]
+    ranged = base.repartitionByRange(_partitions(df, partitions), *order).sortWithinPartitions(*order)
     pid = F.spark_partition_id()
     tagged = (
         ranged.withColumn("_pid", pid)
@@ -63,7 +63,8 @@ def positions(
         .checkpoint(eager=True)
     )
     counts = tagged.groupBy(*g, "_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_idx").alias("_first"))
-    before = Window.partitionBy(*g).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1) if g else Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    part = Window.partitionBy(*g) if g else Window.partitionBy()
+    before = part.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
     joined = tagged.join(F.broadcast(offsets.select(*g, "_pid", "_offset", "_first")), [*g, "_pid"])
     return joined.withColumn(out, (F.col("_offset") + F.col("_idx") - F.col("_first") + 1).cast("bigint")).drop(
@@ -128,41 +129,28 @@ def rank_within(
 
     ``method``: ``"rank"`` (ties share the lowest rank, gaps after),
     ``"dense"`` (no gaps) or ``"row"`` (consecutive numbers, ties ordered by
-    ``tie_breakers``).  The values are range-partitioned across tasks, so a
-    large group is ranked by many tasks; equal values are then resolved with
-    a grouped aggregate.  NULL values rank after all values of their group.
-    The result has the columns of ``df`` plus ``out`` (BIGINT).
+    ``tie_breakers``).  Rows are range-partitioned on (group, value), so a
+    large group is ranked by many tasks; NULL values sort after all values,
+    and equal values (NULL included) take the lowest position of their tie
+    through a grouped minimum joined back by value.  The result has the
+    columns of ``df`` plus ``out`` (BIGINT).
     """
     g = list(groups)
     key = F.col(value).cast("double")
-    keyed = df.withColumn("_rk", -key if descending else key).checkpoint(eager=True)
-    counts = keyed.where(F.col("_rk").isNotNull()).groupBy(*g).agg(F.count(F.lit(1)).alias("_nn"))
-    if method == "dense":
-        distinct_vals = keyed.where(F.col("_rk").isNotNull()).select(*g, "_rk").distinct()
-        dense = positions(distinct_vals, g, "_rk", out="_pos", partitions=partitions)
-        n_distinct = dense.groupBy(*g).agg(F.max("_pos").alias("_nd"))
-        ranked = keyed.join(dense, [*g, "_rk"], "left")
-        ranked = ranked.join(n_distinct, g, "left") if g else ranked.withColumn("_nd", n_distinct.select("_nd").scalar())
-        value_rank = F.coalesce(F.col("_pos"), F.coalesce(F.col("_nd"), F.lit(0)) + 1)
-        return ranked.withColumn(out, value_rank.cast("bigint")).select(*df.columns, out)
-    pos = positions(keyed, g, "_rk", out="_pos", partitions=partitions, tie_breakers=tie_breakers)
-    nulls = keyed.where(F.col("_rk").isNull())
+    keyed = df.withColumn("_rk", -key if descending else key)
     if method == "row":
-        ranked_vals = pos
+        ranked = positions(keyed, g, "_rk", out="_pos", partitions=partitions, tie_breakers=tie_breakers, keep_nulls=True)
+        return ranked.withColumn(out, F.col("_pos")).select(*df.columns, out)
+    if method == "dense":
+        distinct_vals = keyed.select(*g, "_rk").distinct()
+        ranks = positions(distinct_vals, g, "_rk", out="_dense", partitions=partitions, keep_nulls=True).withColumnRenamed("_dense", "_first")
     else:
-        firsts = pos.groupBy(*g, "_rk").agg(F.min("_pos").alias("_first"))
-        ranked_vals = pos.drop("_pos").join(firsts, [*g, "_rk"]).withColumnRenamed("_first", "_pos")
-    with_counts = nulls.join(counts, g, "left") if g else nulls.withColumn("_nn", counts.select("_nn").scalar())
-    null_rank = F.coalesce(F.col("_nn"), F.lit(0)) + 1
-    if method == "row":
-        w = Window.partitionBy(*g).orderBy(*tie_breakers) if g else Window.orderBy(*tie_breakers) if tie_breakers else None
-        extra = F.row_number().over(w) - 1 if w is not None else F.lit(0)
-        null_rank = null_rank + extra
-    nulls_ranked = with_counts.withColumn("_pos", null_rank).drop("_nn")
-    cols = [*df.columns, "_pos"]
-    return (
-        ranked_vals.select(*cols)
-        .unionByName(nulls_ranked.select(*cols))
-        .withColumn(out, F.col("_pos").cast("bigint"))
-        .drop("_pos")
-    )
+        pos = positions(keyed, g, "_rk", out="_pos", partitions=partitions, keep_nulls=True)
+        ranks = pos.groupBy(*g, "_rk").agg(F.min("_pos").alias("_first"))
+        keyed = pos
+    r = ranks.select(*[F.col(c).alias(f"_g_{c}") for c in g], F.col("_rk").alias("_rk_r"), "_first")
+    cond = keyed["_rk"].eqNullSafe(r["_rk_r"])
+    for c in g:
+        cond = cond & (keyed[c] == r[f"_g_{c}"])
+    joined = keyed.join(r, cond)
+    return joined.withColumn(out, F.col("_first").cast("bigint")).select(*df.columns, out)
