@@ -12,10 +12,10 @@ group.  That table has at most groups x partitions rows and is broadcast.
 Both the counts and the rows are read from the same range-partitioned data,
 so its partition boundaries and row indexes must not change between the two
 reads; Spark may re-sample range boundaries on every evaluation.  The
-tagged rows are therefore written once as a reliable checkpoint (in the
-session's checkpoint folder, so it survives the loss of an executor) and
-both branches read that.  Checkpointing also cuts the lineage, so chained
-ranks keep a small plan.
+tagged rows are therefore written once as a Parquet table in the session's
+shared checkpoint folder (so it survives the loss of an executor) and both
+branches read that table.  Writing also cuts the lineage, so chained ranks
+keep a small plan.
 
 For groups whose size is bounded by design (one area's years, say), the
 built-in ``percentile`` and ``median`` aggregates are simpler and are used
@@ -30,6 +30,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def materialize(df: DataFrame, name: str = "positions") -> DataFrame:
+    """Write ``df`` once under the shared folder and read it back.
+
+    Later reads see exactly the written rows, whatever the lineage would
+    compute on a second evaluation.
+    """
+    from panelframe.sources.sinks import job_folder
+
+    path = job_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def _partitions(df: DataFrame, n: int | None) -> int:
     if n:
         return n
@@ -57,18 +70,16 @@ def positions(
     order = [F.col(c).asc_nulls_last() for c in (*g, value, *tie_breakers)]
     ranged = base.repartitionByRange(_partitions(df, partitions), *order).sortWithinPartitions(*order)
     pid = F.spark_partition_id()
-    tagged = (
-        ranged.withColumn("_pid", pid)
-        .withColumn("_idx", F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), 33))
-        .checkpoint(eager=True)
+    tagged = materialize(
+        ranged.withColumn("_pos_pid", pid).withColumn("_pos_idx", F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), 33))
     )
-    counts = tagged.groupBy(*g, "_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_idx").alias("_first"))
+    counts = tagged.groupBy(*g, "_pos_pid").agg(F.count(F.lit(1)).alias("_pos_n"), F.min("_pos_idx").alias("_pos_first"))
     part = Window.partitionBy(*g) if g else Window.partitionBy()
-    before = part.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    joined = tagged.join(F.broadcast(offsets.select(*g, "_pid", "_offset", "_first")), [*g, "_pid"])
-    return joined.withColumn(out, (F.col("_offset") + F.col("_idx") - F.col("_first") + 1).cast("bigint")).drop(
-        "_pid", "_idx", "_offset", "_first"
+    before = part.orderBy("_pos_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("_pos_offset", F.coalesce(F.sum("_pos_n").over(before), F.lit(0)))
+    joined = tagged.join(F.broadcast(offsets.select(*g, "_pos_pid", "_pos_offset", "_pos_first")), [*g, "_pos_pid"])
+    return joined.withColumn(out, (F.col("_pos_offset") + F.col("_pos_idx") - F.col("_pos_first") + 1).cast("bigint")).drop(
+        "_pos_pid", "_pos_idx", "_pos_offset", "_pos_first"
     )
 
 
@@ -141,16 +152,63 @@ def rank_within(
     if method == "row":
         ranked = positions(keyed, g, "_rk", out="_pos", partitions=partitions, tie_breakers=tie_breakers, keep_nulls=True)
         return ranked.withColumn(out, F.col("_pos")).select(*df.columns, out)
+    pos = positions(keyed, g, "_rk", out="_pos", partitions=partitions, keep_nulls=True)
+    ranks = pos.groupBy(*g, "_rk").agg(F.min("_pos").alias("_minpos"))
     if method == "dense":
-        distinct_vals = keyed.select(*g, "_rk").distinct()
-        ranks = positions(distinct_vals, g, "_rk", out="_dense", partitions=partitions, keep_nulls=True).withColumnRenamed("_dense", "_first")
-    else:
-        pos = positions(keyed, g, "_rk", out="_pos", partitions=partitions, keep_nulls=True)
-        ranks = pos.groupBy(*g, "_rk").agg(F.min("_pos").alias("_first"))
-        keyed = pos
-    r = ranks.select(*[F.col(c).alias(f"_g_{c}") for c in g], F.col("_rk").alias("_rk_r"), "_first")
+        # Numbering the distinct values by their first position gives the dense rank.
+        ranks = positions(ranks, g, "_minpos", out="_dense", partitions=partitions).select(*g, "_rk", F.col("_dense").alias("_dense_rank"))
+        ranks = ranks.withColumnRenamed("_dense_rank", "_minpos")
+    keyed = pos
+    r = ranks.select(*[F.col(c).alias(f"_g_{c}") for c in g], F.col("_rk").alias("_rk_r"), "_minpos")
     cond = keyed["_rk"].eqNullSafe(r["_rk_r"])
     for c in g:
         cond = cond & (keyed[c] == r[f"_g_{c}"])
     joined = keyed.join(r, cond)
-    return joined.withColumn(out, F.col("_first").cast("bigint")).select(*df.columns, out)
+    return joined.withColumn(out, F.col("_minpos").cast("bigint")).select(*df.columns, out)
+
+
+def rank_many(
+    df: DataFrame,
+    groups: Sequence[str],
+    ranks: Sequence[tuple[str, str, bool]],
+    method: str = "rank",
+    key: Sequence[str] | None = None,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Several ranks of one table in one pass: ``ranks`` lists (out, value, descending).
+
+    The measures are unpivoted to (key, measure, value) rows and ranked
+    together by range partitioning on (group, measure, value), then pivoted
+    back and joined to the rows by ``key``.  Without a unique ``key`` every
+    row gets an id on a written copy of the table, so repeated rows keep
+    their own ranks.  ``method`` is ``"rank"`` or ``"dense"``; NULLs rank last.
+    """
+    g = list(groups)
+    if key is None:
+        base = materialize(df.withColumn("_row", F.monotonically_increasing_id()), "ranked_rows")
+        k = ["_row"]
+    else:
+        base = df
+        k = list(key)
+    outs = [o for o, _, _ in ranks]
+    entries = F.array(
+        *[
+            F.struct(F.lit(o).alias("_m"), (-F.col(v).cast("double") if desc else F.col(v).cast("double")).alias("_rk"))
+            for o, v, desc in ranks
+        ]
+    )
+    carried = list(dict.fromkeys([*k, *g]))
+    long = base.select(*carried, F.explode(entries).alias("_e")).select(*carried, "_e._m", "_e._rk")
+    pos = positions(long, [*g, "_m"], "_rk", out="_pos", partitions=partitions, keep_nulls=True)
+    firsts = pos.groupBy(*g, "_m", "_rk").agg(F.min("_pos").alias("_minpos"))
+    if method == "dense":
+        firsts = positions(firsts, [*g, "_m"], "_minpos", out="_dense", partitions=partitions).select(
+            *g, "_m", "_rk", F.col("_dense").alias("_minpos")
+        )
+    r = firsts.select(*[F.col(c).alias(f"_g_{c}") for c in g], F.col("_m").alias("_m_r"), F.col("_rk").alias("_rk_r"), "_minpos")
+    cond = (pos["_m"] == r["_m_r"]) & pos["_rk"].eqNullSafe(r["_rk_r"])
+    for c in g:
+        cond = cond & (pos[c] == r[f"_g_{c}"])
+    ranked = pos.join(r, cond).select(*k, "_m", F.col("_minpos").cast("bigint").alias("_r"))
+    wide = ranked.groupBy(*k).pivot("_m", outs).agg(F.first("_r"))
+    return base.join(wide, k).select(*df.columns, *outs)

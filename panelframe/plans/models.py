@@ -33,7 +33,7 @@ from panelframe.operators.enrich import (
     series_window,
     weighted_health_score,
 )
-from panelframe.operators.order_stats import rank_within
+from panelframe.operators.order_stats import rank_many, rank_within
 from panelframe.operators.staging import stage_panel
 from panelframe.sources.tables import read_cohort_codes, read_raw_panel
 
@@ -197,14 +197,18 @@ def cohort_comparison(enriched: DataFrame) -> DataFrame:
         "gdp_per_capita_growth_pct",
         "economic_health_score",
     )
-    ranked = cohort
-    for out, value, desc in [
-        ("rank_gdp_per_capita", "gdp_per_capita_usd", True),
-        ("rank_health_score", "economic_health_score", True),
-        ("rank_inflation", "inflation_pct", False),
-        ("rank_unemployment", "unemployment_pct", False),
-    ]:
-        ranked = rank_within(ranked, ["year"], value, out, descending=desc, method="dense")
+    ranked = rank_many(
+        cohort,
+        ["year"],
+        [
+            ("rank_gdp_per_capita", "gdp_per_capita_usd", True),
+            ("rank_health_score", "economic_health_score", True),
+            ("rank_inflation", "inflation_pct", False),
+            ("rank_unemployment", "unemployment_pct", False),
+        ],
+        method="dense",
+        key=["country_code", "year"],
+    )
     joined = ranked.join(F.broadcast(bench), "year", "left")
     gaps = joined.select(
         *ranked.columns,
