@@ -1,9 +1,8 @@
 """Data checks: each returns its violating rows, and ``run_checks`` reports statuses.
 
 Every check is a distributed filter, anti join or grouped count.  The status
-table gathers all check counts into a single row (each count is a scalar
-subquery) and then unrolls it, so the report is one query and no
-driver-side loop over data.
+table is a union of one-row counts in a single plan, so the report is one
+query and no driver-side loop over data.
 """
 
 from __future__ import annotations
@@ -107,44 +106,41 @@ class Check:
     failures: DataFrame  # rows that fail (error) or a one-row frame whose 'status' is 'warn'
 
 
-def failures_count(check: Check) -> Column:
-    """The check's failure count as a scalar subquery."""
+def failures_count(check: Check) -> DataFrame:
+    """One row: the check's name, severity and number of failures."""
     if check.severity == "warn":
-        return check.failures.agg(F.count_if(F.col("status") == "warn").cast("bigint")).scalar()
-    return check.failures.agg(F.count(F.lit(1)).cast("bigint")).scalar()
+        n = F.count_if(F.col("status") == "warn")
+    else:
+        n = F.count(F.lit(1))
+    return check.failures.agg(n.cast("bigint").alias("failures")).select(
+        F.lit(check.name).alias("check_name"), F.lit(check.severity).alias("severity"), "failures"
+    )
 
 
 def run_checks(checks: Sequence[Check]) -> DataFrame:
     """One row per check (severity, failures, status) and a final 'overall' row.
 
     Overall is 'fail' if an error check fails, else 'warn' if a warn check
-    does, else 'pass'; its failures count the failing checks.
+    does, else 'pass'; its failures count the failing checks.  All counts are
+    one plan (a union of one-row aggregates), so subtrees the checks share,
+    such as staging, are computed once.
     """
-    spark = checks[0].failures.sparkSession
-    counts = spark.range(1).select(*[failures_count(c).alias(c.name) for c in checks])
-
-    def status(c: Check) -> Column:
-        word = "fail" if c.severity == "error" else "warn"
-        return F.when(F.col(c.name) == 0, "pass").otherwise(word)
-
-    rows = [
-        F.struct(
-            F.lit(c.name).alias("check_name"),
-            F.lit(c.severity).alias("severity"),
-            F.col(c.name).alias("failures"),
-            status(c).alias("status"),
-        )
-        for c in checks
-    ]
-    failing_errors = sum((F.when(F.col(c.name) > 0, 1).otherwise(0) for c in checks if c.severity == "error"), F.lit(0))
-    failing_warns = sum((F.when(F.col(c.name) > 0, 1).otherwise(0) for c in checks if c.severity == "warn"), F.lit(0))
-    overall = F.struct(
+    rows = failures_count(checks[0])
+    for c in checks[1:]:
+        rows = rows.unionByName(failures_count(c))
+    failing = F.col("failures") > 0
+    overall = rows.agg(
+        F.count_if(failing).cast("bigint").alias("failures"),
+        F.max(F.when(failing & (F.col("severity") == "error"), 2).when(failing, 1).otherwise(0)).alias("_level"),
+    ).select(
         F.lit("overall").alias("check_name"),
         F.lit(None).cast("string").alias("severity"),
-        (failing_errors + failing_warns).cast("bigint").alias("failures"),
-        F.when(failing_errors > 0, "fail").when(failing_warns > 0, "warn").otherwise("pass").alias("status"),
+        "failures",
+        F.when(F.col("_level") == 2, "fail").when(F.col("_level") == 1, "warn").otherwise("pass").alias("status"),
     )
-    return counts.select(F.inline(F.array(*rows, overall)))
+    word = F.when(F.col("severity") == "error", "fail").otherwise("warn")
+    per_check = rows.withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise(word))
+    return per_check.unionByName(overall)
 
 
 def accepted_tiers() -> list[str]:

@@ -53,22 +53,15 @@ def period_measures(trend: DataFrame) -> DataFrame:
 
 def named_metrics(trend: DataFrame, summary: DataFrame) -> DataFrame:
     """The four simple metrics at their coarsest grain, one row each."""
-    t = trend.agg(
-        F.struct(
-            F.sum("world_gdp_usd").alias("total_world_gdp"),
-            F.avg("avg_inflation_pct").alias("avg_global_inflation"),
-            F.avg("world_gdp_growth_pct").alias("gdp_growth_yoy"),
-        )
-    ).scalar()
-    high = summary.agg(F.count_if(F.col("performance_tier") == HIGH)).scalar()
-    values = {
-        "total_world_gdp": t["total_world_gdp"],
-        "avg_global_inflation": t["avg_global_inflation"],
-        "high_performer_count": high,
-        "gdp_growth_yoy": t["gdp_growth_yoy"],
-    }
-    rows = F.array(*[F.struct(F.lit(n).alias("metric"), v.cast("double").alias("value")) for n, v in values.items()])
-    return summary.sparkSession.range(1).select(F.inline(rows))
+    def metric(name: str, agg) -> DataFrame:
+        return agg.select(F.lit(name).alias("metric"), F.col("v").cast("double").alias("value"))
+
+    return (
+        metric("total_world_gdp", trend.agg(F.sum("world_gdp_usd").alias("v")))
+        .unionByName(metric("avg_global_inflation", trend.agg(F.avg("avg_inflation_pct").alias("v"))))
+        .unionByName(metric("high_performer_count", summary.agg(F.count_if(F.col("performance_tier") == HIGH).alias("v"))))
+        .unionByName(metric("gdp_growth_yoy", trend.agg(F.avg("world_gdp_growth_pct").alias("v"))))
+    )
 
 
 def cohort_health_ratio(summary: DataFrame, by=("performance_tier",)) -> DataFrame:

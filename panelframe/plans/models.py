@@ -94,12 +94,13 @@ def entity_summary(enriched: DataFrame, cuts: tuple[float, float, float] = prese
     so no join back to the panel is needed.  The rank over all areas is
     computed by range partitioning, not by a window over one partition.
     """
-    is_latest = F.col("year") == enriched.agg(F.max("year")).scalar()
+    with_latest = enriched.withColumn("_latest", enriched.agg(F.max("year")).scalar())
+    is_latest = F.col("year") == F.col("_latest")
 
     def latest(c: str):
         return F.max(F.when(is_latest, F.col(c)))
 
-    agg = enriched.groupBy("country_code").agg(
+    agg = with_latest.groupBy("country_code").agg(
         F.min("country_name").alias("country_name"),
         F.max("is_cohort").alias("is_cohort"),
         F.count(F.lit(1)).alias("years_reported"),
@@ -288,7 +289,7 @@ def sigma_band_outliers(enriched: DataFrame, threshold: float = 2.0, band3: floa
     stats = enriched.agg(
         F.struct(F.avg("economic_health_score").alias("m"), F.stddev_samp("economic_health_score").alias("s"))
     ).scalar()
-    scored = enriched.withColumn("_m", stats["m"]).withColumn("_s", stats["s"])
+    scored = enriched.withColumn("_st", stats).withColumn("_m", F.col("_st.m")).withColumn("_s", F.col("_st.s"))
     scored = scored.withColumn("_z", safe_div(F.col("economic_health_score") - F.col("_m"), F.col("_s")))
     return scored.where(F.abs("_z") > threshold).select(
         "country_code",
