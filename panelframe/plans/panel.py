@@ -48,6 +48,41 @@ def entity_series(staged: DataFrame, members: DataFrame, cohort: str = presets.P
     return select_entities(staged, listed).select("country_code", "year", *presets.STAGED_MEASURES)
 
 
+def revision_report(observations: DataFrame) -> DataFrame:
+    """How often and by how much the feed revised values, per indicator and area.
+
+    A key (area, indicator, year) is revised when its usable records carry
+    more than one distinct value.  The revision is the latest value (by load
+    time, then record id) minus the first.  Both steps are grouped
+    aggregates with map-side combining, so an area that is re-published in
+    every batch still spreads over many tasks.
+    """
+    from panelframe.streaming.current_values import usable_observations
+
+    usable = usable_observations(observations)
+    order = F.struct("loaded_at", "record_id")
+    per_key = usable.groupBy("country_code", "indicator", "year").agg(
+        F.count_distinct("record_id").alias("n_records"),
+        F.count_distinct("value").alias("n_values"),
+        F.min_by("value", order).alias("first_value"),
+        F.max_by("value", order).alias("latest_value"),
+    )
+    change = F.col("latest_value") - F.col("first_value")
+    revised = F.col("n_values") > 1
+    return per_key.groupBy("indicator", "country_code").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_keys"),
+        F.sum("n_records").cast("bigint").alias("n_records"),
+        F.count_if(revised).cast("bigint").alias("n_revised_keys"),
+        F.max(F.when(revised, F.abs(change))).alias("max_abs_revision"),
+        F.avg(F.when(revised, F.abs(change))).alias("mean_abs_revision"),
+        F.avg(F.when(revised & (F.col("first_value") != 0), F.abs(change) / F.abs("first_value") * 100.0)).alias("mean_abs_revision_pct"),
+    )
+
+
+def run_revision_report(spark: SparkSession, root: str) -> DataFrame:
+    return revision_report(read_observations(spark, root))
+
+
 def run_clean_observations(spark: SparkSession, root: str) -> DataFrame:
     return clean_observations(read_observations(spark, root))
 

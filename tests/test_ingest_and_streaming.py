@@ -195,3 +195,20 @@ def test_stream_pages_latest_fetch_wins(spark, scratch):
     write_pages(src, "b.parquet", rows2)
     out2 = pages.stream_ingest_pages(spark, src, ind, table, ckpt, file_glob="*.parquet")
     assert {(r["year"], r["gdp_current_usd"]) for r in out2.collect()} == {(2020, 2.5), (2021, 7.0)}
+
+
+def test_revision_report_counts_revised_keys(spark, scratch):
+    from panelframe.plans.panel import revision_report
+
+    src = os.path.join(scratch, "rev")
+    os.makedirs(src)
+    write_obs(src, "all.parquet", BATCH1 + BATCH2)
+    rows = {(r["country_code"]): r for r in revision_report(spark.read.parquet(src)).collect()}
+    aa = rows["AA"]
+    # AA 2020 holds 1.0 (Jan), 9.0 (Feb), 2.0 (Mar): revised from 1.0 to 2.0.
+    # AA 2021 holds 1000 (record 3) and 4 (record 9) loaded at the same time: record 9 wins.
+    assert aa["n_keys"] == 2 and aa["n_revised_keys"] == 2
+    assert aa["n_records"] == 5
+    assert aa["max_abs_revision"] == 996.0
+    bb = rows["BB"]
+    assert bb["n_keys"] == 1 and bb["n_revised_keys"] == 0 and bb["max_abs_revision"] is None
