@@ -97,3 +97,31 @@ def performance_tier(score: str | Column, cuts: tuple[float, float, float] = pre
     from panelframe.functions.columns import tier
 
     return tier(score, cuts, presets.TIER_LABELS)
+
+
+def filled_pct_change(
+    df: DataFrame,
+    measures: Sequence[str],
+    entity: str = "country_code",
+    period: str = "year",
+    suffix: str = "_pct_change",
+) -> DataFrame:
+    """Unrounded percent change of each measure against the previous row of its series,
+    after carrying the last known value forward over gaps.
+
+    A NULL takes the series' last earlier non-null value (leading NULLs stay
+    NULL); the change is NULL on a series' first row, when either filled value
+    is NULL, or when the previous filled value is 0.  Both steps share one
+    partitioning by entity, so the plan has a single shuffle.
+    """
+    w = series_window(entity, period)
+    filled = df.select(
+        entity,
+        period,
+        *[F.last(m, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0)).alias(m) for m in measures],
+    )
+    return filled.select(
+        entity,
+        period,
+        *[pct_change(F.col(m), F.lag(m).over(w)).alias(f"{m}{suffix}") for m in measures],
+    )

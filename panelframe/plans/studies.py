@@ -17,6 +17,7 @@ from panelframe.operators import capability as K
 from panelframe.operators import correlation as C
 from panelframe.operators import spc
 from panelframe.operators import stats as S
+from panelframe.operators.enrich import filled_pct_change
 from panelframe.operators.staging import entity_year_matrix, select_entities, stage_panel, to_long, to_matrix
 from panelframe.sources.sinks import job_folder, write_parquet
 from panelframe.sources.tables import read_cohort_codes, read_raw_panel
@@ -219,6 +220,11 @@ def control_chart_study(staged_df: DataFrame, measures=presets.CONTROL_MEASURES)
     )
 
 
+def pct_change_measures(staged_df: DataFrame, measures=presets.CONTROL_MEASURES) -> DataFrame:
+    """Year-over-year percent change per area of each measure, gaps carried forward."""
+    return filled_pct_change(staged_df, measures)
+
+
 # ---------------------------------------------------------------------------
 # Capability
 
@@ -253,6 +259,7 @@ def capability_dashboard(staged_df: DataFrame, focus_codes: DataFrame, specs: Da
     write_parquet(fit_band(staged_df), f"{folder}/fit_band")
     write_parquet(ewma_flat(staged_df, measures), f"{folder}/ewma_flat")
     write_parquet(sigma_scorecard(staged_df, specs), f"{folder}/sigma_scorecard")
+    write_parquet(pct_change_measures(staged_df, measures), f"{folder}/pct_change_measures")
     return capability_indices(staged_df, specs)
 
 
@@ -360,6 +367,10 @@ def run_control_chart_study(spark, root):
     return control_chart_study(staged(spark, root))
 
 
+def run_pct_change_measures(spark, root):
+    return pct_change_measures(staged(spark, root))
+
+
 def run_capability_indices(spark, root):
     return capability_indices(staged(spark, root), K.spec_table(spark))
 
