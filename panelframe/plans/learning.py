@@ -18,6 +18,11 @@ def run_cluster_entities(spark: SparkSession, root: str) -> DataFrame:
     return ml.cluster_entities(ml.entity_features(batch.rolling_from_tables(spark, root)))
 
 
+def run_cluster_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """Member count and mean raw features of each k-means cluster of areas."""
+    return ml.cluster_profiles(run_cluster_entities(spark, root))
+
+
 def run_train_test_split(spark: SparkSession, root: str) -> DataFrame:
     return split_rows(batch.rolling_from_tables(spark, root)).select("country_code", "year", "split")
 

@@ -123,6 +123,24 @@ def test_kmeans_recovers_separated_groups(spark):
     assert out[0]["silhouette"] > 0.9
 
 
+def test_cluster_profiles_match_brute_force(spark):
+    rows = [
+        ("A", True, 0, 1.0, 2.0, 3.0, 4.0),
+        ("B", False, 0, 3.0, None, 5.0, 6.0),
+        ("C", False, 2, 10.0, 20.0, 30.0, 40.0),
+        ("D", True, 2, 10.0, 20.0, 30.0, 40.0),
+        ("E", False, 1, -1.5, 0.0, 0.0, 0.25),
+    ]
+    df = spark.createDataFrame(rows, "country_code string, is_cohort boolean, cluster int, avg_gdp_per_capita double, avg_inflation double, avg_unemployment double, avg_health_score double")
+    got = {r["cluster"]: r.asDict() for r in ml.cluster_profiles(df).collect()}
+    pdf = df.toPandas()
+    assert set(got) == set(pdf["cluster"])
+    for cluster, part in pdf.groupby("cluster"):
+        assert got[cluster]["members"] == len(part)
+        for c in ml.CLUSTER_FEATURES:
+            assert got[cluster][c] == pytest.approx(part[c].mean())
+
+
 def test_split_is_reproducible_and_near_ratio(spark):
     rows = spark.range(20000).select(F.concat(F.lit("C"), (F.col("id") % 400).cast("string")).alias("country_code"), (2000 + F.col("id") / 400).cast("int").alias("year"))
     a = ml.train_test_split(rows)
