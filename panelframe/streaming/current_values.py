@@ -22,7 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelframe.operators.staging import parse_number, parse_year
@@ -33,8 +33,11 @@ OBS_ORDER = ["loaded_at", "record_id"]
 OBS_PAYLOAD = ["value"]
 
 
-def usable_observations(observations: DataFrame) -> DataFrame:
-    """Observation records with a four-digit year, a numeric value and an area code."""
+def usable_observations(observations: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """Observation records with a four-digit year, a numeric value and an area code.
+
+    ``extra`` names further columns of the landed records to carry along.
+    """
     typed = observations.select(
         F.col("country.id").alias("country_code"),
         F.col("indicator_name").alias("indicator"),
@@ -42,6 +45,7 @@ def usable_observations(observations: DataFrame) -> DataFrame:
         parse_number("value").alias("value"),
         "loaded_at",
         "record_id",
+        *extra,
     )
     return typed.where(F.col("country_code").isNotNull() & F.col("year").isNotNull() & F.col("value").isNotNull())
 
@@ -67,6 +71,53 @@ def upsert_latest_observations(spark: SparkSession, observations: DataFrame, tab
     return read_current(spark, table_root)
 
 
+def late_arrivals(
+    records: DataFrame,
+    keys: Sequence[str] = OBS_KEYS,
+    arrival: Sequence[str] = ("arrival_file", "arrival_row"),
+    batch: str = "batch_id",
+    loaded: str = "loaded_at",
+) -> DataFrame:
+    """Per load batch: how many records arrived after a newer load of their key.
+
+    ``arrival`` orders the records as they landed (for files: the file name,
+    then the row position inside it).  A record is late when a record of the
+    same key that arrived before it carries a later load time, so the late one
+    can never win the merge and a stream with a watermark on the load time
+    would drop it.  A repeated record counts once, at its first arrival.
+    Repeats are folded by a grouped aggregation (partial on the map side);
+    the window then runs per key over that key's deliveries, so no batch or
+    area is gathered into one task.
+
+    Columns: ``batch``, records, late_records, late_share (percent of the
+    batch's records) and max_lag_days (largest gap, in days, between a late
+    record's load time and the newer load that arrived before it).
+    """
+    record = [*keys, batch, loaded, "record_id"]
+    first = records.groupBy(*record).agg(F.min(F.struct(*arrival)).alias("_arrival"))
+    earlier = Window.partitionBy(*keys).orderBy("_arrival").rowsBetween(Window.unboundedPreceding, -1)
+    tagged = first.withColumn("_newer", F.max(loaded).over(earlier))
+    is_late = F.col(loaded) < F.col("_newer")
+    lag_days = F.timestamp_diff("MICROSECOND", F.col(loaded), F.col("_newer")) / F.lit(86_400_000_000.0)
+    per_batch = tagged.groupBy(batch).agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count(F.when(is_late, True)).alias("late_records"),
+        F.max(F.when(is_late, lag_days)).alias("max_lag_days"),
+    )
+    return per_batch.select(
+        batch,
+        "records",
+        "late_records",
+        (F.col("late_records") / F.col("records") * 100).alias("late_share"),
+        "max_lag_days",
+    )
+
+
+def with_arrival(landed: DataFrame) -> DataFrame:
+    """Landed file rows with their arrival position: file name and row index."""
+    return landed.withColumn("arrival_file", F.col("_metadata.file_name")).withColumn("arrival_row", F.col("_metadata.row_index"))
+
+
 def merge_batch_into(table_root: str, keys, order, payload):
     """A ``foreachBatch`` function merging each micro-batch into a versioned table."""
 
@@ -122,6 +173,13 @@ def run_upsert_latest_observations(spark: SparkSession, root: str) -> DataFrame:
     return upsert_latest_observations(spark, read_observations(spark, root), job_folder(spark, "current_observations"))
 
 
+def run_late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
+    from panelframe.sources.tables import read_observations
+
+    landed = with_arrival(read_observations(spark, root))
+    return late_arrivals(usable_observations(landed, extra=["batch_id", "arrival_file", "arrival_row"]))
+
+
 def run_stream_latest_observations(spark: SparkSession, root: str) -> DataFrame:
     from panelframe.sources.sinks import job_folder
 

@@ -212,3 +212,60 @@ def test_revision_report_counts_revised_keys(spark, scratch):
     assert aa["max_abs_revision"] == 996.0
     bb = rows["BB"]
     assert bb["n_keys"] == 1 and bb["n_revised_keys"] == 0 and bb["max_abs_revision"] is None
+
+
+def brute_force_late(rows):
+    """Per batch: (records, late records, largest lag in days), by comparing every pair."""
+    first = {}
+    for pos, (code, ind, year, loaded, rid, batch) in enumerate(rows):
+        first.setdefault((code, ind, year, loaded, rid, batch), pos)
+    out = {}
+    for rec, pos in first.items():
+        code, ind, year, loaded, rid, batch = rec
+        newer = [o[3] for o, p in first.items() if o[:3] == rec[:3] and p < pos and o[3] is not None]
+        late = loaded is not None and bool(newer) and loaded < max(newer)
+        n, k, lag = out.get(batch, (0, 0, None))
+        if late:
+            gap = (max(newer) - loaded).total_seconds() / 86400
+            lag = gap if lag is None else max(lag, gap)
+        out[batch] = (n + 1, k + int(late), lag)
+    return out
+
+
+def test_late_arrivals_match_brute_force(spark):
+    # Rows in arrival order.
+    rows = [
+        ("AA", "gdp", 2020, datetime(2024, 3, 1), 1, 1),
+        ("BB", "gdp", 2020, None, 7, 1),
+        ("AA", "gdp", 2020, datetime(2024, 1, 1), 2, 2),   # older than an earlier arrival: late
+        ("AA", "gdp", 2020, datetime(2024, 3, 1), 3, 2),   # same load time: not late
+        ("AA", "gdp", 2021, datetime(2024, 1, 1), 4, 2),   # first delivery of its key
+        ("BB", "gdp", 2020, datetime(2024, 5, 1), 8, 2),
+        ("AA", "gdp", 2020, datetime(2024, 1, 1), 2, 2),   # repeat of record 2 counts once
+        ("AA", "cpi", 2020, datetime(2023, 6, 1), 5, 3),   # other indicator, own key
+        ("AA", "gdp", 2020, datetime(2023, 12, 31, 12), 6, 3),
+        ("BB", "gdp", 2020, None, 9, 3),                   # no load time: never late
+        ("BB", "gdp", 2020, datetime(2024, 4, 1), 10, 3),
+        ("CC", "gdp", 2020, datetime(2024, 4, 1), 11, 3),  # a batch-3 record that a
+        ("CC", "gdp", 2020, datetime(2024, 2, 1), 12, 1),  # batch-1 record follows: late
+    ]
+    df = spark.createDataFrame(
+        [(*r, "f1", i) for i, r in enumerate(rows)],
+        "country_code string, indicator string, year int, loaded_at timestamp_ntz, record_id bigint, batch_id bigint, arrival_file string, arrival_row bigint",
+    )
+    got = {r["batch_id"]: r for r in current_values.late_arrivals(df.repartition(3)).collect()}
+    want = brute_force_late(rows)
+    assert set(got) == set(want)
+    for batch, (n, k, lag) in want.items():
+        assert got[batch]["records"] == n and got[batch]["late_records"] == k
+        assert got[batch]["late_share"] == pytest.approx(k / n * 100)
+        assert got[batch]["max_lag_days"] == (None if lag is None else pytest.approx(lag))
+    assert (got[1]["late_records"], got[2]["late_records"], got[3]["late_records"]) == (1, 1, 2)
+
+
+def test_arrival_position_follows_file_rows(spark, scratch):
+    src = os.path.join(scratch, "arrive")
+    os.makedirs(src)
+    write_obs(src, "a.parquet", BATCH1 + BATCH2)
+    got = [r["record_id"] for r in current_values.with_arrival(spark.read.parquet(src)).orderBy("arrival_file", "arrival_row").collect()]
+    assert got == [r["record_id"] for r in BATCH1 + BATCH2]
