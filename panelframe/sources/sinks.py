@@ -48,9 +48,19 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """CSV with a header; ``single_file`` coalesces to one task, for small results only."""
+    """CSV with a header; ``single_file`` coalesces to one task, for small results only.
+
+    Values are written as they are: Spark's CSV writer would otherwise trim
+    leading and trailing white space, and padded codes are data.
+    """
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").option("header", True).csv(path)
+    (
+        out.write.mode("overwrite")
+        .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
 
 
 def _fs(spark: SparkSession, path: str):

@@ -269,3 +269,28 @@ def test_arrival_position_follows_file_rows(spark, scratch):
     write_obs(src, "a.parquet", BATCH1 + BATCH2)
     got = [r["record_id"] for r in current_values.with_arrival(spark.read.parquet(src)).orderBy("arrival_file", "arrival_row").collect()]
     assert got == [r["record_id"] for r in BATCH1 + BATCH2]
+
+
+def test_weekly_report_attachment_holds_every_raw_row(spark, scratch):
+    from panelframe.plans.report import weekly_report
+
+    raw_schema = (
+        "country_code string, country_name string, year int, gdp_current_usd double, gdp_per_capita_usd double, "
+        "inflation_annual_pct double, unemployment_pct double, population_total double"
+    )
+    rows = [
+        ("AA", "Alpha", 2022, 100.0, 10.0, 2.0, 5.0, 10.0),
+        ("AA", "Alpha", 2023, 110.0, 11.0, 3.0, 4.0, 10.0),
+        ("AA", "Alpha", 2023, 110.0, 11.0, 3.0, 4.0, 10.0),   # whole row repeated
+        ("BB", None, 2023, 50.0, None, None, 6.5, 5.0),
+        (None, "Nowhere", 2023, 1.0, 1.0, 1.0, 1.0, 1.0),
+        ("CC ", "GAMMA ", None, None, None, None, None, None),
+    ]
+    raw = spark.createDataFrame(rows, raw_schema).repartition(3)
+    focus = spark.createDataFrame([("AA",)], "area_code string")
+    folder = os.path.join(scratch, "weekly")
+    head = weekly_report(spark, raw, focus, folder).collect()
+    assert len(head) == 1 and head[0]["latest_year"] == 2023
+    back = spark.read.option("header", True).schema(raw_schema).csv(os.path.join(folder, "attachment"))
+    assert back.columns == [c.split()[0] for c in raw_schema.split(", ")]
+    assert sorted(back.collect(), key=repr) == sorted(spark.createDataFrame(rows, raw_schema).collect(), key=repr)
