@@ -106,22 +106,34 @@ class Vocabulary:
     def _merge(self, piece: bytes) -> tuple[int, ...]:
         rank = self.ranks.get
         n = len(piece)
-        after = list(range(1, n + 1))  # end of the part that starts here; 0 once it is merged away
-        before = list(range(-1, n))
-        heap = [(r, i, i + 2) for i in range(n - 1) if (r := rank(piece[i : i + 2])) is not None]
+        bits = n.bit_length()
+        low = (1 << bits) - 1
+        after = list(range(1, n + 2))  # end of the part that starts here
+        before = list(range(-1, n + 1))
+        pair = [rank(piece[i : i + 2]) for i in range(n)]  # rank of a part joined with the next one
+        pair[-1] = None
+        heap = [r << bits | i for i, r in enumerate(pair) if r is not None]
         heapify(heap)
         while heap:
-            _, i, end = heappop(heap)
-            mid = after[i]
-            if not mid or mid >= n or after[mid] != end:
+            top = heappop(heap)
+            i = top & low
+            if pair[i] != top >> bits:
                 continue
-            after[i], after[mid] = end, 0
+            mid = after[i]
+            after[i] = end = after[mid]
+            pair[mid] = None
             before[end] = i
-            if end < n and (r := rank(piece[i : after[end]])) is not None:
-                heappush(heap, (r, i, after[end]))
-            left = before[i]
-            if left >= 0 and (r := rank(piece[left:end])) is not None:
-                heappush(heap, (r, left, end))
+            if end < n:
+                pair[i] = r = rank(piece[i : after[end]])
+                if r is not None:
+                    heappush(heap, r << bits | i)
+            else:
+                pair[i] = None
+            if i:
+                left = before[i]
+                pair[left] = r = rank(piece[left:end])
+                if r is not None:
+                    heappush(heap, r << bits | left)
         out, i = [], 0
         while i < n:
             out.append(self.ranks[piece[i : after[i]]])
@@ -148,7 +160,11 @@ class _Words(dict):
         self.split = regex.compile(pieces.vocabulary.pattern).findall
 
     def __missing__(self, word: str) -> tuple[int, ...]:
-        ids = self[word] = tuple(self.text(" " + word))
+        if word.isalpha():  # one pre-token
+            ids = self.pieces.vocabulary.encode_piece(b" " + word.encode())
+        else:
+            ids = tuple(self.text(" " + word))
+        self[word] = ids
         return ids
 
     def text(self, text: str) -> Iterator[int]:

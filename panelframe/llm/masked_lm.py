@@ -35,6 +35,8 @@ HIDDEN = 24
 ROUNDS = 2
 STRIDE = 8
 _BATCH = 4096
+#: Texts scored together.
+_TEXTS = 200
 _MEMO_WORDS = 500_000
 _COUNTED_WORDS = 200_000
 
@@ -44,7 +46,8 @@ Params = dict[str, np.ndarray]
 def start_params(counts: np.ndarray | None = None, seed: int = 0) -> Params:
     """Small random weights; biases that predict each code by its share in ``counts``."""
     r = np.random.default_rng(seed)
-    share = np.log((np.ones(CODES) if counts is None else counts + 1.0).reshape(DIGITS, DIGITS))
+    counts = np.ones(CODES) if counts is None else counts + 1.0
+    share = np.log(counts / counts.sum()).reshape(DIGITS, DIGITS)
     return {
         "context": r.normal(0, 0.1, (len(PLACES), CODES + 1, HIDDEN)).astype("f4"),
         "first": r.normal(0, 0.1, (HIDDEN, DIGITS)).astype("f4"),
@@ -54,28 +57,35 @@ def start_params(counts: np.ndarray | None = None, seed: int = 0) -> Params:
     }
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x -= x.max(axis=1, keepdims=True)
-    x -= np.log(np.exp(x).sum(axis=1, keepdims=True))
-    return x
+def _hidden(p: Params, codes: np.ndarray, at: np.ndarray) -> np.ndarray:
+    total = p["context"][0].take(codes[at + PLACES[0]], axis=0)
+    for table, o in zip(p["context"][1:], PLACES[1:]):
+        total += table.take(codes[at + o], axis=0)
+    return np.tanh(total, out=total)
 
 
-def _forward(p: Params, codes: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    hidden = np.tanh(sum(p["context"][k][codes[at + o]] for k, o in enumerate(PLACES)))
-    digit = codes[at] // DIGITS
-    return hidden, _log_softmax(hidden @ p["first"] + p["first_bias"]), _log_softmax(hidden @ p["second"] + p["second_bias"][digit])
+def _digits(p: Params, hidden: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Scores of both digits, each up to a constant of its row."""
+    return hidden @ p["first"] + p["first_bias"], hidden @ p["second"] + p["second_bias"].take(first, axis=0)
 
 
-def log_likelihood(p: Params, codes: np.ndarray) -> float:
-    """Sum of the log-probabilities of all words of one text, each given its neighbours."""
-    padded = np.concatenate([[CODES, CODES], codes, [CODES, CODES]])
-    total = 0.0
-    for a in range(0, len(codes), _BATCH):
-        at = np.arange(a, min(a + _BATCH, len(codes))) + 2
-        _, one, two = _forward(p, padded, at)
-        rows = np.arange(len(at))
-        total += float(one[rows, padded[at] // DIGITS].sum(dtype=float) + two[rows, padded[at] % DIGITS].sum(dtype=float))
-    return total
+def log_likelihoods(p: Params, texts: list[np.ndarray]) -> list[float]:
+    """Per text, the sum of the log-probabilities of its words, each given its neighbours."""
+    pad = np.full(2, CODES, np.int32)
+    codes = np.concatenate([pad, *(x for t in texts for x in (t, pad))])
+    sizes = np.array(list(map(len, texts)))
+    at = np.flatnonzero(codes != CODES)
+    ones, each = np.ones(DIGITS, "f4"), np.zeros(len(at) + 1)
+    for a in range(0, len(at), _BATCH):
+        part = at[a : a + _BATCH]
+        first, second = np.divmod(codes[part], DIGITS)
+        rows = np.arange(len(part))
+        one, two = _digits(p, _hidden(p, codes, part), first)
+        chosen = one[rows, first] + two[rows, second]
+        each[a + 1 : a + 1 + len(part)] = chosen - np.log((np.exp(one, out=one) @ ones) * (np.exp(two, out=two) @ ones))
+    ends = np.cumsum(sizes)
+    total = np.cumsum(each)
+    return (total[ends] - total[ends - sizes]).tolist()
 
 
 class Trainer:
@@ -89,9 +99,11 @@ class Trainer:
     def step(self, codes: np.ndarray, at: np.ndarray) -> None:
         """Learn the words at positions ``at`` of padded texts."""
         p, n = self.params, len(at)
-        hidden, one, two = _forward(p, codes, at)
         rows, digit = np.arange(n), codes[at] // DIGITS
-        one, two = np.exp(one), np.exp(two)
+        hidden = _hidden(p, codes, at)
+        one, two = map(np.exp, _digits(p, hidden, digit))
+        one /= one.sum(axis=1, keepdims=True)
+        two /= two.sum(axis=1, keepdims=True)
         one[rows, digit] -= 1
         two[rows, codes[at] % DIGITS] -= 1
         one /= n
@@ -215,7 +227,7 @@ def score_column(spark: SparkSession, frequent: list[bytes], params: Params, tex
         codes = _Codes(words)
         for batch in batches:
             found = [codes.of(x or b"") for x in batch.to_pylist()]
-            sums = [log_likelihood(trained, c) for c in found]
+            sums = [x for a in range(0, len(found), _TEXTS) for x in log_likelihoods(trained, found[a : a + _TEXTS])]
             yield pa.StructArray.from_arrays([pa.array(list(map(len, found)), pa.int64()), pa.array(sums, pa.float64())], ["n_words", "log_likelihood"])
 
     score.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}

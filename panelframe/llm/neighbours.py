@@ -113,11 +113,11 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, gather: float = G
     part = F.xxhash64("id")
     stored = rows.select(
         "id", "embedding", F.size("embedding").alias("dims"), F.pmod(part, F.lit(shards)).alias("shard"),
-        F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).cast("long").alias("block"),
+        F.explode(F.expr(f"sequence(0L, {blocks - 1}L)")).alias("block"),
     )
     searches = rows.where("asks").select(
         "id", "embedding", F.size("embedding").alias("dims"), F.pmod(part, F.lit(blocks)).alias("block"),
-        F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).cast("long").alias("shard"),
+        F.explode(F.expr(f"sequence(0L, {shards - 1}L)")).alias("shard"),
     )
     keys = ["dims", "shard", "block"]
     found = (

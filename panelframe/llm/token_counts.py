@@ -43,29 +43,24 @@ class UnigramTrie:
 
     def insert(self, word: str) -> int:
         """Add a pre-token and return its number of tokens."""
+        below, score, count, find = self.next, self.score, self.count, self.scores.get
         path, node = [0], 0
-        for i, char in enumerate(word):
-            below = self.next[node].get(char)
-            if below is None:
-                below = self._extend(node, path, word, i + 1)
-            node = below
+        for end, char in enumerate(word, 1):
+            known = below[node].get(char)
+            if known is None:
+                size = 1 if char < "\x80" else len(char.encode("utf-8", "replace"))
+                best, tokens = score[node] + self.unknown * size, count[node] + size
+                for start in range(max(0, end - self.longest), end):
+                    own = find(word[start:end])
+                    if own is not None and score[path[start]] + own > best:
+                        best, tokens = score[path[start]] + own, count[path[start]] + 1
+                below[node][char] = known = len(below)
+                below.append({})
+                score.append(best)
+                count.append(tokens)
+            node = known
             path.append(node)
-        self.ends[word] = count = self.count[node]
-        return count
-
-    def _extend(self, node: int, path: list[int], word: str, end: int) -> int:
-        size = len(word[end - 1].encode("utf-8", "replace"))
-        best, count = self.score[node] + self.unknown * size, self.count[node] + size
-        find, score = self.scores.get, self.score
-        for start in range(max(0, end - self.longest), end):
-            own = find(word[start:end])
-            if own is not None and (total := score[path[start]] + own) > best:
-                best, count = total, self.count[path[start]] + 1
-        self.next[node][word[end - 1]] = new = len(self.next)
-        self.next.append({})
-        score.append(best)
-        self.count.append(count)
-        return new
+        return count[node]
 
     def count_text(self, text: str) -> int:
         """Tokens of a text whose pre-tokens are its words, each led by the word mark."""
@@ -73,19 +68,10 @@ class UnigramTrie:
             self.clear()
         words, ends = text.split(), self.ends
         for word in set(words).difference(ends):
-            self.insert(word)
+            ends[word] = self.insert(WORD_START + word)
         return sum(map(ends.__getitem__, words))
 
 
-class _MarkedTrie(UnigramTrie):
-    """Takes words without the mark that begins them in the vocabulary."""
-
-    def insert(self, word: str) -> int:
-        self.ends[word] = count = super().insert(WORD_START + word)
-        del self.ends[WORD_START + word]
-        return count
-
-
 def read_scores(path: str) -> dict[str, float]:
     """Scores of a SentencePiece vocabulary by Zipf's law: minus the log of a piece's rank."""
     from sentencepiece import SentencePieceProcessor
@@ -99,7 +85,7 @@ def count_column(spark: SparkSession, scores: dict[str, float], text: Column) ->
     shared = spark.sparkContext.broadcast(scores)
 
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        trie = _MarkedTrie(shared.value)
+        trie = UnigramTrie(shared.value)
         for batch in batches:
             yield pa.array([trie.count_text(x or "") for x in batch.to_pylist()], pa.int64())
 

@@ -36,24 +36,17 @@ FILTERS = 8
 EPOCHS = 6
 #: Words scored at a time within a long text.
 _CHUNK = 1 << 16
+#: Texts whose words are looked up together.
+_TEXTS = 500
 _MEMO_WORDS = 300_000
 
 
-class _Buckets(dict):
-    """Hash buckets of each word and its stems, kept for the next text."""
-
-    def __missing__(self, word: str) -> tuple[int, ...]:
-        bare = word.strip(".,;:!?\"'()#*$%&|<>")
-        stems = (xxhash.xxh32_intdigest(bare[:n].encode(), n) % BUCKETS if len(bare) >= n else BUCKETS for n in STEMS)
-        found = self[word] = (xxhash.xxh32_intdigest(bare.encode()) % BUCKETS, *stems)
-        return found
-
-    def of(self, text: str) -> np.ndarray:
-        """Buckets by word, one column for the words and one for each stem."""
-        if len(self) > _MEMO_WORDS:
-            self.clear()
-        found = chain.from_iterable(map(self.__getitem__, text.lower().split()))
-        return np.fromiter(found, np.int32).reshape(-1, 1 + len(STEMS))
+def word_buckets(word: str) -> tuple[int, ...]:
+    """Hash buckets of a word and its stems."""
+    bare = word.strip(".,;:!?\"'()#*$%&|<>")
+    digest = xxhash.xxh32_intdigest
+    stems = [digest(bare[:n], n) % BUCKETS if len(bare) >= n else BUCKETS for n in STEMS]
+    return (digest(bare) % BUCKETS, *stems)
 
 
 def _padded(words: np.ndarray) -> np.ndarray:
@@ -81,13 +74,17 @@ class Classifier:
         embedding[BUCKETS] = 0  # stands for no word
         return cls(embedding, filters, offsets, r.normal(0, 0.1, FILTERS * len(WIDTHS)).astype("f4"), -2.0)
 
-    def features(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Strongest response of each filter over a text, and where it starts."""
-        padded = _padded(words)
+    def features(self, rows: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Strongest response of each filter over a text, and where it starts.
+
+        ``rows`` are the text's words as rows of ``vectors``, whose last row stands for no word.
+        """
+        words = rows
+        padded = np.concatenate([rows, np.full(max(WIDTHS), len(vectors) - 1, rows.dtype)])
         most = np.full((len(WIDTHS), FILTERS), -np.inf, "f4")
         at = np.zeros((len(WIDTHS), FILTERS), np.int64)
         for a in range(0, max(1, len(words)), _CHUNK):
-            part = self.embedding[padded[a : a + _CHUNK + max(WIDTHS) - 1]].sum(axis=1)
+            part = vectors[padded[a : a + _CHUNK + max(WIDTHS) - 1]]
             for k, width in enumerate(WIDTHS):
                 n = len(part) - width + 1
                 out = sum(part[i : i + n] @ self.filters[k][i] for i in range(width))
@@ -98,11 +95,40 @@ class Classifier:
         most += np.stack(self.offsets)
         return np.maximum(most, 0).ravel(), at
 
-    def margin(self, words: np.ndarray) -> float:
-        return float(self.features(words)[0] @ self.weights + self.bias)
+    def vectors(self, buckets: np.ndarray) -> np.ndarray:
+        """Word vectors, and a last one for no word."""
+        return np.concatenate([self.embedding[buckets].sum(axis=1), np.zeros((1, DIMS), "f4")])
+
+    def margin(self, rows: np.ndarray, vectors: np.ndarray) -> float:
+        return float(self.features(rows, vectors)[0] @ self.weights + self.bias)
+
+    def score(self, rows: np.ndarray, vectors: np.ndarray) -> float:
+        return float(1 / (1 + np.exp(-np.clip(self.scale * self.margin(rows, vectors) + self.shift, -30, 30))))
 
-    def score(self, words: np.ndarray) -> float:
-        return float(1 / (1 + np.exp(-np.clip(self.scale * self.margin(words) + self.shift, -30, 30))))
+    def score_buckets(self, buckets: np.ndarray) -> float:
+        return self.score(np.arange(len(buckets)), self.vectors(buckets))
+
+
+class Scorer:
+    """Scores texts one batch after the other; a word's vector is computed once."""
+
+    def __init__(self, model: Classifier):
+        self.model = model
+        self.clear()
+
+    def clear(self) -> None:
+        self.rows: dict[str, int] = {}
+        self.vectors = self.model.vectors(np.zeros((0, 1 + len(STEMS)), np.int32))
+
+    def score(self, texts: list[str]) -> list[float]:
+        if len(self.rows) > _MEMO_WORDS:
+            self.clear()
+        rows, split = self.rows, [t.lower().split() for t in texts]
+        new = [w for w in dict.fromkeys(chain.from_iterable(split)) if w not in rows]
+        rows.update(zip(new, range(len(rows), len(rows) + len(new))))
+        buckets = np.array([word_buckets(w) for w in new], np.int32).reshape(-1, 1 + len(STEMS))
+        self.vectors = np.concatenate([self.vectors[:-1], self.model.vectors(buckets)])
+        return [self.model.score(np.fromiter(map(rows.__getitem__, t), np.int32), self.vectors) for t in split]
 
 
 def train(texts: list[np.ndarray], toxic: np.ndarray, epochs: int = EPOCHS, seed: int = 0) -> Classifier:
@@ -123,7 +149,7 @@ def train(texts: list[np.ndarray], toxic: np.ndarray, epochs: int = EPOCHS, seed
     for _ in range(epochs):
         for i in order.permutation(len(texts)):
             words, y = texts[i], toxic[i]
-            features, at = model.features(words)
+            features, at = model.features(np.arange(len(words)), model.vectors(words))
             p = 1 / (1 + np.exp(-np.clip(features @ model.weights + model.bias, -30, 30)))
             g = float((p - y) * (gain if y else 1.0))
             back = (g * model.weights * (features > 0)).reshape(at.shape)
@@ -153,7 +179,7 @@ def calibrate(model: Classifier, texts: list[np.ndarray], toxic: np.ndarray) ->
     """Fit the score's scale by a logistic curve, then move the best cut to ``THRESHOLD``."""
     if not 0 < toxic.sum() < len(toxic):
         return
-    x = np.array([model.margin(t) for t in texts])
+    x = np.array([model.margin(np.arange(len(t)), model.vectors(t)) for t in texts])
     centre, spread = x.mean(), x.std() + 1e-6
     z, a, b = (x - centre) / spread, 1.0, 0.0
     for _ in range(300):
@@ -181,8 +207,8 @@ def hashed_column(text: Column) -> Column:
     """Hash buckets of a text's words, row by row."""
 
     def hashed(batch: pa.Array) -> pa.Array:
-        buckets = _Buckets()
-        return pa.array([buckets.of(x or "").ravel() for x in batch.to_pylist()], pa.list_(pa.int32()))
+        texts = [list(map(word_buckets, (x or "").lower().split())) for x in batch.to_pylist()]
+        return pa.array([np.array(t, np.int32).ravel() for t in texts], pa.list_(pa.int32()))
 
     hashed.__annotations__ = {"batch": pa.Array, "return": pa.Array}
     return F.arrow_udf(hashed, "array<int>")(text)
@@ -201,7 +227,7 @@ def fit(labelled: DataFrame, most: int = MAX_LABELLED) -> tuple[Classifier, dict
     model = train(words[:kept], y[:kept])
     calibrate(model, words[kept:], y[kept:])
     langs = np.array([x or "" for x in rows["lang"].to_pylist()][kept:])
-    scores = np.array([model.score(w) for w in words[kept:]])
+    scores = np.array([model.score_buckets(w) for w in words[kept:]])
     cuts = {}
     for lang in set(langs.tolist()):
         own = langs == lang
@@ -214,9 +240,11 @@ def score_column(spark: SparkSession, model: Classifier, text: Column) -> Column
     shared = spark.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        buckets = _Buckets()
+        scorer = Scorer(shared.value)
         for batch in batches:
-            yield pa.array([shared.value.score(buckets.of(x or "")) for x in batch.to_pylist()], pa.float64())
+            texts = [x or "" for x in batch.to_pylist()]
+            parts = (scorer.score(texts[a : a + _TEXTS]) for a in range(0, len(texts), _TEXTS))
+            yield pa.array(list(chain.from_iterable(parts)), pa.float64())
 
     score.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
     return F.arrow_udf(score, "double")(text)
