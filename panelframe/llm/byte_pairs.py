@@ -14,6 +14,7 @@ from __future__ import annotations
 import base64
 import re
 from collections.abc import Iterator
+from functools import cached_property
 from heapq import heapify, heappop, heappush
 from itertools import chain
 
@@ -26,8 +27,8 @@ from pyspark.sql import functions as F
 
 #: Split pattern of the published rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Words whose ids a worker remembers before it starts afresh (about 100 MB).
-MEMO_WORDS = 400_000
+#: Words whose ids a worker remembers before it starts afresh (about 180 MB).
+MEMO_WORDS = 700_000
 
 _SPACE_RUN = re.compile(r"\s\s")
 
@@ -98,6 +99,11 @@ class Vocabulary:
         self.whole = PerfectHash(keys)
         self.pattern = pattern
 
+    @cached_property
+    def encoder(self) -> Encoder:
+        """One encoder for each process, which remembers words from task to task."""
+        return Encoder(self)
+
     def encode_piece(self, piece: bytes) -> tuple[int, ...]:
         """Ids of one pre-token."""
         found = self.whole.find(piece)
@@ -207,9 +213,9 @@ def encode_column(spark: SparkSession, vocabulary: Vocabulary, text: Column) ->
     shared = spark.sparkContext.broadcast(vocabulary)
 
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = Encoder(shared.value)
+        encode_text = shared.value.encoder.encode
         for batch in batches:
-            yield _lists([encoder.encode(x or "") for x in batch.to_pylist()])
+            yield _lists([encode_text(x or "") for x in batch.to_pylist()])
 
     encode.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
     return F.arrow_udf(encode, "array<int>")(text)

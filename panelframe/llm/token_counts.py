@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 #: Mark of a word's start in the vocabulary's pieces.
 WORD_START = "▁"
-#: Trie nodes a worker keeps before it starts a new trie (about 150 MB).
-MEMO_NODES = 500_000
+#: Trie nodes a worker keeps before it starts a new trie (about 250 MB).
+MEMO_NODES = 1_000_000
 
 
 class UnigramTrie:
@@ -36,7 +36,7 @@ class UnigramTrie:
         self.clear()
 
     def clear(self) -> None:
-        self.next: list[dict[str, int]] = [{}]
+        self.next: dict[int, int] = {}  # by node and character
         self.score = [0.0]
         self.count = [0]
         self.ends: dict[str, int] = {}
@@ -46,7 +46,8 @@ class UnigramTrie:
         below, score, count, find = self.next, self.score, self.count, self.scores.get
         path, node = [0], 0
         for end, char in enumerate(word, 1):
-            known = below[node].get(char)
+            edge = node * 0x110000 + ord(char)
+            known = below.get(edge)
             if known is None:
                 size = 1 if char < "\x80" else len(char.encode("utf-8", "replace"))
                 best, tokens = score[node] + self.unknown * size, count[node] + size
@@ -54,8 +55,7 @@ class UnigramTrie:
                     own = find(word[start:end])
                     if own is not None and score[path[start]] + own > best:
                         best, tokens = score[path[start]] + own, count[path[start]] + 1
-                below[node][char] = known = len(below)
-                below.append({})
+                below[edge] = known = len(score)
                 score.append(best)
                 count.append(tokens)
             node = known
@@ -64,7 +64,7 @@ class UnigramTrie:
 
     def count_text(self, text: str) -> int:
         """Tokens of a text whose pre-tokens are its words, each led by the word mark."""
-        if len(self.next) > self.memo_nodes:
+        if len(self.score) > self.memo_nodes:
             self.clear()
         words, ends = text.split(), self.ends
         for word in set(words).difference(ends):
