@@ -7,10 +7,10 @@ Candidates first: every string of that length holds an anchor, the gram with
 the smallest hash in it, and equal strings hold it at the same place.  Only
 grams that occur twice are followed up, with the context in which any string
 around them must lie.  Contexts that are equal as a whole are repeated as a
-whole.  The others of a gram are compared byte by byte: shards of contexts get
-their transforms, and the transforms are merged by refining their interleave,
-one more byte of common prefix in each round, without sorting suffixes again.
-After ``LENGTH`` rounds the remaining intervals are the repeated strings.
+whole.  The others of a gram are compared exactly: each context is a shard with
+its own transform, and the transforms are merged by refining their interleave,
+one more sign of common prefix in each round, without sorting suffixes again.
+After ``LENGTH`` bytes the remaining intervals are the repeated strings.
 
 Null texts are empty; texts shorter than ``LENGTH`` keep every byte.  Texts are
 known by their content, so repeated rows and null ids need no special care.
@@ -28,15 +28,17 @@ from pyspark.sql import functions as F
 from panelframe.llm.storage import materialize
 
 LENGTH = 200
-GRAM = 24
+GRAM = 64
 #: Grams in a string of LENGTH bytes, and bytes on either side of an anchor that such a string can reach.
 WINDOW = LENGTH - GRAM + 1
 REACH = LENGTH - GRAM
 _PIECE = 1 << 20
 _MARGIN = 2 * LENGTH
 _PLACE_BITS = 21
-_SHARD_ROWS = 1 << 16
-_MERGE_ROWS = 1 << 19
+#: Bytes compared as one sign; divides LENGTH.
+SIGN = 4
+#: Suffixes merged at a time, unless one gram has more.
+_MERGE_ROWS = 1 << 17
 _BASE = 0x9E3779B97F4A7C15
 
 
@@ -123,69 +125,76 @@ def _find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
 
 
-def shard_transform(strings: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sorted suffixes (string, offset) of one shard and the sign before each.
+def shard_transforms(signs: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Transforms of all strings, each a shard: its sorted suffixes (string, offset), the sign
+    before each, and the row of the suffix that is one sign longer.
 
-    ``strings`` has one padded row per string, signs from 1; 0 ends a string.
+    ``signs`` has one row per string, padded with 0, which ends it; signs start at 1.
     """
-    width = strings.shape[1]
-    row = np.repeat(np.arange(len(sizes)), sizes + 1)
-    offset = np.arange(len(row)) - np.repeat(np.cumsum(sizes + 1) - sizes - 1, sizes + 1)
-    padded = np.zeros((len(strings), 2 * width), np.uint8)
-    padded[:, :width] = strings
-    suffixes = np.lib.stride_tricks.sliding_window_view(padded, width, axis=1)[row, offset]
-    order = np.argsort(np.ascontiguousarray(suffixes).view(f"S{width}").ravel(), kind="stable")
-    row, offset = row[order], offset[order]
-    before = np.where(offset > 0, padded[row, offset - 1], 0).astype(np.uint8)
-    return row, offset, before
-
-
-def merged_intervals(transforms: list[np.ndarray], rounds: int = LENGTH) -> tuple[np.ndarray, np.ndarray]:
+    n, width = signs.shape
+    padded = np.zeros((n, 2 * width + 1), signs.dtype)
+    padded[:, :width] = signs
+    suffixes = np.lib.stride_tricks.sliding_window_view(padded, width + 1, axis=1)
+    offset = np.argsort(np.ascontiguousarray(suffixes).view(f"S{signs.itemsize * (width + 1)}")[..., 0], axis=1, kind="stable")
+    row = np.repeat(np.arange(n), width + 1)
+    offset = offset.ravel()
+    own = offset <= sizes[row]
+    # empty suffixes beyond a string's end sort like the end itself
+    row, offset = row[own], offset[own]
+    place = np.empty((n, width + 1), np.int32)
+    place[row, offset] = np.arange(len(row))
+    before = np.where(offset > 0, padded[row, offset - 1], 0).astype(signs.dtype.newbyteorder("="))
+    return row, offset, before, np.where(offset > 0, place[row, offset - 1], place[row, sizes[row]]).astype(np.int32)
+
+
+def merged_intervals(before: np.ndarray, longer: np.ndarray, rounds: int) -> tuple[np.ndarray, np.ndarray]:
     """Merge shard transforms; returns the merged order of their rows and the interval of each.
 
     Rows of an interval share their first ``rounds`` signs.  The order of a shard's
     own rows never changes: each round only refines how the shards interleave.
     """
-    before = np.concatenate(transforms)
-    starts = np.cumsum([0, *map(len, transforms)])
-    step = np.empty(len(before), np.int32)  # row of the suffix that is one sign longer
-    for a, t in zip(starts, transforms):
-        step[a + np.argsort(t, kind="stable")] = a + np.arange(len(t))
     order = np.arange(len(before), dtype=np.int32)
     interval = np.zeros(len(before), np.int32)
+    new = np.ones(len(order), bool)
     for _ in range(rounds):
-        signs = before[order]
+        signs = before.take(order)
         by_sign = np.argsort(signs, kind="stable")
-        signs, interval = signs[by_sign], interval[by_sign]
-        new = np.ones(len(order), bool)
+        signs, interval = signs.take(by_sign), interval.take(by_sign)
         new[1:] = (signs[1:] != signs[:-1]) | (interval[1:] != interval[:-1]) | (signs[1:] == 0)
-        order = step[order[by_sign]]
+        order = longer.take(order.take(by_sign))
         interval = np.cumsum(new, dtype=np.int32)
     return order, interval
 
 
 def repeated_starts(strings: list[bytes], group: np.ndarray, lead: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Strings and offsets where ``LENGTH`` bytes start that another string of the group has at its anchor's same side."""
+    """Strings and offsets where ``LENGTH`` bytes start that another string of the group has at the same place.
+
+    Places count from the anchor, ``lead`` bytes into a string.  So signs of ``SIGN`` bytes
+    can be compared instead of bytes, for each of the places where signs can begin.
+    """
     sizes = np.array(list(map(len, strings)))
-    width = int(sizes.max())
-    table = np.zeros((len(strings), width), np.uint8)
-    table[np.arange(width) < sizes[:, None]] = np.frombuffer(b"".join(strings), np.uint8) + 1
-    rows, offsets, transforms = [], [], []
-    per_shard = max(1, _SHARD_ROWS // (width + 1))
-    for a in range(0, len(strings), per_shard):
-        row, offset, before = shard_transform(table[a : a + per_shard], sizes[a : a + per_shard])
-        rows.append(row + a)
-        offsets.append(offset)
-        transforms.append(before)
-    order, interval = merged_intervals(transforms)
-    row, offset = np.concatenate(rows)[order], np.concatenate(offsets)[order]
-    long = sizes[row] - offset >= LENGTH
+    data = np.frombuffer(b"".join(strings) + bytes(SIGN), np.uint8).astype(np.uint32)
+    quads = data[:-4] | data[1:-3] << 8 | data[2:-2] << 16 | data[3:-1] << 24
+    known, codes = np.unique(quads, return_inverse=True)
+    kind = ">u2" if len(known) < 1 << 16 else ">u4"
+    first = np.stack([(lead + f) % SIGN for f in range(SIGN)], axis=1).ravel()
+    owner = np.repeat(np.arange(len(strings)), SIGN)
+    length = np.maximum(0, (sizes[owner] - first) // SIGN)
+    at = np.arange(int(length.max()))
+    inside = at < length[:, None]
+    index = (np.cumsum(sizes) - sizes)[owner][:, None] + first[:, None] + SIGN * at
+    signs = np.where(inside, codes[np.where(inside, index, 0)] + 1, 0).astype(kind)
+    row, offset, before, longer = shard_transforms(signs, length)
+    order, interval = merged_intervals(before, longer, LENGTH // SIGN)
+    row, offset = row[order], offset[order]
+    long = length[row] - offset >= LENGTH // SIGN
     row, offset, interval = row[long], offset[long], interval[long]
-    keys = np.stack([interval, group[row], offset - lead[row]])
+    string, start = owner[row], first[row] + SIGN * offset
+    keys = np.stack([interval, group[string], start - lead[string]])
     by = np.lexsort(keys)
     same = (keys[:, by[1:]] == keys[:, by[:-1]]).all(axis=0)
-    hit = by[np.r_[False, same] | np.r_[same, False]]
-    return row[hit], offset[hit]
+    hit = by[np.r_[False, same] | np.r_[same, False]] if len(by) else by
+    return string[hit], start[hit]
 
 
 def _merge_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -209,8 +218,8 @@ def _merge_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     held: list[pa.RecordBatch] = []
     size = 0
     for batch in batches:
-        for a in range(0, batch.num_rows, 1024):
-            part = batch.slice(a, 1024)
+        for a in range(0, batch.num_rows, 256):
+            part = batch.slice(a, 256)
             held.append(part)
             size += part.num_rows * (LENGTH + REACH)
             if size < _MERGE_ROWS:
