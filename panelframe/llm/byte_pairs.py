@@ -30,6 +30,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: Words whose ids a worker remembers before it starts afresh (about 180 MB).
 MEMO_WORDS = 700_000
 
+#: Above every slot number, so displacements do not repeat with the table size.
+_PRIME = (1 << 31) - 1
 _SPACE_RUN = re.compile(r"\s\s")
 
 
@@ -54,7 +56,7 @@ class PerfectHash:
             own = np.array([spots[i][1:] for i in parts[b]], dtype=np.int64)
             start = 0
             while True:
-                at = (own[:, :1] + (tries + start) * own[:, 1:]) % n
+                at = (own[:, :1] + (tries + start) * own[:, 1:]) % _PRIME % n
                 ordered = np.sort(at, axis=0)
                 good = (slots[at] < 0).all(axis=0) & (ordered[1:] != ordered[:-1]).all(axis=0)
                 if good.any():
@@ -83,7 +85,7 @@ class PerfectHash:
         """Position of ``key`` in the list of keys, or -1."""
         b, first, step = self._spots(key)
         move = self.moves[b]
-        slot = -1 - move if move < 0 else (first + move * step) % self.size
+        slot = -1 - move if move < 0 else (first + move * step) % _PRIME % self.size
         return self.order[slot] if self.keys[slot] == key else -1
 
 

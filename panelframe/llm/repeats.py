@@ -39,6 +39,8 @@ _PLACE_BITS = 21
 SIGN = 4
 #: Suffixes merged at a time, unless one gram has more.
 _MERGE_ROWS = 1 << 17
+#: Strings whose suffixes are laid out together for sorting.
+_STRINGS = 512
 _BASE = 0x9E3779B97F4A7C15
 
 
@@ -135,8 +137,11 @@ def shard_transforms(signs: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray,
     padded = np.zeros((n, 2 * width + 1), signs.dtype)
     padded[:, :width] = signs
     suffixes = np.lib.stride_tricks.sliding_window_view(padded, width + 1, axis=1)
-    offset = np.argsort(np.ascontiguousarray(suffixes).view(f"S{signs.itemsize * (width + 1)}")[..., 0], axis=1, kind="stable")
-    row = np.repeat(np.arange(n), width + 1)
+    offset = np.empty((n, width + 1), np.int32)
+    for a in range(0, n, _STRINGS):
+        part = np.ascontiguousarray(suffixes[a : a + _STRINGS]).view(f"S{signs.itemsize * (width + 1)}")[..., 0]
+        offset[a : a + _STRINGS] = np.argsort(part, axis=1, kind="stable")
+    row = np.repeat(np.arange(n, dtype=np.int32), width + 1)
     offset = offset.ravel()
     own = offset <= sizes[row]
     # empty suffixes beyond a string's end sort like the end itself
@@ -180,10 +185,11 @@ def repeated_starts(strings: list[bytes], group: np.ndarray, lead: np.ndarray) -
     first = np.stack([(lead + f) % SIGN for f in range(SIGN)], axis=1).ravel()
     owner = np.repeat(np.arange(len(strings)), SIGN)
     length = np.maximum(0, (sizes[owner] - first) // SIGN)
-    at = np.arange(int(length.max()))
+    at = np.arange(int(length.max()), dtype=np.int32)
     inside = at < length[:, None]
-    index = (np.cumsum(sizes) - sizes)[owner][:, None] + first[:, None] + SIGN * at
-    signs = np.where(inside, codes[np.where(inside, index, 0)] + 1, 0).astype(kind)
+    begin = ((np.cumsum(sizes) - sizes)[owner] + first).astype(np.int32)
+    index = np.where(inside, begin[:, None] + SIGN * at, np.int32(0))
+    signs = np.where(inside, codes.astype(np.uint32)[index] + np.uint32(1), np.uint32(0)).astype(kind)
     row, offset, before, longer = shard_transforms(signs, length)
     order, interval = merged_intervals(before, longer, LENGTH // SIGN)
     row, offset = row[order], offset[order]
