@@ -32,25 +32,17 @@ def nan_to_null(c: str | Column) -> Column:
     return F.nanvl(col(c), null_double())
 
 
-def snap(c: str | Column, significant: int = 15) -> Column:
-    """The decimal with ``significant`` digits nearest to a double.
-
-    Float arithmetic leaves values such as 568.875 as 568.8749999999995, and
-    the last bits depend on summation order, which varies with partitioning.
-    Snapping to 15 significant digits (all a double holds reliably) recovers
-    the decimal value, so rounding sees true ties and results do not change
-    when the data is repartitioned.  Values beyond the double's exact powers
-    of ten are returned unchanged.
+def round_half_up(c: str | Column, digits: int) -> Column:
+    """Round half away from zero, also where float arithmetic left a tie a few bits short.
+
+    The last bits of a sum depend on its order, which varies with
+    partitioning, so 568.875 may arrive as 568.8749999999995.  The value is
+    first moved away from zero by that much, and never by more than a
+    thousandth of the last place kept, so no digit is lost at any size.
     """
     x = col(c)
-    a = F.abs(x)
-    p = F.pow(F.lit(10.0), F.lit(significant - 1) - F.floor(F.log10(a)))
-    return F.when((a >= 1e-8) & (a < 1e15), F.round(x * p, 0) / p).otherwise(x)
-
-
-def round_half_up(c: str | Column, digits: int) -> Column:
-    """Round half away from zero, on the value snapped to 15 significant digits."""
-    return F.round(snap(c), digits)
+    slack = F.least(F.abs(x) * F.lit(2e-15), F.lit(10.0 ** -(digits + 3)))
+    return F.round(x + F.signum(x) * slack, digits)
 
 
 def round_half_even_scaled(c: str | Column, digits: int) -> Column:

@@ -42,12 +42,12 @@ def stars(p: Column) -> Column:
 
 
 def t_statistic(r: Column, n: Column) -> Column:
-    return r * F.sqrt((n.cast("double") - 2) / (F.lit(1.0) - r * r))
+    return r * F.sqrt(F.try_divide(F.greatest(n.cast("double") - 2, F.lit(0.0)), F.greatest(F.lit(1.0) - r * r, F.lit(0.0))))
 
 
 def correlation_p(r: Column, n: Column) -> Column:
     """Two-sided p of the correlation's t test; 0 when |r| = 1, NULL when undefined."""
-    p = t_two_sided_p(t_statistic(r, n), n - 2)
+    p = t_two_sided_p(F.coalesce(t_statistic(r, n), F.lit(0.0)), F.greatest(n - 2, F.lit(1)))
     return F.when(r.isNull() | (n < 3), F.lit(None).cast("double")).when(F.abs(r) >= 1.0, F.lit(0.0)).otherwise(p)
 
 
@@ -101,7 +101,7 @@ def fit_statistics(fits: DataFrame) -> DataFrame:
     ok = (F.col("n") >= 3) & (F.col("sxx") > 0)
     r = F.when(ok, F.try_divide(F.col("sxy"), F.sqrt(F.col("sxx") * F.col("syy"))))
     n = F.col("n")
-    stderr = F.sqrt((F.lit(1.0) - F.col("r") * F.col("r")) * F.col("syy") / ((n.cast("double") - 2) * F.col("sxx")))
+    stderr = F.sqrt(F.try_divide(F.greatest(F.lit(0.0), F.lit(1.0) - F.col("r") * F.col("r")) * F.col("syy"), (n.cast("double") - 2) * F.col("sxx")))
     return (
         fits.withColumn("slope", F.when(ok, F.col("slope")))
         .withColumn("intercept", F.when(ok, F.col("intercept")))

@@ -1,21 +1,11 @@
-"""Exact order statistics without gathering a group into one task.
-
-Exact positions within a group (for quantile plots, medians and quartiles
-over a whole panel) would normally come from ``row_number`` over a window
-partitioned by the group, which sorts every group in a single task.  Here
-the rows are instead range-partitioned on (group, value) and sorted within
-each partition, so a group may span many tasks.  Each row's index inside
-its partition comes from ``monotonically_increasing_id``; a small table of
-per-(group, partition) counts gives every partition's offset within its
-group.  That table has at most groups x partitions rows and is broadcast.
-
-Both the counts and the rows are read from the same range-partitioned data,
-so its partition boundaries and row indexes must not change between the two
-reads; Spark may re-sample range boundaries on every evaluation.  The
-tagged rows are therefore written once as a Parquet table in the session's
-shared checkpoint folder (so it survives the loss of an executor) and both
-branches read that table.  Writing also cuts the lineage, so chained ranks
-keep a small plan.
+"""Exact ranks, positions and quantiles without gathering a group into one task.
+
+Rows are first counted per (group, value), so ties and NULLs collapse by
+partial aggregation.  The distinct values are numbered in two steps: each
+falls into a band of near values, cumulative counts run within the band, and
+the bands' totals give every band its offset in the group.  Bands follow a
+fixed monotone function of the value, so the plan stays lazy and needs no
+sampling.  Numbers go back to the rows by a join on the value.
 
 For groups whose size is bounded by design (one area's years, say), the
 built-in ``percentile`` and ``median`` aggregates are simpler and are used
@@ -26,63 +16,54 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-
-def materialize(df: DataFrame, name: str = "positions") -> DataFrame:
-    """Write ``df`` once under the shared folder and read it back.
-
-    Later reads see exactly the written rows, whatever the lineage would
-    compute on a second evaluation.
-    """
-    from panelframe.sources.sinks import job_folder
-
-    path = job_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+#: Bands per doubling of a value's size.
+BANDS = 16.0
 
 
-def _partitions(df: DataFrame, n: int | None) -> int:
-    if n:
-        return n
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+def _band(value: Column) -> Column:
+    return F.signum(value) * F.floor(F.log2(F.lit(1.0) + F.abs(value)) * BANDS)
 
 
-def positions(
-    df: DataFrame,
-    groups: Sequence[str],
-    value: str,
-    out: str = "pos",
-    partitions: int | None = None,
-    tie_breakers: Sequence[str] = (),
-    keep_nulls: bool = False,
-) -> DataFrame:
-    """Rows of ``df`` and their 1-based ascending position of ``value`` in the group.
+def numbered_values(df: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
+    """Per (group, value): ``_n`` rows, ``_before`` rows and ``_values_before`` distinct values below it.
 
-    Equal values get consecutive positions ordered by ``tie_breakers`` (in an
-    unspecified order without them, which changes no value at any position).
-    Rows with a NULL value are dropped, or with ``keep_nulls`` placed after
-    every value of their group.
+    Values sort ascending as doubles, NULL last.
     """
     g = list(groups)
-    base = df if keep_nulls else df.where(F.col(value).isNotNull())
-    order = [F.col(c).asc_nulls_last() for c in (*g, value, *tie_breakers)]
-    ranged = base.repartitionByRange(_partitions(df, partitions), *order).sortWithinPartitions(*order)
-    pid = F.spark_partition_id()
-    tagged = materialize(
-        ranged.withColumn("_pos_pid", pid).withColumn("_pos_idx", F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), 33))
+    counts = df.groupBy(*g, F.col(value).cast("double").alias("_v")).agg(F.count(F.lit(1)).alias("_n")).withColumn("_band", _band(F.col("_v")))
+    bands = counts.groupBy(*g, "_band").agg(F.sum("_n").alias("_rows"), F.count(F.lit(1)).alias("_distinct"))
+    earlier = Window.partitionBy(*g).orderBy(F.col("_band").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = bands.select(
+        *[F.col(c).alias(f"_o_{c}") for c in g],
+        F.col("_band").alias("_o_band"),
+        F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_row_offset"),
+        F.coalesce(F.sum("_distinct").over(earlier), F.lit(0)).alias("_value_offset"),
     )
-    counts = tagged.groupBy(*g, "_pos_pid").agg(F.count(F.lit(1)).alias("_pos_n"), F.min("_pos_idx").alias("_pos_first"))
-    part = Window.partitionBy(*g) if g else Window.partitionBy()
-    before = part.orderBy("_pos_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_pos_offset", F.coalesce(F.sum("_pos_n").over(before), F.lit(0)))
-    joined = tagged.join(F.broadcast(offsets.select(*g, "_pos_pid", "_pos_offset", "_pos_first")), [*g, "_pos_pid"])
-    return joined.withColumn(out, (F.col("_pos_offset") + F.col("_pos_idx") - F.col("_pos_first") + 1).cast("bigint")).drop(
-        "_pos_pid", "_pos_idx", "_pos_offset", "_pos_first"
+    same = F.col("_band").eqNullSafe(F.col("_o_band"))
+    for c in g:
+        same = same & F.col(c).eqNullSafe(F.col(f"_o_{c}"))
+    below = Window.partitionBy(*g, "_band").orderBy(F.col("_v").asc_nulls_last())
+    inside = counts.withColumns(
+        {
+            "_sum": F.coalesce(F.sum("_n").over(below.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
+            "_row": F.row_number().over(below) - 1,
+        }
+    )
+    return inside.join(offsets, same).select(
+        *g, "_v", "_n", (F.col("_row_offset") + F.col("_sum")).alias("_before"), (F.col("_value_offset") + F.col("_row")).alias("_values_before")
     )
 
 
+def positions(df: DataFrame, groups: Sequence[str], value: str, out: str = "pos") -> DataFrame:
+    """The non-NULL values of each group and their 1-based ascending positions; ties get consecutive ones."""
+    numbered = numbered_values(df.where(F.col(value).isNotNull()), groups, value)
+    places = F.explode(F.sequence(F.col("_before") + 1, F.col("_before") + F.col("_n")))
+    return numbered.select(*groups, F.col("_v").alias(value), places.alias(out))
+
+
 def group_counts(df: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
     return df.where(F.col(value).isNotNull()).groupBy(*groups).agg(F.count(F.lit(1)).alias("n"))
 
@@ -93,122 +74,69 @@ def exact_quantiles(
     value: str,
     probs: Sequence[float],
     names: Sequence[str] | None = None,
-    partitions: int | None = None,
 ) -> DataFrame:
     """Linearly interpolated quantiles at position ``(n - 1) p`` per group.
 
-    Returns one row per group with ``n`` and a column per probability.  Only
-    the two neighbouring positions of each quantile are joined back, so the
-    result is built from a handful of rows per group.
+    Returns one row per group with ``n`` and a column per probability.
     """
     g = list(groups)
     names = list(names) if names else [f"q{int(round(p * 100))}" for p in probs]
-    pos = positions(df.select(*g, value), g, value, partitions=partitions)
-    counts = group_counts(df, g, value)
-    wanted = counts.select(
-        *g,
-        "n",
-        F.explode(F.array(*[F.struct(F.lit(name).alias("name"), F.lit(float(p)).alias("p")) for name, p in zip(names, probs)])).alias("_q"),
-    ).select(*g, "n", F.col("_q.name").alias("name"), (F.col("_q.p") * (F.col("n") - 1)).alias("_h"))
-    wanted = wanted.select(*g, "n", "name", "_h", F.floor("_h").cast("bigint").alias("_lo"))
-    needed = wanted.select(
-        *g,
-        "n",
-        "name",
-        F.explode(
-            F.array(
-                F.struct((F.col("_lo") + 1).alias("pos"), (F.lit(1.0) - (F.col("_h") - F.col("_lo"))).alias("w")),
-                F.struct(F.least(F.col("_lo") + 2, F.col("n")).alias("pos"), (F.col("_h") - F.col("_lo")).alias("w")),
-            )
-        ).alias("_p"),
-    ).select(*g, "n", "name", F.col("_p.pos").alias("pos"), F.col("_p.w").alias("w"))
-    picked = pos.join(F.broadcast(needed), [*g, "pos"]).groupBy(*g, "n", "name").agg(F.sum(F.col("w") * F.col(value)).alias("q"))
-    return picked.groupBy(*g, "n").pivot("name", names).agg(F.first("q"))
+    numbered = numbered_values(df.where(F.col(value).isNotNull()), g, value)
+    sized = numbered.join(
+        group_counts(df, g, value).select(*[F.col(c).alias(f"_c_{c}") for c in g], "n"),
+        [F.col(c).eqNullSafe(F.col(f"_c_{c}")) for c in g] or F.lit(True),
+    )
+    aggs = []
+    for name, p in zip(names, probs):
+        at = (F.col("n") - 1) * F.lit(float(p))
+        low, high = F.floor(at), F.least(F.floor(at) + 1, F.col("n") - 1)
+        part = at - low
+        holds = [(F.col("_before") <= k) & (k < F.col("_before") + F.col("_n")) for k in (low, high)]
+        weight = F.when(holds[0], F.lit(1.0) - part).otherwise(0.0) + F.when(holds[1], part).otherwise(0.0)
+        aggs.append(F.sum(F.when(holds[0] | holds[1], weight * F.col("_v"))).alias(name))
+    return sized.groupBy(*g, "n").agg(*aggs)
 
 
-def rank_within(
-    df: DataFrame,
-    groups: Sequence[str],
-    value: str,
-    out: str,
-    descending: bool = False,
-    method: str = "rank",
-    tie_breakers: Sequence[str] = (),
-    partitions: int | None = None,
+def _with_rank(df: DataFrame, numbers: DataFrame, groups: Sequence[str], key: Column, rank: Column, out: str) -> DataFrame:
+    r = numbers.select(*[F.col(c).alias(f"_r_{c}") for c in groups], F.col("_v").alias("_r_v"), rank.cast("bigint").alias(out))
+    same = key.eqNullSafe(F.col("_r_v"))
+    for c in groups:
+        same = same & F.col(c).eqNullSafe(F.col(f"_r_{c}"))
+    return df.join(r, same).drop("_r_v", *[f"_r_{c}" for c in groups])
+
+
+def rank_many(
+    df: DataFrame, groups: Sequence[str], ranks: Sequence[tuple[str, str, bool]], method: str = "rank"
 ) -> DataFrame:
-    """Add a rank of ``value`` within each group, NULLs last, without a window.
-
-    ``method``: ``"rank"`` (ties share the lowest rank, gaps after),
-    ``"dense"`` (no gaps) or ``"row"`` (consecutive numbers, ties ordered by
-    ``tie_breakers``).  Rows are range-partitioned on (group, value), so a
-    large group is ranked by many tasks; NULL values sort after all values,
-    and equal values (NULL included) take the lowest position of their tie
-    through a grouped minimum joined back by value.  The result has the
-    columns of ``df`` plus ``out`` (BIGINT).
+    """Several ranks of one table: ``ranks`` lists (out, value, descending); NULLs rank last.
+
+    ``method`` is ``"rank"`` (ties share the lowest rank, gaps after) or ``"dense"`` (no gaps).
     """
     g = list(groups)
-    key = F.col(value).cast("double")
-    keyed = df.withColumn("_rk", -key if descending else key)
-    if method == "row":
-        ranked = positions(keyed, g, "_rk", out="_pos", partitions=partitions, tie_breakers=tie_breakers, keep_nulls=True)
-        return ranked.withColumn(out, F.col("_pos")).select(*df.columns, out)
-    pos = positions(keyed, g, "_rk", out="_pos", partitions=partitions, keep_nulls=True)
-    ranks = pos.groupBy(*g, "_rk").agg(F.min("_pos").alias("_minpos"))
-    if method == "dense":
-        # Numbering the distinct values by their first position gives the dense rank.
-        ranks = positions(ranks, g, "_minpos", out="_dense", partitions=partitions).select(*g, "_rk", F.col("_dense").alias("_dense_rank"))
-        ranks = ranks.withColumnRenamed("_dense_rank", "_minpos")
-    keyed = pos
-    r = ranks.select(*[F.col(c).alias(f"_g_{c}") for c in g], F.col("_rk").alias("_rk_r"), "_minpos")
-    cond = keyed["_rk"].eqNullSafe(r["_rk_r"])
-    for c in g:
-        cond = cond & (keyed[c] == r[f"_g_{c}"])
-    joined = keyed.join(r, cond)
-    return joined.withColumn(out, F.col("_minpos").cast("bigint")).select(*df.columns, out)
+    out = df
+    for name, value, descending in ranks:
+        v = F.col(value).cast("double")
+        v = -v if descending else v
+        numbers = numbered_values(df.select(*g, v.alias("_k")), g, "_k")
+        out = _with_rank(out, numbers, g, v, F.col("_values_before" if method == "dense" else "_before") + 1, name)
+    return out.select(*df.columns, *[name for name, _, _ in ranks])
 
 
-def rank_many(
+def rank_within(
     df: DataFrame,
     groups: Sequence[str],
-    ranks: Sequence[tuple[str, str, bool]],
+    value: str,
+    out: str,
+    descending: bool = False,
     method: str = "rank",
-    key: Sequence[str] | None = None,
-    partitions: int | None = None,
+    tie_breakers: Sequence[str] = (),
 ) -> DataFrame:
-    """Several ranks of one table in one pass: ``ranks`` lists (out, value, descending).
+    """Add a rank of ``value`` within each group, NULLs last.
 
-    The measures are unpivoted to (key, measure, value) rows and ranked
-    together by range partitioning on (group, measure, value), then pivoted
-    back and joined to the rows by ``key``.  Without a unique ``key`` every
-    row gets an id on a written copy of the table, so repeated rows keep
-    their own ranks.  ``method`` is ``"rank"`` or ``"dense"``; NULLs rank last.
+    ``method`` is that of ``rank_many`` or ``"row"``: consecutive numbers, ties ordered by ``tie_breakers``.
     """
-    g = list(groups)
-    if key is None:
-        base = materialize(df.withColumn("_row", F.monotonically_increasing_id()), "ranked_rows")
-        k = ["_row"]
-    else:
-        base = df
-        k = list(key)
-    outs = [o for o, _, _ in ranks]
-    entries = F.array(
-        *[
-            F.struct(F.lit(o).alias("_m"), (-F.col(v).cast("double") if desc else F.col(v).cast("double")).alias("_rk"))
-            for o, v, desc in ranks
-        ]
-    )
-    carried = list(dict.fromkeys([*k, *g]))
-    long = base.select(*carried, F.explode(entries).alias("_e")).select(*carried, "_e._m", "_e._rk")
-    pos = positions(long, [*g, "_m"], "_rk", out="_pos", partitions=partitions, keep_nulls=True)
-    firsts = pos.groupBy(*g, "_m", "_rk").agg(F.min("_pos").alias("_minpos"))
-    if method == "dense":
-        firsts = positions(firsts, [*g, "_m"], "_minpos", out="_dense", partitions=partitions).select(
-            *g, "_m", "_rk", F.col("_dense").alias("_minpos")
-        )
-    r = firsts.select(*[F.col(c).alias(f"_g_{c}") for c in g], F.col("_m").alias("_m_r"), F.col("_rk").alias("_rk_r"), "_minpos")
-    cond = (pos["_m"] == r["_m_r"]) & pos["_rk"].eqNullSafe(r["_rk_r"])
-    for c in g:
-        cond = cond & (pos[c] == r[f"_g_{c}"])
-    ranked = pos.join(r, cond).select(*k, "_m", F.col("_minpos").cast("bigint").alias("_r"))
-    wide = ranked.groupBy(*k).pivot("_m", outs).agg(F.first("_r"))
-    return base.join(wide, k).select(*df.columns, *outs)
+    if method != "row":
+        return rank_many(df, groups, [(out, value, descending)], method)
+    ranked = rank_many(df, groups, [("_first", value, descending)])
+    ties = Window.partitionBy(*groups, "_first").orderBy(*tie_breakers)
+    return ranked.withColumn(out, (F.col("_first") + F.row_number().over(ties) - 1).cast("bigint")).select(*df.columns, out)

@@ -9,6 +9,8 @@ over the run with a forward-looking frame, so no per-row Python is needed.
 
 from __future__ import annotations
 
+import math
+
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -94,8 +96,8 @@ def ewma(
 
     ``z_t = lam x_t + (1 - lam) z_(t-1)`` has the closed form
     ``z_t = r^t mu + lam sum_{1<=j<=t} r^(t-j) x_j`` with ``r = 1 - lam``; the
-    sum is a running window sum of ``r^-j x_j`` rescaled by ``r^t``, exact for
-    series up to several hundred points.  ``limits='varying'`` uses the
+    sum runs over the last terms whose weight a double can tell from 0, so
+    series may have any length.  ``limits='varying'`` uses the
     sample sd and time-varying limits; ``'flat'`` uses constant
     ``mu +/- L sd`` with the population sd.  Limit and flag columns are
     named ``{prefix}ucl``, ``{prefix}lcl`` and ``{prefix}out``.
@@ -103,15 +105,16 @@ def ewma(
     _, ordered, whole = _windows(keys, order)
     r = 1.0 - lam
     x = F.col(value)
-    running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    terms = math.ceil(math.log(1e-18) / math.log(r)) if 0 < r < 1 else 0
+    recent = ordered.rowsBetween(-terms, Window.currentRow)
     out = df.withColumn("_t", (F.row_number().over(ordered) - 1).cast("double"))
     out = out.withColumn("_mu", F.avg(x).over(whole))
     sd = F.stddev_samp(x) if limits == "varying" else F.stddev_pop(x)
     out = out.withColumn("_sd", sd.over(whole))
-    term = F.when(F.col("_t") >= 1, F.pow(F.lit(r), -F.col("_t")) * x).otherwise(F.lit(0.0))
-    out = out.withColumn("_s", F.sum(term).over(running))
-    rt = F.pow(F.lit(r), F.col("_t"))
-    out = out.withColumn("z", rt * F.col("_mu") + F.lit(lam) * rt * F.col("_s"))
+    term = F.coalesce(F.when(F.col("_t") >= 1, x.cast("double")), F.lit(0.0))
+    out = out.withColumn("_s", F.collect_list(term).over(recent))
+    total = F.aggregate("_s", F.lit(0.0), lambda s, v: s * F.lit(r) + v)
+    out = out.withColumn("z", F.pow(F.lit(r), F.col("_t")) * F.col("_mu") + F.lit(lam) * total)
     if limits == "varying":
         width = F.lit(L) * F.col("_sd") * F.sqrt(F.lit(lam / (2 - lam)) * (F.lit(1.0) - F.pow(F.lit(r), F.lit(2.0) * (F.col("_t") + 1))))
     else:

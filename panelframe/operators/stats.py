@@ -219,116 +219,22 @@ def qq_normal(long: DataFrame, groups: Sequence[str] = ("measure",), value: str
     return scored.join(F.broadcast(fit), g).select(*g, "i", "theoretical", "sample", "slope", "intercept", "r2")
 
 
-# ---------------------------------------------------------------------------
-# Shapiro-Wilk normality test (Royston 1995, algorithm AS R94)
-
-_C1 = [0.0, 0.221157, -0.147981, -2.07119, 4.434685, -2.706056]
-_C2 = [0.0, 0.042981, -0.293762, -1.752461, 5.682633, -3.582633]
-_C3 = [0.5440, -0.39978, 0.025054, -6.714e-4]
-_C4 = [1.3822, -0.77857, 0.062767, -0.0020322]
-_C5 = [-1.5861, -0.31082, -0.083751, 0.0038915]
-_C6 = [-0.4803, -0.082676, 0.0030302]
-_G = [-2.273, 0.459]
-
-
-def _polyval(coeffs, x):
-    return sum(c * x ** k for k, c in enumerate(coeffs))
-
-
-def _norm_ppf_np(p: np.ndarray) -> np.ndarray:
-    from statistics import NormalDist
-
-    nd = NormalDist()
-    return np.array([nd.inv_cdf(float(v)) for v in p])
-
-
-def _norm_sf(z: float) -> float:
-    return 0.5 * math.erfc(z / math.sqrt(2.0))
-
-
-def shapiro_wilk(x: np.ndarray) -> tuple[float, float]:
-    """W statistic and p-value for 3 <= n <= 5000 (Royston's approximation)."""
-    x = np.sort(np.asarray(x, dtype=float))
-    n = len(x)
-    if n < 3:
-        return float("nan"), float("nan")
-    if x[-1] - x[0] <= 0:
-        return float("nan"), float("nan")
-    m = _norm_ppf_np((np.arange(1, n + 1) - 0.375) / (n + 0.25))
-    summ2 = float(np.sum(m * m))
-    ssumm2 = math.sqrt(summ2)
-    a = np.zeros(n)
-    if n == 3:
-        a[0] = -math.sqrt(0.5)
-        a[-1] = math.sqrt(0.5)
-    else:
-        rsn = 1.0 / math.sqrt(n)
-        an = _polyval(_C1, rsn) + m[-1] / ssumm2
-        if n > 5:
-            an1 = _polyval(_C2, rsn) + m[-2] / ssumm2
-            phi = (summ2 - 2 * m[-1] ** 2 - 2 * m[-2] ** 2) / (1 - 2 * an ** 2 - 2 * an1 ** 2)
-            a[2:-2] = m[2:-2] / math.sqrt(phi)
-            a[1], a[-2] = -an1, an1
-        else:
-            phi = (summ2 - 2 * m[-1] ** 2) / (1 - 2 * an ** 2)
-            a[1:-1] = m[1:-1] / math.sqrt(phi)
-        a[0], a[-1] = -an, an
-    xc = x - x.mean()
-    w = float(np.dot(a, x) ** 2 / np.dot(xc, xc))
-    w = min(w, 1.0)
-    if n == 3:
-        p = 6.0 / math.pi * (math.asin(math.sqrt(w)) - math.asin(math.sqrt(0.75)))
-        return w, max(p, 0.0)
-    y = math.log(1 - w) if w < 1 else -math.inf
-    if n <= 11:
-        gamma = _polyval(_G, n)
-        if y >= gamma:
-            return w, 1e-19
-        y = -math.log(gamma - y)
-        mu = _polyval(_C3, n)
-        sigma = math.exp(_polyval(_C4, n))
-    else:
-        ln = math.log(n)
-        mu = _polyval(_C5, ln)
-        sigma = math.exp(_polyval(_C6, ln))
-    if y == -math.inf:
-        return w, 1.0
-    return w, _norm_sf((y - mu) / sigma)
-
-
-def normality_test(
-    long: DataFrame,
-    groups: Sequence[str] = ("measure",),
-    value: str = "value",
-    order_keys: Sequence[str] = ("country_code", "year"),
-    max_n: int = 5000,
-    seed: int = 42,
-    alpha: float = 0.05,
-) -> DataFrame:
-    """Shapiro-Wilk per group on a reproducible sample of at most ``max_n`` values.
-
-    The sample is the ``max_n`` rows with the smallest hash of their keys and
-    the seed.  Candidates are first thinned by a hash threshold a little above
-    ``max_n / n``, so ranking runs only over a few thousand rows per group;
-    each group's test then runs in pandas on that bounded sample.
+def normality_test(long: DataFrame, groups: Sequence[str] = ("measure",), value: str = "value", alpha: float = 0.05) -> DataFrame:
+    """Jarque-Bera test per group over every row.
+
+    ``jb = n/6 (skewness^2 + excess kurtosis^2 / 4)`` follows a chi-squared
+    distribution with two degrees of freedom for normal data, whose tail is
+    ``exp(-jb/2)``.  Groups without spread have no verdict.
     """
-    g = list(groups)
-    vals = long.where(F.col(value).isNotNull())
-    counts = vals.groupBy(*g).agg(F.count(F.lit(1)).alias("n"))
-    u = F.pmod(F.xxhash64(*[F.col(k) for k in (*order_keys, *g)], F.lit(seed)), F.lit(1 << 30)).cast("double") / F.lit(float(1 << 30))
-    keep = F.least(F.lit(1.0), (F.lit(1.2 * max_n) + F.lit(200.0)) / F.col("n").cast("double"))
-    cand = vals.join(F.broadcast(counts), g).withColumn("_u", u).where(F.col("_u") < keep)
-    ranked = cand.withColumn("_r", F.row_number().over(Window.partitionBy(*g).orderBy("_u", *order_keys))).where(F.col("_r") <= max_n)
-    schema = ", ".join([f"{c} string" for c in g] + ["n bigint", "n_sampled bigint", "w double", "p_value double"])
-
-    def test(pdf: pd.DataFrame) -> pd.DataFrame:
-        w, p = shapiro_wilk(pdf[value].to_numpy(dtype=float))
-        row = {c: pdf[c].iloc[0] for c in g}
-        row.update(n=int(pdf["n"].iloc[0]), n_sampled=len(pdf), w=w, p_value=p)
-        return pd.DataFrame([row])
-
-    res = ranked.select(*g, value, "n").groupBy(*g).applyInPandas(test, schema)
-    return res.withColumn("verdict", F.when(F.col("p_value") > alpha, "Normal").otherwise("Non-Normal"))
+    x = F.col(value).cast("double")
+    moments = long.where(x.isNotNull()).groupBy(*groups).agg(
+        F.count(F.lit(1)).alias("n"), F.stddev_pop(x).alias("_sd"), F.skewness(x).alias("skewness"), F.kurtosis(x).alias("excess_kurtosis")
+    )
+    spread = F.col("_sd") > 0
+    jb = F.col("n") / 6.0 * (F.pow("skewness", F.lit(2.0)) + F.pow("excess_kurtosis", F.lit(2.0)) / 4.0)
+    tested = moments.withColumn("jb", F.when(spread, jb)).withColumn("p_value", F.exp(-F.col("jb") / 2.0))
+    verdict = F.when(F.col("p_value") > alpha, "Normal").when(F.col("p_value").isNotNull(), "Non-Normal")
+    return tested.select(*groups, "n", "skewness", "excess_kurtosis", "jb", "p_value", verdict.alias("verdict"))
 
 
 # ---------------------------------------------------------------------------

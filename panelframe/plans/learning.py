@@ -57,7 +57,7 @@ def batch_analysis(spark: SparkSession, root: str, out: str | None = None) -> tu
     enriched panel as read back and the run folder.
     """
     folder = out or job_folder(spark, "batch_analysis")
-    rolling = batch.rolling_from_tables(spark, root)
+    rolling = batch.rolling_from_tables(spark, root, ranked=True)
     write_parquet(rolling, f"{folder}/enriched", partition_by=["year"])
     enriched = spark.read.parquet(f"{folder}/enriched").select(*rolling.columns)
 

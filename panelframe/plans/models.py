@@ -92,7 +92,7 @@ def entity_summary(enriched: DataFrame, cuts: tuple[float, float, float] = prese
     gets NULL latest values, the tier 'Needs Attention' and the last rank.
     The latest values come from conditional aggregates in the same grouping,
     so no join back to the panel is needed.  The rank over all areas is
-    computed by range partitioning, not by a window over one partition.
+    computed from counts of its distinct values.
     """
     with_latest = enriched.withColumn("_latest", enriched.agg(F.max("year")).scalar())
     is_latest = F.col("year") == F.col("_latest")
@@ -185,7 +185,7 @@ def cohort_comparison(enriched: DataFrame) -> DataFrame:
 
     The benchmark has one row per year, a size bounded by the calendar, so
     it is broadcast to the cohort rows.  Ranks within the year are computed
-    by range partitioning (``rank_within``), so a year's rows are never
+    from counts of distinct values (``rank_many``), so a year's rows are never
     gathered into one task.
     """
     bench = cohort_benchmark(enriched)
@@ -208,7 +208,6 @@ def cohort_comparison(enriched: DataFrame) -> DataFrame:
             ("rank_unemployment", "unemployment_pct", False),
         ],
         method="dense",
-        key=["country_code", "year"],
     )
     joined = ranked.join(F.broadcast(bench), "year", "left")
     gaps = joined.select(

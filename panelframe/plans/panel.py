@@ -17,7 +17,7 @@ from panelframe.operators.staging import (
 from panelframe.sources.tables import read_observations, read_raw_panel, read_table
 
 
-def approx_indicator_quantiles(cleaned: DataFrame, rel_error: float = 0.01) -> DataFrame:
+def approx_indicator_quantiles(cleaned: DataFrame, rel_error: float = 0.001) -> DataFrame:
     """Approximate quartiles and median per indicator at ``rel_error`` rank error.
 
     ``percentile_approx`` builds a quantile sketch per task and merges the

@@ -58,8 +58,8 @@ def qq_normal(staged_df: DataFrame, measures=presets.DESCRIPTIVE_MEASURES) -> Da
     return S.qq_normal(long_panel(staged_df, measures))
 
 
-def normality_test(staged_df: DataFrame, measures=presets.DESCRIPTIVE_MEASURES, max_n: int = 5000) -> DataFrame:
-    return S.normality_test(long_panel(staged_df, measures), max_n=max_n)
+def normality_test(staged_df: DataFrame, measures=presets.DESCRIPTIVE_MEASURES) -> DataFrame:
+    return S.normality_test(long_panel(staged_df, measures))
 
 
 def kde_2d(staged_df: DataFrame, pairs=KDE_2D_PAIRS, grid: int = 20) -> DataFrame:
@@ -80,7 +80,7 @@ def descriptive_study(staged_df: DataFrame, folder: str, measures=presets.DESCRI
     write_parquet(kde_density(staged_df, measures), f"{folder}/kde_density")
     write_parquet(qq_normal(staged_df, measures), f"{folder}/qq_normal")
     summary = describe_measures(staged_df, measures)
-    verdict = normality_test(staged_df, measures).select("measure", F.col("w").alias("shapiro_w"), F.col("p_value").alias("shapiro_p"), "verdict")
+    verdict = normality_test(staged_df, measures).select("measure", "jb", F.col("p_value").alias("normality_p"), "verdict")
     return summary.join(verdict, "measure", "left")
 
 

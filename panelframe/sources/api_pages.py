@@ -45,7 +45,8 @@ RECORD_SCHEMA = T.ArrayType(
 def page_records(pages: DataFrame, keep: tuple[str, ...] = ("page_id",)) -> DataFrame:
     """One row per record of every good page (status 200, element 1 an array)."""
     good = pages.where(F.col("http_status") == 200)
-    records = F.from_json(F.get_json_object(F.col("body"), "$[1]"), RECORD_SCHEMA)
+    second = F.get_json_object(F.col("body"), "$[1]")
+    records = F.from_json(F.when(F.ltrim(second).startswith("["), second), RECORD_SCHEMA)
     return good.select(*keep, F.explode(records).alias("r")).select(*keep, "r.*")
 
 
@@ -157,6 +158,6 @@ def run_parse_api_pages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_ingest_api_pages(spark: SparkSession, root: str) -> DataFrame:
-    from panelframe.sources.sinks import job_folder
+    from panelframe.sources.sinks import table_folder
 
-    return ingest_api_pages(spark, root, job_folder(spark, "panel_table"))
+    return ingest_api_pages(spark, root, table_folder(spark, "panel_table", root))

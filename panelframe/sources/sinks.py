@@ -14,6 +14,7 @@ new one, never a partial one.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,6 +41,11 @@ def job_folder(spark: SparkSession, job: str, base: str | None = None) -> str:
     return f"{root}/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def table_folder(spark: SparkSession, job: str, source: str) -> str:
+    """The folder of a job's tables for one source, the same in every run, under the shared folder."""
+    return f"{shared_folder(spark)}/{job}-{hashlib.sha1(source.rstrip('/').encode()).hexdigest()[:12]}"
+
+
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     writer = df.write.mode("overwrite")
     if partition_by:
@@ -63,7 +69,7 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     )
 
 
-def _fs(spark: SparkSession, path: str):
+def filesystem(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
@@ -71,7 +77,7 @@ def _fs(spark: SparkSession, path: str):
 
 def committed_versions(spark: SparkSession, table_root: str) -> list[int]:
     """Numbers of the versions under a table folder that finished committing."""
-    fs, root = _fs(spark, table_root)
+    fs, root = filesystem(spark, table_root)
     if not fs.exists(root):
         return []
     out = []

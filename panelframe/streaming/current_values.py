@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelframe.operators.staging import parse_number, parse_year
-from panelframe.sources.sinks import read_current, replace_table
+from panelframe.sources.sinks import filesystem, read_current, replace_table
 
 OBS_KEYS = ["country_code", "indicator", "year"]
 OBS_ORDER = ["loaded_at", "record_id"]
@@ -130,7 +130,10 @@ def merge_batch_into(table_root: str, keys, order, payload):
 
 
 def file_stream(spark: SparkSession, source_dir: str, file_glob: str = "*.parquet", max_files_per_trigger: int | None = None) -> DataFrame:
-    """A streaming read of the Parquet files in a folder that match ``file_glob``."""
+    """A streaming read of the Parquet files in a folder that match ``file_glob``, or of one file."""
+    fs, path = filesystem(spark, source_dir)
+    if fs.exists(path) and fs.getFileStatus(path).isFile():
+        source_dir, file_glob = path.getParent().toString(), path.getName()
     reader = spark.readStream.option("pathGlobFilter", file_glob)
     sample = spark.read.option("pathGlobFilter", file_glob).parquet(source_dir)
     reader = reader.schema(sample.schema)
@@ -167,10 +170,10 @@ def stream_latest_observations(
 
 
 def run_upsert_latest_observations(spark: SparkSession, root: str) -> DataFrame:
-    from panelframe.sources.sinks import job_folder
+    from panelframe.sources.sinks import table_folder
     from panelframe.sources.tables import read_observations
 
-    return upsert_latest_observations(spark, read_observations(spark, root), job_folder(spark, "current_observations"))
+    return upsert_latest_observations(spark, read_observations(spark, root), table_folder(spark, "current_observations", root))
 
 
 def run_late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
@@ -181,7 +184,8 @@ def run_late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_stream_latest_observations(spark: SparkSession, root: str) -> DataFrame:
-    from panelframe.sources.sinks import job_folder
+    from panelframe.sources.sinks import table_folder
+    from panelframe.sources.tables import table_path
 
-    folder = job_folder(spark, "stream_observations")
-    return stream_latest_observations(spark, root, f"{folder}/table", f"{folder}/checkpoint", file_glob="observations.parquet")
+    folder = table_folder(spark, "stream_observations", root)
+    return stream_latest_observations(spark, table_path(root, "observations"), f"{folder}/table", f"{folder}/checkpoint")

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from panelframe import presets
 from panelframe.sources.api_pages import page_records
-from panelframe.sources.sinks import job_folder, read_current
-from panelframe.sources.tables import read_table
+from panelframe.sources.sinks import read_current, table_folder
+from panelframe.sources.tables import read_table, table_path
 from panelframe.streaming.current_values import file_stream, latest_per_key, merge_batch_into
 
 PAGE_KEYS = ["country_code", "year", "indicator"]
@@ -82,7 +82,7 @@ def stream_ingest_pages(
 
 
 def run_stream_ingest_pages(spark: SparkSession, root: str) -> DataFrame:
-    folder = job_folder(spark, "stream_pages")
+    folder = table_folder(spark, "stream_pages", root)
     return stream_ingest_pages(
-        spark, root, read_table(spark, root, "indicators"), f"{folder}/current", f"{folder}/checkpoint", file_glob="api_pages.parquet"
+        spark, table_path(root, "api_pages"), read_table(spark, root, "indicators"), f"{folder}/current", f"{folder}/checkpoint"
     )

@@ -225,15 +225,20 @@ def test_student_t_tail_and_quantile():
     assert t_two_sided_p_np([2.228139], [10])[0] == pytest.approx(0.05, abs=1e-6)
 
 
-def test_shapiro_wilk_published_example():
-    # Royston (1995) style check against a widely reproduced example:
-    # the weights data of Shapiro and Wilk (1965), W = 0.79 (n = 11).
-    weights = [148, 154, 158, 160, 161, 162, 166, 170, 182, 195, 236]
-    w, p = S.shapiro_wilk(weights)
-    assert w == pytest.approx(0.79, abs=0.005)
-    assert p < 0.01
-    w2, p2 = S.shapiro_wilk([2.1, 2.9, 3.2, 3.9, 4.1, 4.8, 5.2, 5.9, 6.1, 7.2, 7.5, 8.3, 8.8, 9.6, 10.2])
-    assert 0.9 < w2 <= 1.0 and p2 > 0.05
+def test_normality_uses_every_row(spark):
+    skewed = [("skewed", float(i % 100 == 0)) for i in range(20_000)]
+    flat = [("flat", 1.0)] * 10
+    rows = {r["measure"]: r for r in S.normality_test(spark.createDataFrame(skewed + flat, "measure string, value double")).collect()}
+    assert rows["skewed"]["n"] == 20_000 and rows["skewed"]["verdict"] == "Non-Normal"
+    assert rows["flat"]["verdict"] is None
+
+
+def test_normality_of_normal_quantiles(spark):
+    from statistics import NormalDist
+
+    values = [("m", NormalDist(5, 2).inv_cdf((i + 0.5) / 4000)) for i in range(4000)]
+    row = S.normality_test(spark.createDataFrame(values, "measure string, value double")).first()
+    assert row["verdict"] == "Normal" and abs(row["skewness"]) < 1e-9
 
 
 def test_histogram_counts_sum_and_last_bin(spark):
@@ -255,7 +260,7 @@ def test_exact_quantiles_match_numpy(spark):
     rng = np.random.default_rng(3)
     data = [("a", float(v)) for v in rng.normal(size=501)] + [("b", float(v)) for v in rng.integers(0, 5, size=40)]
     df = spark.createDataFrame(data, "g string, v double").repartition(7)
-    got = {r["g"]: r for r in exact_quantiles(df, ["g"], "v", [0.25, 0.5, 0.75], ["q1", "q2", "q3"], partitions=5).collect()}
+    got = {r["g"]: r for r in exact_quantiles(df, ["g"], "v", [0.25, 0.5, 0.75], ["q1", "q2", "q3"]).collect()}
     for g in ("a", "b"):
         vals = np.array([v for k, v in data if k == g])
         for name, p in (("q1", 0.25), ("q2", 0.5), ("q3", 0.75)):
@@ -267,7 +272,7 @@ def test_positions_are_a_permutation(spark):
     from panelframe.operators.order_stats import positions
 
     df = spark.createDataFrame([("g", float(v % 13)) for v in range(200)], "g string, v double").repartition(9)
-    rows = positions(df, ["g"], "v", partitions=4).collect()
+    rows = positions(df, ["g"], "v").collect()
     pos = sorted(r["pos"] for r in rows)
     assert pos == list(range(1, 201))
     ordered = [r["v"] for r in sorted(rows, key=lambda r: r["pos"])]
