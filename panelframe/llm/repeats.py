@@ -36,9 +36,9 @@ _PIECE = 1 << 20
 _MARGIN = 2 * LENGTH
 _PLACE_BITS = 21
 #: Bytes compared as one sign; divides LENGTH.
-SIGN = 4
+SIGN = 20
 #: Suffixes merged at a time, unless one gram has more.
-_MERGE_ROWS = 1 << 17
+_MERGE_ROWS = 1 << 16
 #: Strings whose suffixes are laid out together for sorting.
 _STRINGS = 512
 _BASE = 0x9E3779B97F4A7C15
@@ -171,6 +171,18 @@ def merged_intervals(before: np.ndarray, longer: np.ndarray, rounds: int) -> tup
     return order, interval
 
 
+def string_codes(data: np.ndarray, length: int) -> np.ndarray:
+    """A number from 0 for the ``length`` bytes at every place: equal strings, and only they, share one."""
+    codes, held = data.astype(np.uint64), 1
+    while held < length:
+        step = min(held, length - held)
+        codes = codes[:-step] << np.uint64(8 * min(held, 4)) | codes[step:]
+        held += step
+        if held > 4 or held == length:  # up to 4 bytes are their own number
+            codes = np.unique(codes, return_inverse=True)[1].astype(np.uint64)
+    return codes
+
+
 def repeated_starts(strings: list[bytes], group: np.ndarray, lead: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Strings and offsets where ``LENGTH`` bytes start that another string of the group has at the same place.
 
@@ -178,10 +190,8 @@ def repeated_starts(strings: list[bytes], group: np.ndarray, lead: np.ndarray) -
     can be compared instead of bytes, for each of the places where signs can begin.
     """
     sizes = np.array(list(map(len, strings)))
-    data = np.frombuffer(b"".join(strings) + bytes(SIGN), np.uint8).astype(np.uint32)
-    quads = data[:-4] | data[1:-3] << 8 | data[2:-2] << 16 | data[3:-1] << 24
-    known, codes = np.unique(quads, return_inverse=True)
-    kind = ">u2" if len(known) < 1 << 16 else ">u4"
+    codes = string_codes(np.frombuffer(b"".join(strings) + bytes(SIGN), np.uint8), SIGN)
+    kind = ">u2" if codes.max() < (1 << 16) - 1 else ">u4"
     first = np.stack([(lead + f) % SIGN for f in range(SIGN)], axis=1).ravel()
     owner = np.repeat(np.arange(len(strings)), SIGN)
     length = np.maximum(0, (sizes[owner] - first) // SIGN)
