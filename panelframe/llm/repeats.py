@@ -5,8 +5,8 @@ else in the corpus, in the same text or in another one.
 
 Candidates first: every string of that length holds an anchor, the gram with
 the smallest hash in it, and equal strings hold it at the same place.  Only
-grams that occur twice are followed up, with the context in which any string
-around them must lie.  Contexts that are equal as a whole are repeated as a
+grams that occur twice are followed up, with the context that all strings with
+this anchor span.  Contexts that are equal as a whole are repeated as a
 whole.  The others of a gram are compared exactly: each context is a shard with
 its own transform, and the transforms are merged by refining their interleave,
 one more sign of common prefix in each round, without sorting suffixes again.
@@ -29,9 +29,10 @@ from panelframe.llm.storage import materialize
 
 LENGTH = 200
 GRAM = 64
-#: Grams in a string of LENGTH bytes, and bytes on either side of an anchor that such a string can reach.
+#: Grams in a string of LENGTH bytes.
 WINDOW = LENGTH - GRAM + 1
-REACH = LENGTH - GRAM
+#: Usual size of a context in bytes.
+_CONTEXT = LENGTH + WINDOW // 2
 _PIECE = 1 << 20
 _MARGIN = 2 * LENGTH
 _PLACE_BITS = 21
@@ -68,8 +69,10 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-def anchor_places(hashes: np.ndarray) -> np.ndarray:
-    """Places that hold the smallest hash of some window; the last one where hashes are equal."""
+def anchor_places(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Places that hold the smallest hash of some window (the last one where hashes are equal),
+    with the first and the last start of such windows.
+    """
     n = len(hashes)
     mask = np.uint64((1 << _PLACE_BITS) - 1)
     pad = -n % WINDOW
@@ -77,8 +80,8 @@ def anchor_places(hashes: np.ndarray) -> np.ndarray:
     ahead = np.minimum.accumulate(keys, axis=1).ravel()
     behind = np.minimum.accumulate(keys[:, ::-1], axis=1)[:, ::-1].ravel()
     least = np.minimum(behind[: n - WINDOW + 1], ahead[WINDOW - 1 : n])
-    least = least[np.r_[True, least[1:] != least[:-1]]]
-    return np.unique((mask - (least & mask)).astype(np.int64))
+    first = np.flatnonzero(np.r_[True, least[1:] != least[:-1]])
+    return (mask - (least[first] & mask)).astype(np.int64), first, np.r_[first[1:], len(least)] - 1
 
 
 def _pieces(texts: list[bytes]) -> Iterator[tuple[bytes, np.ndarray, np.ndarray, np.ndarray, int, int]]:
@@ -109,7 +112,7 @@ def _pieces(texts: list[bytes]) -> Iterator[tuple[bytes, np.ndarray, np.ndarray,
 
 def _find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     hasher = _Hasher()
-    names = ["gram", "context", "k1", "k2", "place", "size"]
+    names = ["gram", "context", "k1", "k2", "place", "start", "end"]
     for batch in batches:
         k1, k2 = batch.column(0).to_numpy(), batch.column(1).to_numpy()
         for data, number, starts, ends, first, last in _pieces([x or b"" for x in batch.column(2).to_pylist()]):
@@ -117,13 +120,14 @@ def _find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             sums = hasher.sums(data)
             at = np.arange(len(data) - GRAM + 1)
             grams = _mix((sums[GRAM:] - sums[:-GRAM]) * hasher.down[: len(at)])
-            at = anchor_places(grams)
+            at, lo, hi = anchor_places(grams)
             own = np.searchsorted(ends, at, side="right")
-            keep = (at >= first) & (at < last) & (at + GRAM <= ends[own])
-            at, own = at[keep], own[keep]
-            lo, hi = np.maximum(starts[own], at - REACH), np.minimum(ends[own], at + LENGTH)
-            context = hasher.of(sums, np.maximum(lo, 0), np.minimum(hi, len(data))) + (at - lo).astype(np.uint64)
-            columns = [grams[at].view(np.int64), context.view(np.int64), k1[number[own]], k2[number[own]], at - starts[own], (ends - starts)[own]]
+            begin = starts[own]
+            lo, hi = np.maximum(lo, begin), np.minimum(hi + LENGTH, ends[own])
+            keep = (at >= first) & (at < last) & (hi - lo >= LENGTH)  # no string crosses texts
+            at, own, begin, lo, hi = at[keep], own[keep], begin[keep], lo[keep], hi[keep]
+            context = hasher.of(sums, lo, hi) + (at - lo).astype(np.uint64)
+            columns = [grams[at].view(np.int64), context.view(np.int64), k1[number[own]], k2[number[own]], at - begin, lo - begin, hi - begin]
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
 
 
@@ -237,7 +241,7 @@ def _merge_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         for a in range(0, batch.num_rows, 256):
             part = batch.slice(a, 256)
             held.append(part)
-            size += part.num_rows * (LENGTH + REACH)
+            size += part.num_rows * _CONTEXT
             if size < _MERGE_ROWS:
                 continue
             t = pa.Table.from_batches(held).combine_chunks()
@@ -246,28 +250,27 @@ def _merge_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             if cut:
                 yield solve(t.slice(0, cut).combine_chunks())
                 held = t.slice(cut).to_batches()
-                size = (len(t) - cut) * (LENGTH + REACH)
+                size = (len(t) - cut) * _CONTEXT
     if size:
         yield solve(pa.Table.from_batches(held).combine_chunks())
 
 
 def repeated_spans(texts: DataFrame) -> DataFrame:
     """Per distinct text with repeats (k1, k2, text): its repeated spans as ``spans``, unmerged."""
-    anchors = texts.mapInArrow(_find_anchors, "gram long, context long, k1 long, k2 int, place long, size long")
-    twice = materialize(anchors.groupBy("gram").count().where("count > 1").select("gram"), "repeated-grams")
+    anchors = texts.mapInArrow(_find_anchors, "gram long, context long, k1 long, k2 int, place long, start long, end long")
+    anchors = materialize(anchors, "all-anchors")
+    twice = anchors.groupBy("gram").count().where("count > 1").select("gram")
     found = materialize(anchors.join(twice, "gram"), "anchors")
     contexts = found.groupBy("gram", "context").agg(
-        F.count("*").alias("copies"), F.min(F.struct("k1", "k2", "place", "size")).alias("one")
+        F.count("*").alias("copies"), F.min(F.struct("k1", "k2", "place", "start", "end")).alias("one")
     )
     contexts = materialize(contexts, "contexts")
-    start = F.greatest(F.lit(0), F.col("place") - REACH).alias("start")
-    end = F.least("size", F.col("place") + LENGTH).alias("end")
     whole = (
         found.join(contexts.where("copies > 1").select("gram", "context"), ["gram", "context"])
-        .select("k1", "k2", start, end).where(f"end - start >= {LENGTH}").distinct()
+        .select("k1", "k2", "start", "end").distinct()
     )
     mixed = contexts.groupBy("gram").agg(F.count("*").alias("kinds"), F.min("copies").alias("fewest")).where("kinds > 1 AND fewest = 1")
-    open_ = contexts.join(mixed.select("gram"), "gram").select("gram", "context", "copies", "one.*").select("*", start, end)
+    open_ = contexts.join(mixed.select("gram"), "gram").select("gram", "context", "copies", "one.*")
     cut = F.substring(F.col("text"), (F.col("start") + 1).cast("int"), (F.col("end") - F.col("start")).cast("int"))
     read = (
         open_.join(texts, ["k1", "k2"])
