@@ -66,12 +66,13 @@ def schema_mismatches(df: DataFrame, contract: Contract) -> list[tuple[str, int]
     return out
 
 
-def enforce_contract(df: DataFrame, contract: Contract, key_repeated: str | None = None, data_checks: bool = True) -> DataFrame:
+def enforce_contract(df: DataFrame, contract: Contract, key_repeated: str | None = None, data_checks: bool = True, reported: tuple[str, ...] = ()) -> DataFrame:
     """Return ``df`` in contract column order, failing on any violation.
 
     Column and type mismatches raise at once.  NOT NULL clauses, and an
     optional boolean helper column ``key_repeated`` that flags a repeated
-    primary key, raise when the data is computed.
+    primary key, raise when the data is computed.  NULLs in the columns
+    ``reported`` are left to ``contract_report``.
     """
     checked = df.drop(key_repeated) if key_repeated else df
     bad = [clause for clause, failures in schema_mismatches(checked, contract) if failures]
@@ -80,7 +81,7 @@ def enforce_contract(df: DataFrame, contract: Contract, key_repeated: str | None
     if not data_checks:
         return checked.select(*contract.column_names)
     checks = []
-    for c in contract.not_null:
+    for c in (c for c in contract.not_null if c not in reported):
         checks.append(F.when(F.col(c).isNull(), F.lit(f"{contract.name}: NULL in {c}")))
     if key_repeated is not None:
         checks.append(F.when(F.coalesce(F.col(key_repeated), F.lit(False)), F.lit(f"{contract.name}: repeated primary key")))

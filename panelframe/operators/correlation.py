@@ -25,16 +25,16 @@ def column_pairs(cols: Sequence[str]) -> list[tuple[str, str]]:
     return [(a, b) for i, a in enumerate(cols) for b in cols[i + 1:]]
 
 
-def correlation_matrix(df: DataFrame, cols: Sequence[str], log_cols: Sequence[str] = ()) -> DataFrame:
-    """Pearson r per pair (upper triangle) on rows complete in all columns."""
+def correlation_matrix(df: DataFrame, cols: Sequence[str], log_cols: Sequence[str] = (), by: Sequence[str] = ()) -> DataFrame:
+    """Pearson r per pair (upper triangle) on rows complete in all columns, for each group of ``by``."""
     complete = df.dropna(subset=list(cols))
-    scaled = complete.select(*[(log_scale(c) if c in log_cols else F.col(c)).cast("double").alias(c) for c in cols])
+    scaled = complete.select(*by, *[(log_scale(c) if c in log_cols else F.col(c)).cast("double").alias(c) for c in cols])
     pairs = column_pairs(list(cols))
-    agg = scaled.agg(F.count(F.lit(1)).alias("n"), *[pair_r(a, b).alias(f"{a}__{b}") for a, b in pairs])
+    agg = scaled.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), *[pair_r(a, b).alias(f"{a}__{b}") for a, b in pairs])
     rows = F.array(*[F.struct(F.lit(a).alias("measure_x"), F.lit(b).alias("measure_y"), F.col(f"{a}__{b}").alias("r")) for a, b in pairs])
-    out = agg.select(F.col("n").cast("bigint").alias("n"), F.inline(rows))
+    out = agg.select(*by, F.col("n").cast("bigint").alias("n"), F.inline(rows))
     r = F.when(F.col("n") >= 2, F.col("r"))
-    return out.select("measure_x", "measure_y", "n", r.alias("r"))
+    return out.select(*by, "measure_x", "measure_y", "n", r.alias("r"))
 
 
 def stars(p: Column) -> Column:
@@ -51,15 +51,15 @@ def correlation_p(r: Column, n: Column) -> Column:
     return F.when(r.isNull() | (n < 3), F.lit(None).cast("double")).when(F.abs(r) >= 1.0, F.lit(0.0)).otherwise(p)
 
 
-def correlation_significance(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    m = correlation_matrix(df, cols)
+def correlation_significance(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    m = correlation_matrix(df, cols, by=by)
     p = correlation_p(F.col("r"), F.col("n"))
     with_p = m.withColumn("p_value", p)
     return with_p.withColumn("stars", F.when(F.col("p_value").isNull(), F.lit("")).otherwise(stars(F.col("p_value"))))
 
 
-def linear_fit(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
-    """OLS of y on x per pair over the rows where both are present."""
+def linear_fit(df: DataFrame, pairs: Sequence[tuple[str, str]], by: Sequence[str] = ()) -> DataFrame:
+    """OLS of y on x per pair over the rows where both are present, for each group of ``by``."""
     aggs = []
     for x, y in pairs:
         k = f"{x}__{y}"
@@ -74,7 +74,7 @@ def linear_fit(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
             F.min(F.when(F.col(y).isNotNull(), F.col(x))).alias(f"xmin_{k}"),
             F.max(F.when(F.col(y).isNotNull(), F.col(x))).alias(f"xmax_{k}"),
         ]
-    agg = df.agg(*aggs)
+    agg = df.groupBy(*by).agg(*aggs)
     rows = []
     for x, y in pairs:
         k = f"{x}__{y}"
@@ -93,7 +93,7 @@ def linear_fit(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
                 F.col(f"xmax_{k}").alias("xmax"),
             )
         )
-    return agg.select(F.inline(F.array(*rows)))
+    return agg.select(*by, F.inline(F.array(*rows)))
 
 
 def fit_statistics(fits: DataFrame) -> DataFrame:

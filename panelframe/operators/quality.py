@@ -106,8 +106,20 @@ class Check:
     failures: DataFrame  # rows that fail (error) or a one-row frame whose 'status' is 'warn'
 
 
-def failures_count(check: Check) -> DataFrame:
-    """One row: the check's name, severity and number of failures."""
+@dataclass(frozen=True)
+class RowChecks:
+    """Error checks of single rows of one table: the predicate of a failing row by check name."""
+
+    table: DataFrame
+    failing: dict[str, Column]
+
+
+def failures_count(check: Check | RowChecks) -> DataFrame:
+    """Name, severity and number of failures of a check, or of all row checks of a table in one scan."""
+    if isinstance(check, RowChecks):
+        counts = check.table.agg(*[F.count_if(bad).cast("bigint").alias(name) for name, bad in check.failing.items()])
+        rows = [F.struct(F.lit(n).alias("check_name"), F.lit("error").alias("severity"), F.col(n).alias("failures")) for n in check.failing]
+        return counts.select(F.inline(F.array(*rows)))
     if check.severity == "warn":
         n = F.count_if(F.col("status") == "warn")
     else:
@@ -117,7 +129,7 @@ def failures_count(check: Check) -> DataFrame:
     )
 
 
-def run_checks(checks: Sequence[Check]) -> DataFrame:
+def run_checks(checks: Sequence[Check | RowChecks]) -> DataFrame:
     """One row per check (severity, failures, status) and a final 'overall' row.
 
     Overall is 'fail' if an error check fails, else 'warn' if a warn check

@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 from panelframe.functions.distributions import norm_cdf, norm_ppf
 from panelframe.operators.order_stats import exact_quantiles, positions, rank_within
 
+#: Bandwidths from a value at which its Gaussian kernel falls below rounding.
+KERNEL_REACH = 8.5
+
 
 def describe(long: DataFrame, groups: Sequence[str] = ("measure",), value: str = "value") -> DataFrame:
     """Count, mean, exact median, sample sd, extremes, corrected skewness and kurtosis.
@@ -116,8 +119,9 @@ def kde(long: DataFrame, points: int = 200, cut: float = 3.0, groups: Sequence[s
     """Gaussian kernel density on an even grid, bandwidth ``s * n^(-1/5)``.
 
     Equal values are counted once with a weight first; each distinct value
-    then adds its kernel at every grid point, and the per-task partial sums
-    are combined by point, so the shuffle carries groups x points rows.
+    then adds its kernel at the grid points within ``KERNEL_REACH`` bandwidths,
+    beyond which it is below rounding, and the per-task partial sums are
+    combined by point, so the shuffle carries groups x points rows.
     """
     g = list(groups)
     v = F.col(value)
@@ -129,16 +133,19 @@ def kde(long: DataFrame, points: int = 200, cut: float = 3.0, groups: Sequence[s
     st = st.withColumn("_lo", F.col("_min") - cut * F.col("_h")).withColumn("_step", ((F.col("_max") + cut * F.col("_h")) - F.col("_lo")) / F.lit(float(points - 1)))
     weighted = vals.groupBy(*g, value).agg(F.count(F.lit(1)).alias("_w"))
     joined = weighted.join(F.broadcast(st), g)
-    exploded = joined.select(*g, value, "_w", "_n", "_h", "_lo", "_step", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
+    reach = F.lit(KERNEL_REACH) * F.col("_h")
+    first = F.greatest(F.lit(0), F.ceil((v - reach - F.col("_lo")) / F.col("_step")).cast("int"))
+    last = F.least(F.lit(points - 1), F.floor((v + reach - F.col("_lo")) / F.col("_step")).cast("int"))
+    exploded = joined.select(*g, value, "_w", "_h", "_lo", "_step", F.explode(F.when(first <= last, F.sequence(first, last))).alias("point"))
     x = F.col("_lo") + F.col("point").cast("double") * F.col("_step")
     u = (x - v) / F.col("_h")
-    contrib = F.col("_w") * F.exp(F.lit(-0.5) * u * u)
-    dens = exploded.groupBy(*g, "point").agg(F.sum(contrib).alias("_sum"), F.first("_n").alias("_n"), F.first("_h").alias("_h"), F.first("_lo").alias("_lo"), F.first("_step").alias("_step"))
-    return dens.select(
+    sums = exploded.groupBy(*g, "point").agg(F.sum(F.col("_w") * F.exp(F.lit(-0.5) * u * u)).alias("_sum"))
+    grid = st.select(*g, "_n", "_h", "_lo", "_step", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
+    return grid.join(sums, [*g, "point"], "left").select(
         *g,
-        F.col("point").cast("int").alias("point"),
-        (F.col("_lo") + F.col("point").cast("double") * F.col("_step")).alias("x"),
-        (F.col("_sum") / (F.col("_n") * F.col("_h") * F.lit(math.sqrt(2 * math.pi)))).alias("density"),
+        "point",
+        x.alias("x"),
+        (F.coalesce("_sum", F.lit(0.0)) / (F.col("_n") * F.col("_h") * F.lit(math.sqrt(2 * math.pi)))).alias("density"),
     )
 
 

@@ -91,38 +91,36 @@ def contract_check(enriched: DataFrame) -> DataFrame:
     return contract_report(enriched, ENRICHED_V2)
 
 
-def declared_checks(raw: DataFrame, staged: DataFrame, enriched: DataFrame, summary: DataFrame, trend: DataFrame, areas: DataFrame) -> list[Q.Check]:
-    score_bad = custom_assertions(enriched)
-    dup_codes = summary.groupBy("country_code").count().where(F.col("count") > 1)
-    trend_years = trend.select(F.col("year").alias("last_year")).distinct()
-    year_dups = trend.where(F.col("year").isNotNull()).groupBy("year").count().where(F.col("count") > 1)
+def declared_checks(
+    raw: DataFrame, staged: DataFrame, enriched: DataFrame, summary: DataFrame, trend: DataFrame, areas: DataFrame
+) -> list[Q.Check | Q.RowChecks]:
+    """All checks of the models; those of single rows share one scan per table."""
+    c = F.col
+    score = c("economic_health_score")
+    dup_codes = summary.groupBy("country_code").count().where(c("count") > 1)
+    trend_years = trend.select(c("year").alias("last_year")).distinct()
+    year_dups = trend.where(c("year").isNotNull()).groupBy("year").count().where(c("count") > 1)
     return [
-        Q.Check("source_code_not_null", "error", raw.where(F.col("country_code").isNull())),
-        Q.Check("source_year_not_null", "error", raw.where(F.col("year").isNull())),
-        Q.Check("source_year_range", "error", Q.range_violations(raw, "year", YEAR_RANGE[0], YEAR_RANGE[1], "year_range", ["country_code"])),
-        Q.Check("source_gdp_positive", "error", Q.range_violations(raw, "gdp_current_usd", 0, None, "gdp_positive", ["country_code"], strictly_above=True)),
-        Q.Check(
-            "staged_not_null",
-            "error",
-            staged.where(F.col("country_code").isNull() | F.col("year").isNull() | F.col("gdp_usd").isNull()),
-        ),
+        Q.RowChecks(raw, {
+            "source_code_not_null": c("country_code").isNull(),
+            "source_year_not_null": c("year").isNull(),
+            "source_year_range": ~c("year").between(*YEAR_RANGE),
+            "source_gdp_positive": c("gdp_current_usd") <= 0,
+        }),
+        Q.RowChecks(staged, {"staged_not_null": c("country_code").isNull() | c("year").isNull() | c("gdp_usd").isNull()}),
+        Q.RowChecks(enriched, {
+            "score_bounds": ~score.between(0, 100),
+            "cohort_gdp_not_null": c("is_cohort") & c("gdp_usd").isNull(),
+        }),
+        Q.RowChecks(summary, {
+            "summary_latest_score_not_null": c("latest_health_score").isNull(),
+            "summary_tier_accepted": ~F.coalesce(c("performance_tier").isin(Q.accepted_tiers()), F.lit(False)),
+            "summary_last_year_range": ~c("last_year").between(*LAST_YEAR_RANGE),
+        }),
         Q.Check("staged_code_accepted", "error", accepted_code_violations(staged, areas)),
-        Q.Check("score_bounds", "error", score_bad.where(F.col("assertion") == "health_score_bounds")),
-        Q.Check("cohort_gdp_not_null", "error", score_bad.where(F.col("assertion") == "cohort_gdp_not_null")),
         Q.Check("summary_code_unique", "error", dup_codes),
-        Q.Check("summary_latest_score_not_null", "error", summary.where(F.col("latest_health_score").isNull())),
-        Q.Check("summary_tier_accepted", "error", summary.where(~F.coalesce(F.col("performance_tier").isin(Q.accepted_tiers()), F.lit(False)))),
-        Q.Check(
-            "summary_last_year_in_trend",
-            "error",
-            summary.where(F.col("last_year").isNotNull()).join(trend_years, "last_year", "left_anti"),
-        ),
-        Q.Check(
-            "summary_last_year_range",
-            "error",
-            Q.range_violations(summary, "last_year", LAST_YEAR_RANGE[0], LAST_YEAR_RANGE[1], "last_year_range", ["country_code"]),
-        ),
-        Q.Check("trend_year_unique_not_null", "error", trend.where(F.col("year").isNull()).select("year").unionByName(year_dups.select("year"))),
+        Q.Check("summary_last_year_in_trend", "error", summary.where(c("last_year").isNotNull()).join(trend_years, "last_year", "left_anti")),
+        Q.Check("trend_year_unique_not_null", "error", trend.where(c("year").isNull()).select("year").unionByName(year_dups.select("year"))),
         Q.Check("source_code_distinct_ratio", "warn", distinct_ratio_check(raw)),
         Q.Check("summary_freshness", "warn", freshness_check(summary)),
     ]

@@ -6,6 +6,8 @@ at some grain.  Ratio metrics divide after grouping.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,9 +33,17 @@ def entity_measure_columns() -> dict[str, Column]:
     }
 
 
-def entity_measures(summary: DataFrame, by=("is_cohort", "performance_tier")) -> DataFrame:
-    cols = entity_measure_columns()
-    return summary.groupBy(*by).agg(*[c.alias(n) for n, c in cols.items()])
+def evaluate(df: DataFrame, available: dict[str, Column], by: Sequence[str], measures: Sequence[str] | None, where: Column | None) -> DataFrame:
+    """The named measures (all by default) per value of the dimensions ``by``, on the rows that meet ``where``."""
+    rows = df if where is None else df.where(where)
+    return rows.groupBy(*by).agg(*[available[n].alias(n) for n in measures or available])
+
+
+def entity_measures(
+    summary: DataFrame, by: Sequence[str] = ("is_cohort", "performance_tier"), measures: Sequence[str] | None = None, where: Column | None = None
+) -> DataFrame:
+    """Measures over areas; any column of the summary can be a dimension."""
+    return evaluate(summary, entity_measure_columns(), by, measures, where)
 
 
 def period_measure_columns() -> dict[str, Column]:
@@ -46,9 +56,12 @@ def period_measure_columns() -> dict[str, Column]:
     }
 
 
-def period_measures(trend: DataFrame) -> DataFrame:
+def period_measures(
+    trend: DataFrame, by: Sequence[str] = ("report_year",), measures: Sequence[str] | None = None, where: Column | None = None
+) -> DataFrame:
+    """Measures over years; ``report_year`` is the first day of the year."""
     dated = trend.withColumn("report_year", F.make_date(F.col("year"), F.lit(1), F.lit(1)))
-    return dated.groupBy("report_year").agg(*[c.alias(n) for n, c in period_measure_columns().items()])
+    return evaluate(dated, period_measure_columns(), by, measures, where)
 
 
 def named_metrics(trend: DataFrame, summary: DataFrame) -> DataFrame:

@@ -48,9 +48,9 @@ def enrich_panel(staged: DataFrame, focus_codes: DataFrame, version: int = 2, en
     The result is checked against the version's contract.  ``enforce``:
     ``"schema"`` checks columns and types at once (the default: staging keeps
     keys whose loads all lack a name, so the NOT NULL name clause is reported
-    by ``contract_report`` instead of failing the job); ``"full"`` also fails
-    on NULL in a NOT NULL column or a repeated key while the data is
-    computed; ``"none"`` skips the check.  The key check reuses the series
+    by ``contract_report`` instead of failing the job); ``"keys"`` also fails
+    on a NULL code, year or flag or a repeated key while the data is computed;
+    ``"full"`` fails on a NULL name too; ``"none"`` skips the check.  The key check reuses the series
     window: a repeated (code, year) shows as a previous row with the same year.
     """
     flagged = flag_cohort(staged, focus_codes)
@@ -73,12 +73,12 @@ def enrich_panel(staged: DataFrame, focus_codes: DataFrame, version: int = 2, en
     if enforce == "schema":
         enforce_contract(out.drop("_key_repeated"), contract, data_checks=False)
         return out.select(*contract.column_names)
-    return enforce_contract(out, contract, "_key_repeated")
+    return enforce_contract(out, contract, "_key_repeated", reported=("country_name",) if enforce == "keys" else ())
 
 
-def enriched_from_tables(spark: SparkSession, root: str, version: int = 2) -> DataFrame:
+def enriched_from_tables(spark: SparkSession, root: str, version: int = 2, enforce: str = "schema") -> DataFrame:
     staged = stage_panel(read_raw_panel(spark, root))
-    return enrich_panel(staged, read_cohort_codes(spark, root), version=version)
+    return enrich_panel(staged, read_cohort_codes(spark, root), version=version, enforce=enforce)
 
 
 # ---------------------------------------------------------------------------
@@ -311,11 +311,11 @@ def run_stage_panel(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_enrich_panel(spark: SparkSession, root: str) -> DataFrame:
-    return enriched_from_tables(spark, root, version=2)
+    return enriched_from_tables(spark, root, version=2, enforce="keys")
 
 
 def run_enrich_panel_v1(spark: SparkSession, root: str) -> DataFrame:
-    return enriched_from_tables(spark, root, version=1)
+    return enriched_from_tables(spark, root, version=1, enforce="keys")
 
 
 def run_entity_summary(spark: SparkSession, root: str) -> DataFrame:

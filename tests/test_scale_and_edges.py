@@ -7,10 +7,12 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from panelframe.functions.columns import round_half_up
-from panelframe.operators import correlation, ml, spc
+from panelframe.operators import correlation, ml, spc, stats
 from panelframe.operators.order_stats import exact_quantiles, positions, rank_many, rank_within
+from panelframe.plans import metrics, models
 
 
 def test_ranks_with_mostly_null_and_tied_values(spark):
@@ -76,3 +78,42 @@ def test_ridge_with_a_constant_feature(spark):
     assert model.coefficients[0] == 0.0
     worst = max(abs(p["y"] - p["p"]) for p in table.select("y", model.predict().alias("p")).collect())
     assert worst < 1e-5
+
+
+def test_density_equals_the_full_kernel_sum_across_a_gap(spark):
+    values = np.r_[np.linspace(0, 1, 400), 1000.0]
+    long = spark.createDataFrame([("m", float(v)) for v in values], "measure string, value double")
+    rows = sorted(stats.kde(long).collect(), key=lambda r: r["point"])
+    h = values.std(ddof=1) * len(values) ** -0.2
+    x = np.linspace(values.min() - 3 * h, values.max() + 3 * h, 200)
+    full = np.exp(-0.5 * ((x[:, None] - values) / h) ** 2).sum(axis=1) / (len(values) * h * np.sqrt(2 * np.pi))
+    assert np.allclose([r["x"] for r in rows], x)
+    assert np.abs(np.array([r["density"] for r in rows]) - full).max() <= 1e-9 * full.max()
+
+
+def test_correlation_and_fit_per_group(spark):
+    rows = [("up", float(i), 2.0 * i + 1) for i in range(5)] + [("down", float(i), -3.0 * i) for i in range(5)]
+    df = spark.createDataFrame(rows, "side string, x double, y double")
+    r = {row["side"]: row["r"] for row in correlation.correlation_matrix(df, ["x", "y"], by=["side"]).collect()}
+    slope = {row["side"]: row["slope"] for row in correlation.linear_fit(df, [("x", "y")], by=["side"]).collect()}
+    assert r == pytest.approx({"up": 1.0, "down": -1.0})
+    assert slope == pytest.approx({"up": 2.0, "down": -3.0})
+
+
+def test_measures_by_dimension_with_choice_and_filter(spark):
+    trend = spark.createDataFrame([(2020, 10.0), (2021, 20.0), (2022, 40.0)], "year int, world_gdp_usd double")
+    got = metrics.period_measures(trend, by=[], measures=["world_gdp_usd"], where=F.col("year") > 2020).collect()
+    assert [r.asDict() for r in got] == [{"world_gdp_usd": 60.0}]
+
+
+@pytest.mark.parametrize("version", [1, 2])
+@pytest.mark.parametrize("bad", [("AA", None), (None, 2020), ("AA", 2021)])
+def test_enriched_panel_refuses_null_and_repeated_keys(spark, version, bad):
+    columns = "country_code string, country_name string, year int, gdp_usd double, gdp_per_capita_usd double, inflation_pct double, unemployment_pct double, population double"
+    rest = (1.0, 1.0, 1.0, 1.0, 1.0)
+    codes = spark.createDataFrame([("AA",)], "area_code string")
+    good = [("AA", None, 2021, *rest)]  # a missing name is only reported
+    assert models.enrich_panel(spark.createDataFrame(good, columns), codes, version, "keys").count() == 1
+    broken = spark.createDataFrame([*good, (bad[0], "A", bad[1], *rest)], columns)
+    with pytest.raises(Exception, match="NULL in|repeated primary key"):
+        models.enrich_panel(broken, codes, version, "keys").collect()
