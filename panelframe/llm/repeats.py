@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelframe.llm.storage import materialize
+from panelframe.llm.storage import ScratchTables, materialize
 
 LENGTH = 200
 GRAM = 64
@@ -255,31 +255,40 @@ def _merge_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield solve(pa.Table.from_batches(held).combine_chunks())
 
 
-def repeated_spans(texts: DataFrame) -> DataFrame:
-    """Per distinct text with repeats (k1, k2, text): its repeated spans as ``spans``, unmerged."""
-    anchors = texts.mapInArrow(_find_anchors, "gram long, context long, k1 long, k2 int, place long, start long, end long")
-    anchors = materialize(anchors, "all-anchors")
-    twice = anchors.groupBy("gram").count().where("count > 1").select("gram")
-    found = materialize(anchors.join(twice, "gram"), "anchors")
-    contexts = found.groupBy("gram", "context").agg(
-        F.count("*").alias("copies"), F.min(F.struct("k1", "k2", "place", "start", "end")).alias("one")
-    )
-    contexts = materialize(contexts, "contexts")
-    whole = (
-        found.join(contexts.where("copies > 1").select("gram", "context"), ["gram", "context"])
-        .select("k1", "k2", "start", "end").distinct()
-    )
+def _open_contexts(contexts: DataFrame, texts: DataFrame) -> DataFrame:
+    """Bytes of the contexts that must be compared with others of their gram."""
     mixed = contexts.groupBy("gram").agg(F.count("*").alias("kinds"), F.min("copies").alias("fewest")).where("kinds > 1 AND fewest = 1")
     open_ = contexts.join(mixed.select("gram"), "gram").select("gram", "context", "copies", "one.*")
     cut = F.substring(F.col("text"), (F.col("start") + 1).cast("int"), (F.col("end") - F.col("start")).cast("int"))
-    read = (
+    return (
         open_.join(texts, ["k1", "k2"])
         .groupBy("gram", "context")
         .agg(F.first(F.struct("copies", "k1", "k2", "place", "start", cut.alias("bytes"))).alias("c"))
         .select("gram", "c.*")
     )
-    partly = read.repartition("gram").sortWithinPartitions("gram").mapInArrow(_merge_contexts, "k1 long, k2 int, start long, end long")
-    return whole.unionByName(partly).groupBy("k1", "k2").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+
+
+def repeated_spans(texts: DataFrame) -> DataFrame:
+    """Per distinct text with repeats (k1, k2, text): its repeated spans as ``spans``, unmerged."""
+    spark = texts.sparkSession
+    with ScratchTables(spark) as scratch:
+        with ScratchTables(spark) as first:
+            anchors = texts.mapInArrow(_find_anchors, "gram long, context long, k1 long, k2 int, place long, start long, end long")
+            anchors = first.write(anchors, "all-anchors")
+            twice = anchors.groupBy("gram").count().where("count > 1").select("gram")
+            found = scratch.write(anchors.join(twice, "gram"), "anchors")
+        contexts = found.groupBy("gram", "context").agg(
+            F.count("*").alias("copies"), F.min(F.struct("k1", "k2", "place", "start", "end")).alias("one")
+        )
+        contexts = scratch.write(contexts, "contexts")
+        whole = (
+            found.join(contexts.where("copies > 1").select("gram", "context"), ["gram", "context"])
+            .select("k1", "k2", "start", "end").distinct()
+        )
+        read = _open_contexts(contexts, texts)
+        partly = read.repartition("gram").sortWithinPartitions("gram").mapInArrow(_merge_contexts, "k1 long, k2 int, start long, end long")
+        spans = whole.unionByName(partly).groupBy("k1", "k2").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+        return materialize(spans, "repeats")
 
 
 def remove_spans(text: bytes, spans: list[tuple[int, int]]) -> tuple[bytes, int, int]:
@@ -319,7 +328,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """``docs`` plus ``repeats``: a struct of the kept bytes, ``n_removed`` and ``n_spans``."""
     text = F.coalesce("text", F.lit("")).cast("binary")
     keyed = docs.withColumns({"k1": F.xxhash64(text), "k2": F.hash(text)})
-    spans = materialize(repeated_spans(keyed.select("k1", "k2", text.alias("text"))), "repeats")
+    spans = repeated_spans(keyed.select("k1", "k2", text.alias("text")))
     joined = keyed.join(spans, ["k1", "k2"], "left")
     return joined.select(*[docs[c] for c in docs.columns], _cut_column(text, F.col("spans")).alias("repeats"))
 
