@@ -217,7 +217,7 @@ def encode_column(spark: SparkSession, vocabulary: Vocabulary, text: Column) ->
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encode_text = shared.value.encoder.encode
         for batch in batches:
-            yield _lists([encode_text(x or "") for x in batch.to_pylist()])
+            yield _lists([encode_text(x.as_py() or "") for x in batch])
 
     encode.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
     return F.arrow_udf(encode, "array<int>")(text)
@@ -230,7 +230,10 @@ def decode_column(spark: SparkSession, vocabulary: Vocabulary, ids: Column) -> C
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         token = shared.value.__getitem__
         for batch in batches:
-            yield pa.array([b"".join(map(token, x or ())) for x in batch.to_pylist()], pa.binary())
+            flat = batch.flatten().to_numpy(zero_copy_only=False)
+            ends = np.cumsum(batch.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
+            # one text's ids at a time: as Python numbers they take ten times their room
+            yield pa.array([b"".join(map(token, flat[a:b].tolist())) for a, b in zip([0, *ends[:-1]], ends)], pa.binary())
 
     decode.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
     return F.arrow_udf(decode, "binary")(ids)
