@@ -3,7 +3,9 @@
 A small network predicts every word from the two words before it and the two
 after it.  Words are codes: the most frequent words of the corpus have their
 own, the others share hashed ones.  The code is predicted in two digits, so a
-prediction costs two short softmax layers.
+prediction costs two short softmax layers.  A word that shares its code has the
+code's probability times the word's share of the code's occurrences, so rare
+words are unlikely ones.  The number of codes grows with the corpus.
 
 The network is trained where the data lie.  In each round every partition
 trains on a regular share of the words of all its documents, and the
@@ -14,6 +16,7 @@ Null and empty texts have no words and a log-likelihood of 0.
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Iterator
 
@@ -25,10 +28,8 @@ from pyspark.sql import functions as F
 
 from panelframe.llm.storage import materialize
 
-#: A code is a pair of digits below this.
+#: A code is a pair of digits; the least number of digits.
 DIGITS = 32
-CODES = DIGITS * DIGITS
-FREQUENT = 3 * CODES // 4
 PLACES = (-2, -1, 1, 2)
 HIDDEN = 24
 #: Rounds of training; in each, one word in STRIDE of every document is a target.
@@ -43,16 +44,26 @@ _COUNTED_WORDS = 200_000
 Params = dict[str, np.ndarray]
 
 
-def start_params(counts: np.ndarray | None = None, seed: int = 0) -> Params:
+def digits_for(words: int) -> int:
+    """Digits for a corpus of so many words: the codes grow with their cube root."""
+    return max(DIGITS, round(4 * words ** (1 / 6)))
+
+
+def own_codes(digits: int) -> int:
+    """Codes that stand for one frequent word each; the codes after them are shared."""
+    return 3 * digits * digits // 4
+
+
+def start_params(counts: np.ndarray, seed: int = 0) -> Params:
     """Small random weights; biases that predict each code by its share in ``counts``."""
     r = np.random.default_rng(seed)
-    counts = np.ones(CODES) if counts is None else counts + 1.0
-    share = np.log(counts / counts.sum()).reshape(DIGITS, DIGITS)
+    codes, digits = len(counts), math.isqrt(len(counts))
+    share = np.log((counts + 1.0) / (counts + 1.0).sum()).reshape(digits, digits)
     return {
-        "context": r.normal(0, 0.1, (len(PLACES), CODES + 1, HIDDEN)).astype("f4"),
-        "first": r.normal(0, 0.1, (HIDDEN, DIGITS)).astype("f4"),
+        "context": r.normal(0, 0.1, (len(PLACES), codes + 1, HIDDEN)).astype("f4"),
+        "first": r.normal(0, 0.1, (HIDDEN, digits)).astype("f4"),
         "first_bias": np.log(np.exp(share).sum(axis=1)).astype("f4"),
-        "second": r.normal(0, 0.1, (HIDDEN, DIGITS)).astype("f4"),
+        "second": r.normal(0, 0.1, (HIDDEN, digits)).astype("f4"),
         "second_bias": share.astype("f4"),
     }
 
@@ -70,15 +81,16 @@ def _digits(p: Params, hidden: np.ndarray, first: np.ndarray) -> tuple[np.ndarra
 
 
 def log_likelihoods(p: Params, texts: list[np.ndarray]) -> list[float]:
-    """Per text, the sum of the log-probabilities of its words, each given its neighbours."""
-    pad = np.full(2, CODES, np.int32)
+    """Per text, the sum of the log-probabilities of its codes, each given its neighbours."""
+    digits = len(p["first_bias"])
+    pad = np.full(2, digits * digits, np.int32)
     codes = np.concatenate([pad, *(x for t in texts for x in (t, pad))])
     sizes = np.array(list(map(len, texts)))
-    at = np.flatnonzero(codes != CODES)
-    ones, each = np.ones(DIGITS, "f4"), np.zeros(len(at) + 1)
+    at = np.flatnonzero(codes != pad[0])
+    ones, each = np.ones(digits, "f4"), np.zeros(len(at) + 1)
     for a in range(0, len(at), _BATCH):
         part = at[a : a + _BATCH]
-        first, second = np.divmod(codes[part], DIGITS)
+        first, second = np.divmod(codes[part], digits)
         rows = np.arange(len(part))
         one, two = _digits(p, _hidden(p, codes, part), first)
         chosen = one[rows, first] + two[rows, second]
@@ -88,6 +100,14 @@ def log_likelihoods(p: Params, texts: list[np.ndarray]) -> list[float]:
     return (total[ends] - total[ends - sizes]).tolist()
 
 
+def _summed(index: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct values of ``index`` and the sum of the rows of each."""
+    order = np.argsort(index, kind="stable")
+    index = index[order]
+    starts = np.flatnonzero(np.diff(index, prepend=-1))
+    return index[starts], np.add.reduceat(rows[order], starts, axis=0)
+
+
 class Trainer:
     """Adagrad on a copy of the parameters."""
 
@@ -96,53 +116,61 @@ class Trainer:
         self.seen = {k: np.full(v.shape, 1e-4, "f4") for k, v in params.items()}
         self.rate, self.words = rate, 0
 
+    def _move(self, name: str, where, gradient: np.ndarray) -> None:
+        seen = self.seen[name][where] + gradient * gradient
+        self.seen[name][where] = seen
+        self.params[name][where] -= self.rate * gradient / np.sqrt(seen)
+
     def step(self, codes: np.ndarray, at: np.ndarray) -> None:
         """Learn the words at positions ``at`` of padded texts."""
         p, n = self.params, len(at)
-        rows, digit = np.arange(n), codes[at] // DIGITS
+        rows = np.arange(n)
+        digit, other = np.divmod(codes[at], len(p["first_bias"]))
         hidden = _hidden(p, codes, at)
         one, two = map(np.exp, _digits(p, hidden, digit))
         one /= one.sum(axis=1, keepdims=True)
         two /= two.sum(axis=1, keepdims=True)
         one[rows, digit] -= 1
-        two[rows, codes[at] % DIGITS] -= 1
+        two[rows, other] -= 1
         one /= n
         two /= n
         back = (one @ p["first"].T + two @ p["second"].T) * (1 - hidden**2)
-        second_bias = np.zeros_like(p["second_bias"])
-        np.add.at(second_bias, digit, two)
-        context = np.zeros_like(p["context"])
+        self._move("first", ..., hidden.T @ one)
+        self._move("first_bias", ..., one.sum(axis=0))
+        self._move("second", ..., hidden.T @ two)
+        self._move("second_bias", *_summed(digit, two))
         for k, o in enumerate(PLACES):
-            np.add.at(context[k], codes[at + o], back)
-        gradients = {"context": context, "first": hidden.T @ one, "first_bias": one.sum(axis=0), "second": hidden.T @ two, "second_bias": second_bias}
-        for name, g in gradients.items():
-            self.seen[name] += g * g
-            p[name] -= self.rate * g / np.sqrt(self.seen[name])
+            near, total = _summed(codes[at + o], back)
+            self._move("context", (k, near), total)
         self.words += n
 
 
-class _Codes(dict):
-    """Code of each word; words outside the vocabulary share the codes after it."""
+class _Words(dict):
+    """Number of each word: its code if it has its own, else its hash, made negative."""
 
-    def __init__(self, frequent: list[bytes]):
+    def __init__(self, frequent: list[bytes], digits: int):
         super().__init__()
-        self.frequent = {w: i for i, w in enumerate(frequent[:FREQUENT])}
+        self.frequent = {w: i for i, w in enumerate(frequent)}
+        self.own, self.shared = own_codes(digits), digits * digits - own_codes(digits)
 
     def __missing__(self, word: bytes) -> int:
-        code = self.frequent.get(word)
-        if code is None:
-            code = FREQUENT + xxhash.xxh32_intdigest(word) % (CODES - FREQUENT)
-        self[word] = code
-        return code
+        number = self.frequent.get(word)
+        if number is None:
+            number = (xxhash.xxh64_intdigest(word, 42) | 1 << 63) - (1 << 64)
+        self[word] = number
+        return number
 
     def of(self, text: bytes) -> np.ndarray:
         if len(self) > _MEMO_WORDS:
             self.clear()
-        return np.fromiter(map(self.__getitem__, text.lower().split()), np.int32)
+        return np.fromiter(map(self.__getitem__, text.lower().split()), np.int64)
+
+    def codes(self, numbers: np.ndarray) -> np.ndarray:
+        return np.where(numbers < 0, self.own + numbers % self.shared, numbers).astype(np.int32)
 
 
-def frequent_words(texts: DataFrame, most: int = FREQUENT) -> tuple[list[bytes], np.ndarray]:
-    """The most frequent words of all texts, ties in byte order, and the count of every code."""
+def count_words(texts: DataFrame) -> DataFrame:
+    """Every distinct ``word`` of all texts and its count ``n``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter = Counter()
@@ -159,25 +187,38 @@ def frequent_words(texts: DataFrame, most: int = FREQUENT) -> tuple[list[bytes],
         yield out()
 
     words = texts.select(F.col("text").cast("binary")).mapInArrow(count, "word binary, n long")
-    counted = materialize(words.groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
-    top = counted.orderBy(F.desc("n"), "word").limit(most).collect()
-    counts = np.zeros(CODES)
+    return materialize(words.groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
+
+
+def split_words(counted: DataFrame) -> tuple[list[bytes], np.ndarray, DataFrame]:
+    """The words with their own codes, the count of every code, and the other words.
+
+    The most frequent words have their own codes, ties in byte order.  The others
+    come as ``number`` and ``n``.
+    """
+    digits = digits_for(counted.agg(F.sum("n")).first()[0] or 0)
+    own, codes = own_codes(digits), digits * digits
+    top = counted.orderBy(F.desc("n"), "word").limit(own).collect()
+    counts = np.zeros(codes)
     counts[: len(top)] = [r["n"] for r in top]
-    rest = (counted.agg(F.sum("n")).first()[0] or 0) - counts.sum()
-    counts[FREQUENT:] = rest / (CODES - FREQUENT)
-    return [bytes(r["word"]) for r in top], counts
+    frequent = [bytes(r["word"]) for r in top]
+    last = F.lit(top[-1]["n"] if top else 0)
+    after = (F.col("n") < last) | ((F.col("n") == last) & (F.col("word") > F.lit(frequent[-1] if top else b"")))
+    rare = counted.where(after).select(F.xxhash64("word").bitwiseOR(F.lit(-(1 << 63))).alias("number"), "n")
+    for r in rare.groupBy(F.pmod("number", F.lit(codes - own)).alias("code")).agg(F.sum("n").alias("n")).collect():
+        counts[own + r["code"]] = r["n"]
+    return frequent, counts, rare
 
 
 def _pack(params: Params) -> np.ndarray:
     return np.concatenate([params[k].ravel() for k in sorted(params)])
 
 
-def _unpack(flat: np.ndarray) -> Params:
+def _unpack(flat: np.ndarray, like: Params) -> Params:
     out, at = {}, 0
-    shapes = start_params()
-    for k in sorted(shapes):
-        out[k] = flat[at : at + shapes[k].size].reshape(shapes[k].shape).astype("f4")
-        at += shapes[k].size
+    for k in sorted(like):
+        out[k] = flat[at : at + like[k].size].reshape(like[k].shape).astype("f4")
+        at += like[k].size
     return out
 
 
@@ -187,9 +228,10 @@ def train_round(texts: DataFrame, frequent: list[bytes], params: Params, offset:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, start = shared.value
-        codes, trainer = _Codes(words), Trainer(start)
+        digits = len(start["first_bias"])
+        known, trainer = _Words(words, digits), Trainer(start)
         held, at, size = [], [], 2
-        pad = np.full(2, CODES, np.int32)
+        pad = np.full(2, digits * digits, np.int32)
 
         def learn() -> None:
             if at:
@@ -197,7 +239,7 @@ def train_round(texts: DataFrame, frequent: list[bytes], params: Params, offset:
 
         for batch in batches:
             for text in batch.column(0).to_pylist():
-                own = codes.of(text or b"")
+                own = known.codes(known.of(text or b""))
                 for a in range(0, len(own), _BATCH * stride):
                     piece = own[a : a + _BATCH * stride]
                     held += [piece, pad]
@@ -215,23 +257,38 @@ def train_round(texts: DataFrame, frequent: list[bytes], params: Params, offset:
     means = trained.groupBy("i").agg((F.sum("v") / F.sum("n")).alias("v")).toArrow()
     if not len(means):
         return params
-    return _unpack(means["v"].to_numpy()[np.argsort(means["i"].to_numpy())])
+    return _unpack(means["v"].to_numpy()[np.argsort(means["i"].to_numpy())], params)
 
 
 def score_column(spark: SparkSession, frequent: list[bytes], params: Params, text: Column) -> Column:
-    """Number of words and log-likelihood of a text."""
+    """Number of words of a text, log-likelihood of their codes, and the numbers of words that share theirs."""
     shared = spark.sparkContext.broadcast((frequent, params))
 
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         words, trained = shared.value
-        codes = _Codes(words)
+        known = _Words(words, len(trained["first_bias"]))
         for batch in batches:
-            found = [codes.of(x or b"") for x in batch.to_pylist()]
-            sums = [x for a in range(0, len(found), _TEXTS) for x in log_likelihoods(trained, found[a : a + _TEXTS])]
-            yield pa.StructArray.from_arrays([pa.array(list(map(len, found)), pa.int64()), pa.array(sums, pa.float64())], ["n_words", "log_likelihood"])
+            found = [known.of(x or b"") for x in batch.to_pylist()]
+            sums = [x for a in range(0, len(found), _TEXTS) for x in log_likelihoods(trained, list(map(known.codes, found[a : a + _TEXTS])))]
+            rare = [x[x < 0] for x in found]
+            ends = np.cumsum([0, *map(len, rare)], dtype=np.int32)
+            numbers = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int64), *rare])))
+            yield pa.StructArray.from_arrays([pa.array(list(map(len, found)), pa.int64()), pa.array(sums, pa.float64()), numbers], ["n_words", "of_codes", "rare"])
 
     score.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
-    return F.arrow_udf(score, "struct<n_words:bigint,log_likelihood:double>")(text.cast("binary"))
+    return F.arrow_udf(score, "struct<n_words:bigint,of_codes:double,rare:array<bigint>>")(text.cast("binary"))
+
+
+def share_logs(numbers: DataFrame, rare: DataFrame, counts: np.ndarray) -> DataFrame:
+    """Per ``row``, the sum of the logs of its words' shares of their codes.
+
+    ``numbers`` holds ``row`` and ``number``.  A word that ``rare`` lacks counts as one occurrence more.
+    """
+    own = own_codes(math.isqrt(len(counts)))
+    totals = F.lit(counts[own:].tolist())
+    total = F.get(totals, F.pmod("number", F.lit(len(counts) - own)).cast("int"))
+    share = F.coalesce("n", F.lit(1)) / (total + 1)
+    return numbers.join(rare, "number", "left").groupBy("row").agg(F.sum(F.log(share)).alias("of_shares"))
 
 
 def score_documents(docs: DataFrame, rounds: int = ROUNDS) -> DataFrame:
@@ -239,12 +296,15 @@ def score_documents(docs: DataFrame, rounds: int = ROUNDS) -> DataFrame:
 
     The network is trained on all of ``docs`` first.
     """
-    frequent, counts = frequent_words(docs)
+    frequent, counts, rare = split_words(count_words(docs))
     params = start_params(counts)
     for i in range(rounds):
         params = train_round(docs, frequent, params, offset=i * STRIDE // rounds)
     scored = docs.select("doc_id", score_column(docs.sparkSession, frequent, params, F.col("text")).alias("s"))
-    return scored.select(
-        "doc_id", "s.n_words", "s.log_likelihood",
-        F.when(F.col("s.n_words") > 0, F.exp(-F.col("s.log_likelihood") / F.col("s.n_words"))).alias("perplexity"),
+    scored = materialize(scored.select(F.monotonically_increasing_id().alias("row"), "doc_id", "s.*"), "code-scores")
+    shares = share_logs(scored.select("row", F.explode("rare").alias("number")), rare, counts)
+    total = F.col("of_codes") + F.coalesce("of_shares", F.lit(0.0))
+    return scored.join(shares, "row", "left").select(
+        "doc_id", "n_words", total.alias("log_likelihood"),
+        F.when(F.col("n_words") > 0, F.exp(-total / F.col("n_words"))).alias("perplexity"),
     )

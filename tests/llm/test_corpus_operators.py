@@ -224,6 +224,30 @@ def test_masked_lm_prefers_word_order_it_has_seen(spark):
     assert got[901]["n_words"] == 0 and got[901]["log_likelihood"] == 0 and got[901]["perplexity"] is None
 
 
+def test_masked_lm_finds_invented_words_unlikely(spark):
+    r = random.Random(6)
+    usual = [f"word{i}" for i in range(3000)]
+    weights = [1 / (i + 3) for i in range(3000)]
+    rows = [(i, " ".join(r.choices(usual, weights, k=200))) for i in range(500)]
+    rows += [(900, " ".join(f"zq{r.getrandbits(40):x}" for _ in range(200)))]
+    got = {x["doc_id"]: x for x in masked_lm.score_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got[900]["perplexity"] > 10 * max(got[i]["perplexity"] for i in range(500))
+
+
+def test_masked_lm_word_shares_add_up_with_one_unseen(spark):
+    counted = spark.createDataFrame([(f"w{i}".encode(), 5000 - i) for i in range(4000)], "word binary, n long")
+    frequent, counts, rare = masked_lm.split_words(counted)
+    own = masked_lm.own_codes(masked_lm.digits_for(int(counts.sum())))
+    assert len(frequent) == own > masked_lm.own_codes(masked_lm.DIGITS) and rare.count() == 4000 - own
+    assert counts.sum() == sum(5000 - i for i in range(4000))
+    known = masked_lm._Words(frequent, masked_lm.digits_for(int(counts.sum())))
+    numbers = known.of(b"w3999 unseen")
+    asked = spark.createDataFrame([(i, int(x)) for i, x in enumerate(numbers)], "row long, number long")
+    got = {x["row"]: x["of_shares"] for x in masked_lm.share_logs(asked, rare, counts).collect()}
+    totals = counts[known.codes(numbers)]
+    assert np.allclose([got[0], got[1]], np.log([1001 / (totals[0] + 1), 1 / (totals[1] + 1)]))
+
+
 def test_empty_tables_give_no_rows(spark, empty):
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")
