@@ -8,8 +8,9 @@ code's probability times the word's share of the code's occurrences, so rare
 words are unlikely ones.  The number of codes grows with the corpus.
 
 The network is trained where the data lie.  In each round every partition
-trains on a regular share of the words of all its documents, and the
-parameters are averaged with the partitions' words as weights.
+trains on every so many-th word of all its documents, and the parameters are
+averaged with the partitions' words as weights.  Over all rounds, every word is
+predicted once.
 
 Null and empty texts have no words and a log-likelihood of 0.
 """
@@ -32,9 +33,8 @@ from panelframe.llm.storage import materialize
 DIGITS = 32
 PLACES = (-2, -1, 1, 2)
 HIDDEN = 24
-#: Rounds of training; in each, one word in STRIDE of every document is a target.
+#: Rounds of training; each has its own share of every document's words as targets.
 ROUNDS = 2
-STRIDE = 8
 _BATCH = 4096
 #: Texts scored together.
 _TEXTS = 200
@@ -222,7 +222,12 @@ def _unpack(flat: np.ndarray, like: Params) -> Params:
     return out
 
 
-def train_round(texts: DataFrame, frequent: list[bytes], params: Params, offset: int, stride: int = STRIDE) -> Params:
+def targets(words: int, turn: int, rounds: int) -> np.ndarray:
+    """Positions in a text of so many words that are learned in round ``turn``."""
+    return np.arange((turn + words) % rounds, words, rounds)
+
+
+def train_round(texts: DataFrame, frequent: list[bytes], params: Params, turn: int, rounds: int) -> Params:
     """Train on every partition from the same start and average the results."""
     shared = texts.sparkSession.sparkContext.broadcast((frequent, params))
 
@@ -234,18 +239,19 @@ def train_round(texts: DataFrame, frequent: list[bytes], params: Params, offset:
         pad = np.full(2, digits * digits, np.int32)
 
         def learn() -> None:
-            if at:
+            if any(map(len, at)):
                 trainer.step(np.concatenate([pad, *held]), np.concatenate(at))
 
         for batch in batches:
             for text in batch.column(0).to_pylist():
                 own = known.codes(known.of(text or b""))
-                for a in range(0, len(own), _BATCH * stride):
-                    piece = own[a : a + _BATCH * stride]
+                aims = targets(len(own), turn, rounds)
+                for a in range(0, len(own), _BATCH * rounds):
+                    piece = own[a : a + _BATCH * rounds]
                     held += [piece, pad]
-                    at.append(np.arange((offset + len(own)) % min(stride, len(piece)), len(piece), stride) + size)
+                    at.append(aims[a // rounds : a // rounds + _BATCH] - a + size)
                     size += len(piece) + 2
-                    if size > _BATCH * stride:
+                    if size > _BATCH * rounds:
                         learn()
                         held, at, size = [], [], 2
         learn()
@@ -299,7 +305,7 @@ def score_documents(docs: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     frequent, counts, rare = split_words(count_words(docs))
     params = start_params(counts)
     for i in range(rounds):
-        params = train_round(docs, frequent, params, offset=i * STRIDE // rounds)
+        params = train_round(docs, frequent, params, i, rounds)
     scored = docs.select("doc_id", score_column(docs.sparkSession, frequent, params, F.col("text")).alias("s"))
     scored = materialize(scored.select(F.monotonically_increasing_id().alias("row"), "doc_id", "s.*"), "code-scores")
     shares = share_logs(scored.select("row", F.explode("rare").alias("number")), rare, counts)

@@ -248,6 +248,20 @@ def test_masked_lm_word_shares_add_up_with_one_unseen(spark):
     assert np.allclose([got[0], got[1]], np.log([1001 / (totals[0] + 1), 1 / (totals[1] + 1)]))
 
 
+def test_masked_lm_learns_every_word_once(spark, monkeypatch):
+    turns = []
+
+    def noted(texts, frequent, params, turn, rounds):
+        turns.append((turn, rounds))
+        return params
+
+    monkeypatch.setattr(masked_lm, "train_round", noted)
+    masked_lm.score_documents(spark.createDataFrame([(1, "one two three")], "doc_id long, text string"))
+    for words in (0, 1, 2, 3, 7, 20_001):
+        learned = np.concatenate([masked_lm.targets(words, *t) for t in turns])
+        assert sorted(learned) == list(range(words))
+
+
 def test_empty_tables_give_no_rows(spark, empty):
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")
