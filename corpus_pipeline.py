@@ -32,8 +32,8 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Draw documents so that sources, languages and topics meet their target shares."""
-    return mixing.mix(docs).where("selected").select("doc.*")
+    """Draw documents, some more than once, so that sources, languages and topics meet their target shares."""
+    return mixing.draw_documents(docs)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

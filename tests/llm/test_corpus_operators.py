@@ -202,6 +202,17 @@ def test_fitted_weights_meet_all_targets(spark):
     assert np.allclose(langs["weight"], want / want.sum(), atol=1e-4)
 
 
+def test_a_rare_source_does_not_shrink_the_others(spark):
+    rows = [(i, "word " * 100, "en", f"s{i % 2}") for i in range(4000)] + [(9000, "word", "en", "rare")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    got = mixing.mix(docs).selectExpr("sum(tokens)", "sum(tokens * copies)", "max(rate)").first()
+    assert abs(got[1] / got[0] - 1) < 0.02 and got[2] > 2
+    drawn = mixing.draw_documents(docs)
+    assert drawn.columns == docs.columns and drawn.where("doc_id = 9000").count() >= 2
+    half = mixing.draw_documents(docs, budget=got[0] / 2).count()
+    assert 1800 < half < 2200
+
+
 def test_toxicity_on_held_out_documents(spark):
     rude = ["blockhead", "nitwit"]
     rows = [(i, prose(30, i) + (f" {rude[i % 2]} " if i % 5 == 0 else " ") + prose(10, -i), "en") for i in range(1200)]
