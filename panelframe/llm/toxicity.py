@@ -5,7 +5,8 @@ unseen inflections resemble known ones.  Filters of several widths slide over th
 those into a score.  The classifier is trained in numpy on labelled documents,
 then a logistic calibration on others fixes the scale: a score of
 ``THRESHOLD`` marks a document as toxic.  Thresholds per language come from
-the same documents; they adjust verdicts, never scores.
+all labelled documents that did not train the classifier; they adjust verdicts,
+never scores.
 
 Null and empty texts have no words and get the score of an empty text.
 """
@@ -22,11 +23,17 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelframe.llm.storage import materialize
+
 THRESHOLD = 0.3
 #: Labelled documents that train and calibrate the classifier, at most, drawn by a hash of their id.
 MAX_LABELLED = 10_000
 #: Share of those that calibrates.
 HELD_BACK = 0.25
+#: Toxic documents that a language needs for a threshold of its own.
+LEAST_TOXIC = 20
+#: Score bins per unit of log-odds.
+BINS = 100
 BUCKETS = 1 << 15
 DIMS = 8
 WIDTHS = (1, 2, 3)
@@ -214,26 +221,38 @@ def hashed_column(text: Column) -> Column:
     return F.arrow_udf(hashed, "array<int>")(text)
 
 
-def fit(labelled: DataFrame, most: int = MAX_LABELLED) -> tuple[Classifier, dict[str, float]]:
-    """Train on ``labelled`` (doc_id, text, lang, toxic); returns the classifier and language thresholds.
+def fit(labelled: DataFrame, most: int = MAX_LABELLED) -> tuple[Classifier, Column]:
+    """Train on ``labelled`` (doc_id, text, toxic); returns the classifier and which documents did not train it.
 
     At most ``most`` documents are used, and no more than their hashed words reach the driver.
     """
     known = labelled.where("toxic IS NOT NULL")
-    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-    rows = chosen.select("lang", "toxic", hashed_column(F.col("text")).alias("words")).toArrow()
+    key = F.xxhash64("doc_id")
+    chosen = known.orderBy(key, "doc_id").limit(most)
+    rows = chosen.select("doc_id", key.alias("key"), "toxic", hashed_column(F.col("text")).alias("words")).toArrow()
     words, y = [w.values.to_numpy().reshape(-1, 1 + len(STEMS)) for w in rows["words"]], rows["toxic"].to_numpy().astype(float)
     kept = int(len(words) * (1 - HELD_BACK))
     model = train(words[:kept], y[:kept])
     calibrate(model, words[kept:], y[kept:])
-    langs = np.array([x or "" for x in rows["lang"].to_pylist()][kept:])
-    scores = np.array([model.score_buckets(w) for w in words[kept:]])
+    if not kept:
+        return model, F.lit(True)
+    last_key, last_id = rows["key"][kept - 1].as_py(), rows["doc_id"][kept - 1].as_py()
+    return model, (key > last_key) | ((key == last_key) & (F.col("doc_id") > last_id))
+
+
+def language_cuts(scored: DataFrame) -> dict[str, float]:
+    """Threshold with the best F1 for each language of ``scored`` (lang, score, toxic) with enough toxic rows."""
+    odds = F.log(F.col("score") / (1 - F.col("score")))
+    bins = scored.where("lang IS NOT NULL AND toxic IS NOT NULL").groupBy("lang", F.floor(odds * BINS).alias("bin")).agg(
+        F.count("*").alias("n"), F.sum("toxic").alias("toxic"), F.min("score").alias("low"), F.max("score").alias("high")
+    )
     cuts = {}
-    for lang in set(langs.tolist()):
-        own = langs == lang
-        if lang and 20 <= y[kept:][own].sum() < own.sum():
-            cuts[lang] = best_cut(scores[own], y[kept:][own])
-    return model, cuts
+    for lang, own in bins.toPandas().sort_values("bin", ascending=False).groupby("lang"):
+        n, toxic, low, high = (own[c].to_numpy(float) for c in ("n", "toxic", "low", "high"))
+        if LEAST_TOXIC <= toxic.sum() < n.sum():
+            k = int((toxic.cumsum() / (n.cumsum() + toxic.sum())).argmax())
+            cuts[lang] = float((low[k] + high[k + 1]) / 2 if k + 1 < len(n) else low[k])
+    return cuts
 
 
 def score_column(spark: SparkSession, model: Classifier, text: Column) -> Column:
@@ -255,16 +274,16 @@ def held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
 
 
-def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def score_documents(docs: DataFrame, labels: DataFrame, most: int = MAX_LABELLED) -> DataFrame:
     """Per document: ``held_out``, ``score``, ``predicted`` (score at the common threshold) and
     ``flagged`` (score at its language's threshold, where enough labels set one)."""
     texts = docs.select("doc_id", "text", "lang")
     taught = labels.where(~F.coalesce(held_out(), F.lit(True))).select("doc_id", "toxic")
-    model, cuts = fit(texts.join(taught, "doc_id"))
+    model, untaught = fit(texts.join(taught, "doc_id"), most)
+    scored = materialize(texts.select("doc_id", "lang", score_column(docs.sparkSession, model, F.col("text")).alias("score")), "toxicity-scores")
     cut = F.lit(THRESHOLD)
-    for lang, value in sorted(cuts.items()):
+    for lang, value in sorted(language_cuts(scored.join(taught, "doc_id").where(untaught)).items()):
         cut = F.when(F.col("lang") == lang, value).otherwise(cut)
-    scored = texts.select("doc_id", "lang", score_column(docs.sparkSession, model, F.col("text")).alias("score"))
     return scored.select(
         "doc_id",
         F.coalesce(held_out(), F.lit(False)).alias("held_out"),
