@@ -4,8 +4,9 @@ Vectors are dealt into shards.  A shard's forest holds, for each tree, its
 vectors' long hash strings (signs of random projections) as a sorted array.  A
 search descends every tree to the longest prefix it shares with a stored
 string, then ascends all trees together, one bit at a time, until the ranges
-under its prefixes hold enough entries.  All of those candidates are scored
-exactly, and the shards' best are merged.
+under its prefixes hold enough entries besides its own.  A search that has found
+fewer vectors than it asks for ascends further, to the whole shard if need be.
+All of those candidates are scored exactly, and the shards' best are merged.
 
 One more coordinate lifts the shard's vectors to equal length, so a small
 angle means a large inner product.  Vectors that are null, empty, zero or hold
@@ -44,27 +45,41 @@ class PrefixForest:
         signs = (lifted @ self.planes > 0).reshape(len(lifted), -1, self.bits)
         return signs @ (1 << np.arange(self.bits - 1, -1, -1))
 
-    def candidates(self, searches: np.ndarray, gather: float = GATHER):
-        """For each search, a mask of the shard's vectors under its prefixes."""
+    def _under(self, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        mask = np.zeros(len(self.order), bool)
+        for t in range(len(low)):
+            mask[self.order[low[t] : high[t], t]] = True
+        return mask
+
+    def candidates(self, searches: np.ndarray, least: int, gather: float = GATHER):
+        """For each search, a mask of the shard's vectors under its prefixes: ``least`` at least, or all."""
         codes = self._codes(np.c_[searches, np.zeros(len(searches))])
         n, trees = self.sorted.shape
         low = np.zeros((len(searches), trees), np.int64)
         high = np.full((len(searches), trees), n)
         open_ = np.arange(len(searches))
+        reached = np.zeros(len(searches), np.int64)
         for depth in range(self.bits, 0, -1):
             shift = self.bits - depth
             for t in range(trees):
                 prefix = codes[open_, t] >> shift
                 low[open_, t] = np.searchsorted(self.sorted[:, t], prefix << shift)
                 high[open_, t] = np.searchsorted(self.sorted[:, t], (prefix + 1) << shift)
-            open_ = open_[(high[open_] - low[open_]).sum(axis=1) < gather * n]
+            reached[open_] = depth
+            open_ = open_[(high[open_] - low[open_]).sum(axis=1) - trees < gather * n]  # the search's own entries
             if not len(open_):
                 break
         low[open_], high[open_] = 0, n  # too few even under one bit
         for i in range(len(searches)):
-            mask = np.zeros(n, bool)
-            for t in range(trees):
-                mask[self.order[low[i, t] : high[i, t], t]] = True
+            mask = self._under(low[i], high[i])
+            for depth in range(reached[i] - 1, -1, -1):
+                if mask.sum() >= least:
+                    break
+                shift = self.bits - depth
+                prefix = codes[i] >> shift
+                low[i] = [np.searchsorted(self.sorted[:, t], x << shift) for t, x in enumerate(prefix)]
+                high[i] = [np.searchsorted(self.sorted[:, t], (x + 1) << shift) for t, x in enumerate(prefix)]
+                mask = self._under(low[i], high[i])
             yield mask
 
 
@@ -81,7 +96,7 @@ def _nearest(k: int, gather: float):
         q, x = matrix(queries["embedding"]), matrix(vectors["embedding"])
         q_ids, ids = queries["id"].to_numpy(), vectors["id"].to_numpy()
         found = []
-        for i, mask in enumerate(PrefixForest(x).candidates(q, gather)):
+        for i, mask in enumerate(PrefixForest(x).candidates(q, k + 1, gather)):
             mask &= ids != q_ids[i]
             at = np.flatnonzero(mask)
             rough = x[at] @ q[i]
