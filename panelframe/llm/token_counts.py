@@ -4,7 +4,8 @@ Distinct pre-tokens go into a trie.  A trie node stands for one prefix and
 stores the score of the prefix's best segmentation and its number of tokens.
 Both follow from the nodes above it, so each shared prefix is scored once; the
 node where a pre-token ends holds its count.  A document's count is the sum
-over its pre-tokens.
+over its pre-tokens: words, each with the space before it, and the runs of
+other white space between them.
 
 Characters outside the vocabulary count as one token per UTF-8 byte.  Null
 and empty texts have no tokens.
@@ -13,6 +14,7 @@ and empty texts have no tokens.
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -21,6 +23,8 @@ from pyspark.sql import functions as F
 
 #: Mark of a word's start in the vocabulary's pieces.
 WORD_START = "▁"
+#: A word with the space before it, or white space up to that space.
+PRE_TOKEN = re.compile(r" ?\S+|\s+(?= \S)|\s+")
 #: Trie nodes a worker keeps before it starts a new trie (about 250 MB).
 MEMO_NODES = 1_000_000
 
@@ -63,13 +67,15 @@ class UnigramTrie:
         return count[node]
 
     def count_text(self, text: str) -> int:
-        """Tokens of a text whose pre-tokens are its words, each led by the word mark."""
+        """Tokens of a text, white space included; the text starts like a word after a space."""
+        if not text:
+            return 0
         if len(self.score) > self.memo_nodes:
             self.clear()
-        words, ends = text.split(), self.ends
-        for word in set(words).difference(ends):
-            ends[word] = self.insert(WORD_START + word)
-        return sum(map(ends.__getitem__, words))
+        parts, ends = PRE_TOKEN.findall(" " + text), self.ends
+        for part in set(parts).difference(ends):
+            ends[part] = self.insert(part.replace(" ", WORD_START))
+        return sum(map(ends.__getitem__, parts))
 
 
 def read_scores(path: str) -> dict[str, float]:

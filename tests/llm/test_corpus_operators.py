@@ -173,7 +173,7 @@ def test_chat_round_trip_with_marks_inside_texts(spark):
 
 
 def test_token_counts_match_best_segmentation(docs, texts):
-    scores = {"▁": -3.0, "▁the": -1.0, "▁s": -2.0, "t": -4.0, "one": -2.5, "st": -2.0, "e": -4.0, "o": -4.0, "n": -4.0, "ing": -2.0, "er": -2.0, "s": -3.0}
+    scores = {"▁": -3.0, "▁▁": -3.5, "▁the": -1.0, "▁s": -2.0, "t": -4.0, "one": -2.5, "st": -2.0, "e": -4.0, "o": -4.0, "n": -4.0, "ing": -2.0, "er": -2.0, "s": -3.0}
     trie = token_counts.UnigramTrie(scores)
 
     def slow(word: str) -> int:
@@ -181,12 +181,13 @@ def test_token_counts_match_best_segmentation(docs, texts):
         for end in range(1, len(word) + 1):
             size = len(word[end - 1].encode())
             options = [(best[end - 1][0] + trie.unknown * size, best[end - 1][1] + size)]
-            options += [(best[a][0] + scores[word[a:end]], best[a][1] + 1) for a in range(end) if word[a:end] in scores]
+            options += [(best[a][0] + scores[word[a:end]], best[a][1] + 1) for a in range(max(0, end - 4), end) if word[a:end] in scores]
             best[end] = max(options, key=lambda x: x[0])
         return best[-1][1]
 
     got = {r["doc_id"]: r["n_tokens"] for r in token_counts.count_tokens(docs, scores).collect()}
-    assert got == {i: sum(slow("▁" + w) for w in (t or "").split()) for i, t in texts.items()}
+    assert got == {i: slow("▁" + t.replace(" ", "▁")) if t else 0 for i, t in texts.items()}
+    assert trie.count_text("the\n\tthe") == slow("▁the\n\tthe") and trie.count_text("   ") == 2
 
 
 def test_fitted_weights_meet_all_targets(spark):
