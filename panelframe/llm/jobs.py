@@ -11,11 +11,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelframe.llm import byte_pairs, masked_lm, mixing, neighbours, quality, repeats, simhash, token_counts, toxicity
+from panelframe.llm import byte_pairs, masked_lm, mixing, neighbours, phrases, quality, repeats, simhash, token_counts, token_files, toxicity, whitening
+from panelframe.sources.sinks import job_folder
 from panelframe.sources.tables import read_table
 
 BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
 PIECES = "piece_bpe_32k.model"
+TOKENIZER = "byte_bpe_50k.json"
 #: One vector in this many asks for its neighbours.
 QUERY_STEP = 20
 
@@ -69,3 +71,23 @@ def run_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def run_pseudo_likelihood(spark: SparkSession, root: str) -> DataFrame:
     """Log-likelihood and perplexity of every document under a network trained on all of them."""
     return masked_lm.score_documents(read_table(spark, root, "documents"))
+
+
+def run_whitening(spark: SparkSession, root: str) -> DataFrame:
+    """The first 16 whitened components of every embedding."""
+    found = whitening.whiten(read_table(spark, root, "embeddings"))
+    return found.withColumn("deviation", F.expr("try_cast(deviation as bigint)"))
+
+
+def run_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 phrases of each language that stick together most."""
+    return phrases.collocations(read_table(spark, root, "documents"))
+
+
+def run_token_files(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """Write every document's ids to token files, and report what they hold."""
+    with open(tokenizer_file(TOKENIZER, tokenizers), encoding="utf-8") as f:
+        tokenizer = f.read()
+    folder = job_folder(spark, "token-files")
+    token_files.write_tokens(read_table(spark, root, "documents"), tokenizer, folder)
+    return token_files.token_digests(token_files.read_tokens(spark, folder))
