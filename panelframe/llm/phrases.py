@@ -28,6 +28,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,7 +38,7 @@ from panelframe.llm.text_arrays import encode_parts, flat_bytes, slices
 #: Text that is cut into words at a time, and suffixes that are sorted at a time.
 SLICE_BYTES, CHUNK_ROWS = 8 << 20, 300_000
 #: Slots of the table of pair counts (as a power of two), and of each block that is added up on its own.
-SLOT_BITS, BLOCK_SLOTS = 22, 1 << 16
+SLOT_BITS, BLOCK_SLOTS = 24, 1 << 16
 #: Parts with fewer suffixes are counted without sorting them further.
 SMALL_PART = 48
 
@@ -97,6 +98,10 @@ def _slots(pairs: np.ndarray) -> np.ndarray:
     return (pairs >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
 
 
+def _marked(bits: np.ndarray, slots: np.ndarray) -> np.ndarray:
+    return bits[slots >> 3] << (slots & 7).astype(np.uint8) & 128 != 0
+
+
 def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Words]]:
     """The words of (lang, text), in runs of one language and bounded size."""
     for batch in batches:
@@ -116,13 +121,13 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _count_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One task's pair counts, in blocks."""
-    slots = np.zeros(1 << SLOT_BITS, np.int64)
+    slots = np.zeros(1 << SLOT_BITS, np.uint32)
     for lang, words in _by_language(batches):
         joined, pairs = words.pairs(lang)
         np.add.at(slots, _slots(pairs[joined]), 1)
     for block, counts in enumerate(slots.reshape(-1, BLOCK_SLOTS)):
         if counts.any():
-            yield pa.record_batch([pa.array([block], pa.int32()), pa.array([counts.tobytes()])], ["block", "counts"])
+            yield pa.record_batch([pa.array([block], pa.int32()), pa.array([zstandard.compress(counts.tobytes(), 1)])], ["block", "counts"])
 
 
 def _mark_slots(least: int, large: int):
@@ -140,7 +145,7 @@ def _mark_slots(least: int, large: int):
                     yield marks(block, total)
                     total = np.zeros(BLOCK_SLOTS, np.int64)
                 block = own
-                total += np.frombuffer(counts.as_buffer(), np.int64)
+                total += np.frombuffer(zstandard.decompress(counts.as_buffer()), np.uint32)
         if block is not None:
             yield marks(block, total)
 
@@ -154,7 +159,7 @@ def _suffixes(frequent: np.ndarray, large: np.ndarray, longest: int):
         for lang, words in _by_language(batches):
             joined, pairs = words.pairs(lang)
             slots = _slots(pairs)
-            joined &= frequent[slots]
+            joined &= _marked(frequent, slots)
             last = np.arange(len(joined))
             going = joined.copy()
             for step in range(1, longest):
@@ -162,7 +167,7 @@ def _suffixes(frequent: np.ndarray, large: np.ndarray, longest: int):
                 going[: len(joined) - step] &= joined[step:]
                 going[max(0, len(joined) - step) :] = False
             at = np.flatnonzero(joined)
-            partial = large[slots[at]]
+            partial = _marked(large, slots[at])
             found = Counter(zip(pairs[at].view(np.int64).tolist(), partial.tolist(), words.phrases(at, last[at])))
             if found:
                 routes, partial, phrases = zip(*found)
@@ -259,10 +264,10 @@ def count_phrases(texts: DataFrame, scratch: ScratchTables, least: int, longest:
     total = words.agg(F.sum("count")).first()[0] or 0
     large = max(least, total // (4 * int(spark.conf.get("spark.sql.shuffle.partitions"))))
     blocks = texts.mapInArrow(_count_slots, "block int, counts binary").repartition("block").sortWithinPartitions("block")
-    frequent, often = np.zeros((2, 1 << SLOT_BITS), bool)
-    for row in blocks.mapInArrow(_mark_slots(least, large), "block int, frequent binary, large binary").collect():  # 64 rows
-        own = slice(row["block"] * BLOCK_SLOTS, (row["block"] + 1) * BLOCK_SLOTS)
-        frequent[own], often[own] = (np.unpackbits(np.frombuffer(row[c], np.uint8)) for c in ("frequent", "large"))
+    frequent, often = np.zeros((2, 1 << SLOT_BITS >> 3), np.uint8)
+    for row in blocks.mapInArrow(_mark_slots(least, large), "block int, frequent binary, large binary").collect():  # a bit for each slot
+        own = slice(row["block"] * BLOCK_SLOTS >> 3, (row["block"] + 1) * BLOCK_SLOTS >> 3)
+        frequent[own], often[own] = (np.frombuffer(row[c], np.uint8) for c in ("frequent", "large"))
     suffixes = texts.mapInArrow(_suffixes(frequent, often, longest), "lang string, route long, partial boolean, words binary, count long")
     dealt = suffixes.repartition("route").sortWithinPartitions("route")
     phrases = added(dealt.mapInArrow(_count_phrases(least, longest), COUNTS)).where(F.col("count") >= least)
