@@ -36,13 +36,17 @@ from panelframe.llm.storage import ScratchTables, materialize
 from panelframe.llm.text_arrays import encode_parts, flat_bytes, slices
 
 #: Text that is cut into words at a time, and suffixes that are sorted at a time.
-SLICE_BYTES, CHUNK_ROWS = 8 << 20, 300_000
+SLICE_BYTES, CHUNK_ROWS = 6 << 20, 200_000
 #: Slots of the table of pair counts (as a power of two), and of each block that is added up on its own.
 SLOT_BITS, BLOCK_SLOTS = 24, 1 << 16
 #: Parts with fewer suffixes are counted without sorting them further.
 SMALL_PART = 48
 
-_SUFFIXES = pa.schema([("lang", pa.string()), ("route", pa.int64()), ("partial", pa.bool_()), ("words", pa.binary()), ("count", pa.int64())])
+#: Groups of suffixes for each shuffle partition.
+GROUPS = 16
+#: Suffixes that go to one group, a line each, and how often each occurs as 64-bit numbers.
+SUFFIXES = "lang string, route int, partial boolean, suffixes binary, counts binary"
+_SUFFIXES = pa.schema([("lang", pa.string()), ("route", pa.int32()), ("partial", pa.bool_()), ("suffixes", pa.binary()), ("counts", pa.binary())])
 _COUNTS = pa.schema([("lang", pa.string()), ("phrase", pa.binary()), ("count", pa.int64())])
 COUNTS = "lang string, phrase binary, count long"
 _WORD, _GAP, _CUT = range(3)
@@ -152,7 +156,19 @@ def _mark_slots(least: int, large: int):
     return add
 
 
-def _suffixes(frequent: np.ndarray, large: np.ndarray, longest: int):
+def _grouped(lang: str, routes: np.ndarray, partial: np.ndarray, suffixes: list[bytes], counts: np.ndarray) -> pa.RecordBatch:
+    """One row for each route, which has suffixes of one kind in it."""
+    kinds = routes * 2 + partial
+    order = np.argsort(kinds, kind="stable")
+    ends = [*np.flatnonzero(np.diff(kinds[order])) + 1, len(order)]
+    groups = [order[a:b] for a, b in zip([0, *ends], ends)]
+    first = order[[0, *ends[:-1]]]
+    lines = [b"\n".join(map(suffixes.__getitem__, g.tolist())) for g in groups]
+    numbers = [counts[g].tobytes() for g in groups]
+    return pa.record_batch([pa.array([lang] * len(groups)), pa.array(routes[first], pa.int32()), pa.array(partial[first]), pa.array(lines), pa.array(numbers)], schema=_SUFFIXES)
+
+
+def _suffixes(frequent: np.ndarray, large: np.ndarray, longest: int, groups: int):
     """Distinct suffixes of each run of texts, up to ``longest`` words, and where they go."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,11 +184,12 @@ def _suffixes(frequent: np.ndarray, large: np.ndarray, longest: int):
                 going[max(0, len(joined) - step) :] = False
             at = np.flatnonzero(joined)
             partial = _marked(large, slots[at])
-            found = Counter(zip(pairs[at].view(np.int64).tolist(), partial.tolist(), words.phrases(at, last[at])))
+            found = Counter(zip(pairs[at].tolist(), partial.tolist(), words.phrases(at, last[at])))
             if found:
-                routes, partial, phrases = zip(*found)
-                routes = [int(np.uint64(xxhash.xxh3_64_intdigest(p)).view(np.int64)) if part else r for r, part, p in zip(routes, partial, phrases)]
-                yield pa.record_batch([pa.array([lang] * len(found)), pa.array(routes), pa.array(partial), pa.array(phrases), pa.array(found.values())], schema=_SUFFIXES)
+                routes, partial, suffixes = zip(*found)
+                routes = [xxhash.xxh3_64_intdigest(w) if part else r for r, part, w in zip(routes, partial, suffixes)]
+                routes = (np.array(routes, np.uint64) % np.uint64(groups)).astype(np.int64)
+                yield _grouped(lang, routes, np.array(partial), suffixes, np.fromiter(found.values(), np.int64))
 
     return find
 
@@ -210,45 +227,38 @@ def prefix_counts(words: np.ndarray, counts: np.ndarray, least: int) -> Iterator
             todo.append((same, depth + 1))
 
 
-def _sorted_counts(suffixes: pa.Table, least: int, longest: int) -> Iterator[pa.RecordBatch]:
+def _sorted_counts(rows: list[dict], least: int, longest: int) -> Iterator[pa.RecordBatch]:
     """Counts of the phrases that begin the given suffixes: of frequent ones, and of all where others lie elsewhere."""
     for partial in (False, True):
-        own = suffixes.filter(pc.equal(suffixes["partial"], partial)).combine_chunks()
-        if not len(own):
+        own = [r for r in rows if r["partial"] == partial]
+        if not own:
             continue
-        parts = pc.split_pattern(own["words"].combine_chunks(), b" ")
-        lengths = pc.list_value_length(parts).to_numpy(zero_copy_only=False)
-        words = np.full((len(own), longest + 1), -1, np.int32)
-        words[:, 0] = own["lang"].combine_chunks().dictionary_encode().indices.to_numpy()
-        words[:, 1:][np.arange(longest) < lengths[:, None]] = parts.flatten().dictionary_encode().indices.to_numpy()
-        found = [x for x in prefix_counts(words, own["count"].to_numpy(), 1 if partial else least) if x[1] > 2]
-        if found:
-            rows, sizes, counts = zip(*found)
-            held = own.take(pa.array(rows))
-            phrases = [b" ".join(w.split(b" ")[: n - 1]) for w, n in zip(held["words"].to_pylist(), sizes)]
-            yield pa.record_batch([held["lang"].combine_chunks(), pa.array(phrases), pa.array(counts)], schema=_COUNTS)
+        suffixes = [s for r in own for s in r["suffixes"].split(b"\n")]
+        counts = np.frombuffer(b"".join(r["counts"] for r in own), np.int64)
+        langs = np.repeat([r["lang"] for r in own], [len(r["counts"]) // 8 for r in own])
+        parts = pc.split_pattern(pa.array(suffixes, pa.binary()), b" ")
+        words = np.full((len(suffixes), longest + 1), -1, np.int32)
+        words[:, 0] = np.unique(langs, return_inverse=True)[1]
+        words[:, 1:][np.arange(longest) < pc.list_value_length(parts).to_numpy()[:, None]] = parts.flatten().dictionary_encode().indices.to_numpy()
+        found = [x for x in prefix_counts(words, counts, 1 if partial else least) if x[1] > 2]  # the language and two words
+        phrases = [b" ".join(suffixes[i].split(b" ")[: n - 1]) for i, n, _ in found]
+        yield pa.record_batch([pa.array([langs[i] for i, _, _ in found], pa.string()), pa.array(phrases, pa.binary()), pa.array([c for _, _, c in found], pa.int64())], schema=_COUNTS)
 
 
 def _count_phrases(least: int, longest: int):
     """Sorts suffixes, which come in the order of their routes, in runs that no route crosses."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
+        held: list[dict] = []
         size = 0
-        for batch in batches:
-            routes = batch.column(1).to_numpy()
-            if size >= CHUNK_ROWS and len(routes):
-                own = int(np.searchsorted(routes, held[-1].column(1)[-1].as_py(), "right"))  # rows of the last route held
-                held.append(batch.slice(0, own))
-                batch = batch.slice(own)
-                if len(batch):
-                    yield from _sorted_counts(pa.Table.from_batches(held), least, longest)
-                    held, size = [], 0
-            if len(batch):
-                held.append(batch)
-                size += len(batch)
+        for row in (r for batch in batches for r in batch.to_pylist()):
+            if size >= CHUNK_ROWS and row["route"] != held[-1]["route"]:
+                yield from _sorted_counts(held, least, longest)
+                held, size = [], 0
+            held.append(row)
+            size += len(row["counts"]) // 8
         if held:
-            yield from _sorted_counts(pa.Table.from_batches(held), least, longest)
+            yield from _sorted_counts(held, least, longest)
 
     return count
 
@@ -262,13 +272,14 @@ def count_phrases(texts: DataFrame, scratch: ScratchTables, least: int, longest:
 
     words = scratch.write(added(texts.mapInArrow(_count_words, COUNTS)), "word-counts")
     total = words.agg(F.sum("count")).first()[0] or 0
-    large = max(least, total // (4 * int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    large = max(least, total // (4 * partitions))
     blocks = texts.mapInArrow(_count_slots, "block int, counts binary").repartition("block").sortWithinPartitions("block")
     frequent, often = np.zeros((2, 1 << SLOT_BITS >> 3), np.uint8)
     for row in blocks.mapInArrow(_mark_slots(least, large), "block int, frequent binary, large binary").collect():  # a bit for each slot
         own = slice(row["block"] * BLOCK_SLOTS >> 3, (row["block"] + 1) * BLOCK_SLOTS >> 3)
         frequent[own], often[own] = (np.frombuffer(row[c], np.uint8) for c in ("frequent", "large"))
-    suffixes = texts.mapInArrow(_suffixes(frequent, often, longest), "lang string, route long, partial boolean, words binary, count long")
+    suffixes = texts.mapInArrow(_suffixes(frequent, often, longest, GROUPS * partitions), SUFFIXES)
     dealt = suffixes.repartition("route").sortWithinPartitions("route")
     phrases = added(dealt.mapInArrow(_count_phrases(least, longest), COUNTS)).where(F.col("count") >= least)
     return words, scratch.write(phrases, "phrase-counts")
