@@ -229,8 +229,9 @@ def write_tokens(docs: DataFrame, tokenizer: str, folder: str, end_id: int = 0)
     spark = docs.sparkSession
     texts = docs.select("doc_id", "text")
     width = "<u2" if Tokenizer.from_str(tokenizer).get_vocab_size() <= 1 << 16 else "<u4"
-    sample = texts.select(F.xxhash64("doc_id").alias("order"), F.substring("text", 1, SAMPLE_CHARS).alias("text")).orderBy("order", "text").limit(SAMPLE_DOCS)
-    samples = pa.array([r["text"] for r in sample.collect()], pa.string())
+    chosen = F.xxhash64("doc_id") / float(1 << 63) < 2 * SAMPLE_DOCS / max(SAMPLE_DOCS, docs.count()) - 1
+    sample = texts.where(chosen).select(F.substring("text", 1, SAMPLE_CHARS)).limit(2 * SAMPLE_DOCS)
+    samples = pa.array([r[0] for r in sample.collect()], pa.string())
     dictionary = _dictionary(list(_encoded(samples, tokenizer, end_id, width)), DICTIONARY_BYTES)
     digest = int(np.uint64(xxhash.xxh3_64_intdigest(dictionary)).view(np.int64))
     spark.createDataFrame([(digest, width, dictionary)], "dictionary_hash long, width string, dictionary binary").write.parquet(f"{folder}/dictionary")
