@@ -15,6 +15,7 @@ new one, never a partial one.
 from __future__ import annotations
 
 import hashlib
+import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,9 +42,20 @@ def job_folder(spark: SparkSession, job: str, base: str | None = None) -> str:
     return f"{root}/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def lasting_folder(spark: SparkSession) -> str:
+    """Where tables persist between sessions: the session's warehouse.
+
+    A session that names no warehouse has Spark's default, a folder of the working
+    directory that executors need not share; its tables go to the shared folder.
+    """
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    default = os.path.join(os.getcwd(), "spark-warehouse")
+    return shared_folder(spark) if warehouse.removeprefix("file:").replace("//", "/") == default else warehouse
+
+
 def table_folder(spark: SparkSession, job: str, source: str) -> str:
-    """The folder of a job's tables for one source, the same in every run, under the shared folder."""
-    return f"{shared_folder(spark)}/{job}-{hashlib.sha1(source.rstrip('/').encode()).hexdigest()[:12]}"
+    """The folder of a job's tables for one source, the same in every session with one warehouse."""
+    return f"{lasting_folder(spark)}/{job}-{hashlib.sha1(source.rstrip('/').encode()).hexdigest()[:12]}"
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
