@@ -12,11 +12,11 @@ Special tokens do not exist here: their strings are ordinary text.
 from __future__ import annotations
 
 import base64
-import re
+import hashlib
 from collections.abc import Iterator
 from functools import cached_property
 from heapq import heapify, heappop, heappush
-from itertools import chain
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -25,14 +25,15 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelframe.llm.text_arrays import flat_bytes, ids_of_texts, slices
+
 #: Split pattern of the published rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Words whose ids a worker remembers before it starts afresh (about 180 MB).
-MEMO_WORDS = 700_000
+#: Bytes of text and ids that a worker remembers before it starts afresh (about 200 MB with their index), and text encoded at a time.
+MEMO_BYTES, SLICE_BYTES = 24 << 20, 6 << 20
 
 #: Above every slot number, so displacements do not repeat with the table size.
 _PRIME = (1 << 31) - 1
-_SPACE_RUN = re.compile(r"\s\s")
 
 
 class PerfectHash:
@@ -149,54 +150,35 @@ class Vocabulary:
         return tuple(out)
 
 
-class _Pieces(dict):
-    """Ids of pre-tokens met before."""
-
-    def __init__(self, vocabulary: Vocabulary):
-        self.vocabulary = vocabulary
-
-    def __missing__(self, piece: str) -> tuple[int, ...]:
-        ids = self[piece] = self.vocabulary.encode_piece(piece.encode())
-        return ids
-
-
-class _Words(dict):
-    """Ids of space-led words met before; no match of the split pattern crosses such a word's start."""
-
-    def __init__(self, pieces: _Pieces):
-        self.pieces = pieces
-        self.split = regex.compile(pieces.vocabulary.pattern).findall
-
-    def __missing__(self, word: str) -> tuple[int, ...]:
-        if word.isalpha():  # one pre-token
-            ids = self.pieces.vocabulary.encode_piece(b" " + word.encode())
-        else:
-            ids = tuple(self.text(" " + word))
-        self[word] = ids
-        return ids
-
-    def text(self, text: str) -> Iterator[int]:
-        return chain.from_iterable(map(self.pieces.__getitem__, self.split(text)))
-
-
 class Encoder:
-    """Encodes texts one after the other with a bounded memory of words."""
+    """Encodes many texts at once; each distinct piece is encoded once while it is remembered."""
 
-    def __init__(self, vocabulary: Vocabulary, memo_words: int = MEMO_WORDS):
-        self.words = _Words(_Pieces(vocabulary))
-        self.memo_words = memo_words
-
-    def encode(self, text: str) -> np.ndarray:
-        words = self.words
-        if len(words) + len(words.pieces) > self.memo_words:
-            words.clear()
-            words.pieces.clear()
-        if _SPACE_RUN.search(text):
-            ids = words.text(text)
-        else:
-            first, *rest = text.split(" ")
-            ids = chain(words.text(first), chain.from_iterable(map(words.__getitem__, rest)))
-        return np.fromiter(ids, np.int32)
+    def __init__(self, vocabulary: Vocabulary, memo_bytes: int = MEMO_BYTES):
+        self.vocabulary = vocabulary
+        self.split = regex.compile(vocabulary.pattern).findall
+        self.memo_bytes, self.size = memo_bytes, 0
+        self.known: dict[bytes, bytes] = {}
+
+    def _ids(self, pieces: list[bytes]) -> list[bytes]:
+        known, encode = self.known, self.vocabulary.encode_piece
+        for piece in [p for p in pieces if p not in known]:
+            if piece.strip(b" ").isalpha() and piece.rfind(b" ") < 1:  # one pre-token
+                ids = encode(piece)
+            else:
+                ids = [i for part in self.split(piece.decode()) for i in encode(part.encode())]
+            known[piece] = pack(f"<{len(ids)}I", *ids)
+            self.size += len(piece) + 4 * len(ids)
+        out = list(map(known.__getitem__, pieces))
+        if self.size > self.memo_bytes:
+            self.known, self.size = {}, 0
+        return out
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of ``texts`` (null: empty), and the number of ids before each text and at the end."""
+        if self.vocabulary.pattern == SPLIT_PATTERN:
+            return ids_of_texts(texts.fill_null(""), self._ids)
+        ids = [np.frombuffer(i, "<u4") for t in texts.fill_null("") for i in self._ids([t.as_py().encode()])]
+        return np.concatenate([np.empty(0, np.uint32), *ids]), np.cumsum([0, *map(len, ids)])
 
 
 def read_vocabulary(path: str, pattern: str = SPLIT_PATTERN) -> Vocabulary:
@@ -205,52 +187,56 @@ def read_vocabulary(path: str, pattern: str = SPLIT_PATTERN) -> Vocabulary:
         return Vocabulary(f.read().splitlines(), pattern)
 
 
-def _lists(parts: list[np.ndarray]) -> pa.Array:
-    ends = np.cumsum([0, *map(len, parts)], dtype=np.int32)
-    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int32), *parts])))
-
-
 def encode_column(spark: SparkSession, vocabulary: Vocabulary, text: Column) -> Column:
     """Token ids (array of int) of a text column."""
     shared = spark.sparkContext.broadcast(vocabulary)
 
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encode_text = shared.value.encoder.encode
         for batch in batches:
-            yield _lists([encode_text(x.as_py() or "") for x in batch])
+            found = [pa.array([], pa.list_(pa.int32()))]
+            for texts in slices(batch, SLICE_BYTES):
+                ids, ends = shared.value.encoder.encode(texts)
+                found.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids.view(np.int32))))
+            yield pa.concat_arrays(found)
 
     encode.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
     return F.arrow_udf(encode, "array<int>")(text)
 
 
-def decode_column(spark: SparkSession, vocabulary: Vocabulary, ids: Column) -> Column:
-    """Bytes of a column of token ids; an id outside the vocabulary is an error."""
-    shared = spark.sparkContext.broadcast(vocabulary.tokens)
+def tokenize(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", out: str = "token_ids") -> DataFrame:
+    """``docs`` with the token ids of its text column in ``out`` (replaced if it exists)."""
+    return docs.withColumn(out, encode_column(docs.sparkSession, vocabulary, F.col(text)))
 
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        token = shared.value.__getitem__
-        for batch in batches:
-            flat = batch.flatten().to_numpy(zero_copy_only=False)
-            ends = np.cumsum(batch.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
-            # one text's ids at a time: as Python numbers they take ten times their room
-            yield pa.array([b"".join(map(token, flat[a:b].tolist())) for a, b in zip([0, *ends[:-1]], ends)], pa.binary())
 
-    decode.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
-    return F.arrow_udf(decode, "binary")(ids)
+class Spelling:
+    """Byte strings by number; the strings of many numbers come as one run of bytes."""
 
+    def __init__(self, strings: dict[int, bytes]):
+        self.strings = pa.array([strings.get(i) for i in range(max(strings) + 1)], pa.binary())
 
-def tokenize(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", out: str = "token_ids") -> DataFrame:
-    """``docs`` with the token ids of its text column in ``out`` (replaced if it exists)."""
-    return docs.withColumn(out, encode_column(docs.sparkSession, vocabulary, F.col(text)))
+    def digests(self, numbers: np.ndarray, bounds: np.ndarray, cut: int = 0) -> list[str]:
+        """SHA-256 of the strings between every two bounds, without the last ``cut`` bytes."""
+        found = self.strings.take(pa.array(numbers))
+        if found.null_count:
+            raise ValueError("an id is not in the vocabulary")
+        data, ends = flat_bytes(found)
+        at = ends[bounds].tolist()
+        return [hashlib.sha256(data[a : max(a, b - cut)]).hexdigest() for a, b in zip(at, at[1:])]
 
 
 def round_trip_digests(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Per document: number of tokens, digest of the ids and digest of the bytes they decode to."""
-    ids = F.col("token_ids")
-    encoded = tokenize(docs.select("doc_id", "text"), vocabulary).select("doc_id", "token_ids")
-    return encoded.select(
-        "doc_id",
-        F.size(ids).cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(ids.cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
-        F.sha2(decode_column(docs.sparkSession, vocabulary, ids), 256).alias("decoded_sha256"),
-    )
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokens = Spelling(shared.value.tokens)
+        numbers = Spelling({i: b"%d," % i for i in shared.value.tokens})
+        for batch in batches:
+            start = 0
+            for texts in slices(batch.column(1), SLICE_BYTES):
+                ids, bounds = shared.value.encoder.encode(texts)
+                columns = [batch.column(0).slice(start, len(texts)), pa.array(np.diff(bounds)), pa.array(numbers.digests(ids, bounds, cut=1)), pa.array(tokens.digests(ids, bounds))]
+                yield pa.record_batch(columns, ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+                start += len(texts)
+
+    return docs.select("doc_id", "text").mapInArrow(digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from panelframe.llm.storage import ScratchTables
-from panelframe.llm.text_arrays import encode_parts, flat_bytes, slices
+from panelframe.llm.text_arrays import ids_of_texts, slices
 
 #: Documents that the shared dictionary is trained on, and the characters of each.  They only affect sizes.
 SAMPLE_DOCS, SAMPLE_CHARS = 2_000, 8_000
@@ -45,51 +45,10 @@ FRAMES = "doc_id long, n_tokens int, frame binary, tie long"
 PACKS = "shard int, pack int, first_id long, last_id long, dictionary_hash long, before long, n_ids long, doc_ids array<long>, n_tokens array<int>, offsets array<int>, frames binary"
 DOCUMENTS = "doc_id long, shard int, before long, ids binary"
 
-_OTHER, _LETTER, _DIGIT, _MARK, _QUOTE, _SPACE, _BREAK = range(7)
-
-
-def _byte_kinds() -> np.ndarray:
-    kinds = np.full(256, _OTHER, np.uint8)
-    for b in range(33, 127):
-        kinds[b] = _LETTER if chr(b).isalpha() else _DIGIT if chr(b).isdigit() else _MARK
-    kinds[ord("'")], kinds[ord(" ")], kinds[ord("\n")] = _QUOTE, _SPACE, _BREAK
-    return kinds
-
-
-def _cuts() -> np.ndarray:
-    """Pairs of kinds between which the split pattern always starts a new match."""
-    cut = np.zeros((7, 7), bool)
-    for left in (_LETTER, _DIGIT, _MARK):
-        cut[left, [k for k in (_LETTER, _DIGIT, _MARK, _QUOTE) if k != left]] = True
-    cut[_MARK, _QUOTE] = False
-    cut[[_LETTER, _DIGIT, _MARK, _QUOTE], _SPACE] = cut[[_LETTER, _DIGIT, _MARK, _QUOTE], _BREAK] = True
-    return cut
-
-
-_KINDS, _CUTS = _byte_kinds(), _cuts()
 #: A run of Latin letters with at most one leading space.
 _WORD = re.compile(rb" ?(?:[A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])+").fullmatch
 
 
-def piece_starts(text: np.ndarray) -> np.ndarray:
-    """True where UTF-8 bytes can be cut without changing the ids.
-
-    Byte-level vocabularies cut texts into runs of letters, digits or marks, each
-    with one leading space.  Where a byte's kind is in doubt there is no cut: the
-    tokenizer then finds the runs itself.
-    """
-    kinds = _KINDS[text]
-    accented = np.flatnonzero(text[:-1] == 0xC3)  # Latin letters, but for the signs of multiplication and division
-    accented = accented[(text[accented + 1] != 0x97) & (text[accented + 1] != 0xB7)]
-    kinds[accented] = kinds[accented + 1] = _LETTER
-    starts = np.zeros(len(text), bool)
-    starts[1:] = _CUTS[kinds[:-1], kinds[1:]]
-    # one line break between two other characters stands alone
-    sound = (kinds != _OTHER) & (kinds < _SPACE)
-    starts[2:] |= sound[:-2] & (kinds[1:-1] == _BREAK) & sound[2:]
-    return starts
-
-
 class PieceEncoder:
     """Encodes many texts at once; each distinct piece goes through the tokenizer once while it is remembered."""
 
@@ -128,21 +87,7 @@ class PieceEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``texts`` (non-null strings), and the number of ids before each text and at the end."""
-        data, ends = flat_bytes(texts)
-        if not len(data):
-            return np.empty(0, np.uint32), np.zeros(len(texts) + 1, np.int64)
-        starts = piece_starts(data)
-        starts[ends[ends < len(data)]] = True
-        at = np.append(np.flatnonzero(starts), len(data))
-        codes, pieces = encode_parts(data, at)
-        ids = self._ids(pieces)
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-        first = np.cumsum(lengths) - lengths
-        own = lengths[codes]
-        before = np.append(0, np.cumsum(own))
-        flat = np.frombuffer(b"".join(ids), "<u4")
-        out = flat[np.arange(before[-1]) + np.repeat(first[codes] - before[:-1], own)]
-        return out, before[np.searchsorted(at, ends)]
+        return ids_of_texts(texts, self._ids)
 
 
 @lru_cache(maxsize=2)
