@@ -30,8 +30,8 @@ THRESHOLD = 0.3
 MAX_LABELLED = 10_000
 #: Share of those that calibrates.
 HELD_BACK = 0.25
-#: Toxic documents that a language needs for a threshold of its own.
-LEAST_TOXIC = 20
+#: Toxic rows that the common threshold counts for beside a language's own.
+PRIOR_TOXIC = 20
 #: Score bins per unit of log-odds.
 BINS = 100
 BUCKETS = 1 << 15
@@ -221,15 +221,25 @@ def hashed_column(text: Column) -> Column:
     return F.arrow_udf(hashed, "array<int>")(text)
 
 
-def fit(labelled: DataFrame, most: int = MAX_LABELLED) -> tuple[Classifier, Column]:
-    """Train on ``labelled`` (doc_id, text, toxic); returns the classifier and which documents did not train it.
+def training_rows(ids: DataFrame, taught: DataFrame, most: int) -> DataFrame:
+    """At most ``most`` labelled documents (doc_id, toxic, key), those with the smallest hashes of their ids."""
+    known = ids.join(taught.where("toxic IS NOT NULL"), "doc_id").select("doc_id", "toxic", F.xxhash64("doc_id").alias("key"))
+    # so far up the scale of hashes that enough documents lie below, and few more
+    share = 2 * most / max(known.count(), 1)
+    return known.where(F.col("key") / float(1 << 63) < 2 * share - 1).orderBy("key", "doc_id").limit(most)
 
-    At most ``most`` documents are used, and no more than their hashed words reach the driver.
+
+def fit(texts: DataFrame, taught: DataFrame, most: int = MAX_LABELLED) -> tuple[Classifier, Column]:
+    """Train on the texts (doc_id, text) that ``taught`` (doc_id, toxic) labels.
+
+    Returns the classifier and which documents did not train it.  At most ``most`` labels
+    are used; they are chosen by id, so only their texts are read and only hashed words
+    reach the driver.
     """
-    known = labelled.where("toxic IS NOT NULL")
+    chosen = F.broadcast(training_rows(texts.select("doc_id"), taught, most).dropDuplicates(["doc_id"]))
+    words = hashed_column(F.col("text")).alias("words")
+    rows = texts.join(chosen, "doc_id").select("doc_id", "key", "toxic", words).toArrow().sort_by([("key", "ascending"), ("doc_id", "ascending")])
     key = F.xxhash64("doc_id")
-    chosen = known.orderBy(key, "doc_id").limit(most)
-    rows = chosen.select("doc_id", key.alias("key"), "toxic", hashed_column(F.col("text")).alias("words")).toArrow()
     words, y = [w.values.to_numpy().reshape(-1, 1 + len(STEMS)) for w in rows["words"]], rows["toxic"].to_numpy().astype(float)
     kept = int(len(words) * (1 - HELD_BACK))
     model = train(words[:kept], y[:kept])
@@ -241,7 +251,11 @@ def fit(labelled: DataFrame, most: int = MAX_LABELLED) -> tuple[Classifier, Colu
 
 
 def language_cuts(scored: DataFrame) -> dict[str, float]:
-    """Threshold with the best F1 for each language of ``scored`` (lang, score, toxic) with enough toxic rows."""
+    """A threshold for each language of ``scored`` (lang, score, toxic) with toxic and other rows.
+
+    It is the one with the best F1, drawn towards the common threshold as if that came from
+    ``PRIOR_TOXIC`` toxic rows, so a few labels move it a little and many set it.
+    """
     odds = F.log(F.col("score") / (1 - F.col("score")))
     bins = scored.where("lang IS NOT NULL AND toxic IS NOT NULL").groupBy("lang", F.floor(odds * BINS).alias("bin")).agg(
         F.count("*").alias("n"), F.sum("toxic").alias("toxic"), F.min("score").alias("low"), F.max("score").alias("high")
@@ -249,9 +263,10 @@ def language_cuts(scored: DataFrame) -> dict[str, float]:
     cuts = {}
     for lang, own in bins.toPandas().sort_values("bin", ascending=False).groupby("lang"):
         n, toxic, low, high = (own[c].to_numpy(float) for c in ("n", "toxic", "low", "high"))
-        if LEAST_TOXIC <= toxic.sum() < n.sum():
+        if 0 < toxic.sum() < n.sum():
             k = int((toxic.cumsum() / (n.cumsum() + toxic.sum())).argmax())
-            cuts[lang] = float((low[k] + high[k + 1]) / 2 if k + 1 < len(n) else low[k])
+            own = (low[k] + high[k + 1]) / 2 if k + 1 < len(n) else low[k]
+            cuts[lang] = float((toxic.sum() * own + PRIOR_TOXIC * THRESHOLD) / (toxic.sum() + PRIOR_TOXIC))
     return cuts
 
 
@@ -279,7 +294,7 @@ def score_documents(docs: DataFrame, labels: DataFrame, most: int = MAX_LABELLED
     ``flagged`` (score at its language's threshold, where enough labels set one)."""
     texts = docs.select("doc_id", "text", "lang")
     taught = labels.where(~F.coalesce(held_out(), F.lit(True))).select("doc_id", "toxic")
-    model, untaught = fit(texts.join(taught, "doc_id"), most)
+    model, untaught = fit(texts.select("doc_id", "text"), taught, most)
     scored = materialize(texts.select("doc_id", "lang", score_column(docs.sparkSession, model, F.col("text")).alias("score")), "toxicity-scores")
     cut = F.lit(THRESHOLD)
     for lang, value in sorted(language_cuts(scored.join(taught, "doc_id").where(untaught)).items()):
