@@ -7,8 +7,10 @@ Candidates first: every string of that length holds an anchor, the gram with
 the smallest hash in it, and equal strings hold it at the same place.  Only
 grams that occur twice are followed up, with the context that all strings with
 this anchor span.  Contexts that are equal as a whole are repeated as a
-whole.  The others of a gram are compared exactly: each context is a shard with
-its own transform, and the transforms are merged by refining their interleave,
+whole.  The others are compared exactly, in groups that share more than a gram:
+a string of ``LENGTH`` bytes has ``SIDE`` more bytes before its gram or after it,
+so contexts only meet others that agree with them on one of these sides.  Each
+context is a shard with its own transform, and the transforms are merged by refining their interleave,
 one more sign of common prefix in each round, without sorting suffixes again.
 After ``LENGTH`` bytes the remaining intervals are the repeated strings.
 
@@ -31,6 +33,8 @@ LENGTH = 200
 GRAM = 64
 #: Grams in a string of LENGTH bytes.
 WINDOW = LENGTH - GRAM + 1
+#: Bytes that every such string has on one side of its gram at least.
+SIDE = (LENGTH - GRAM) // 2
 #: Usual size of a context in bytes.
 _CONTEXT = LENGTH + WINDOW // 2
 _PIECE = 1 << 20
@@ -112,7 +116,7 @@ def _pieces(texts: list[bytes]) -> Iterator[tuple[bytes, np.ndarray, np.ndarray,
 
 def _find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     hasher = _Hasher()
-    names = ["gram", "context", "k1", "k2", "place", "start", "end"]
+    names = ["gram", "context", "k1", "k2", "place", "start", "end", "left", "right"]
     for batch in batches:
         k1, k2 = batch.column(0).to_numpy(), batch.column(1).to_numpy()
         for data, number, starts, ends, first, last in _pieces([x or b"" for x in batch.column(2).to_pylist()]):
@@ -128,7 +132,11 @@ def _find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             at, own, begin, lo, hi = at[keep], own[keep], begin[keep], lo[keep], hi[keep]
             context = hasher.of(sums, lo, hi) + (at - lo).astype(np.uint64)
             columns = [grams[at].view(np.int64), context.view(np.int64), k1[number[own]], k2[number[own]], at - begin, lo - begin, hi - begin]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
+            # the gram with the bytes before it, and with those after it; null where the context has too few
+            short = [at - lo < SIDE, hi - at - GRAM < SIDE]
+            sides = [hasher.of(sums, np.maximum(at - SIDE, 0), at + GRAM), ~hasher.of(sums, at, np.minimum(at + GRAM + SIDE, len(data)))]
+            sides = [pa.array(side.view(np.int64), mask=gone) for side, gone in zip(sides, short)]
+            yield pa.RecordBatch.from_arrays([*map(pa.array, columns), *sides], names)
 
 
 def shard_transforms(signs: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -218,12 +226,12 @@ def repeated_starts(strings: list[bytes], group: np.ndarray, lead: np.ndarray) -
 
 
 def _merge_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Repeated spans of contexts that come sorted by gram."""
+    """Repeated spans of contexts that come sorted by group."""
 
     def solve(t: pa.Table) -> pa.RecordBatch:
-        gram = t["gram"].to_numpy()
+        group = t["group"].to_numpy()
         place, start = t["place"].to_numpy(), t["start"].to_numpy()
-        row, offset = repeated_starts(t["bytes"].to_pylist(), np.cumsum(np.r_[0, gram[1:] != gram[:-1]]), place - start)
+        row, offset = repeated_starts(t["bytes"].to_pylist(), np.cumsum(np.r_[0, group[1:] != group[:-1]]), place - start)
         lone = t["copies"].to_numpy()[row] == 1
         row, offset = row[lone], offset[lone]
         by = np.lexsort((offset, row))
@@ -245,8 +253,8 @@ def _merge_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             if size < _MERGE_ROWS:
                 continue
             t = pa.Table.from_batches(held).combine_chunks()
-            gram = t["gram"].to_numpy()
-            cut = int(np.searchsorted(gram, gram[-1]))  # the last gram may have more contexts
+            group = t["group"].to_numpy()
+            cut = int(np.searchsorted(group, group[-1]))  # the last group may have more contexts
             if cut:
                 yield solve(t.slice(0, cut).combine_chunks())
                 held = t.slice(cut).to_batches()
@@ -255,16 +263,21 @@ def _merge_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield solve(pa.Table.from_batches(held).combine_chunks())
 
 
+def context_groups(contexts: DataFrame) -> DataFrame:
+    """Contexts with each ``group`` in which another one may share a string with them."""
+    sided = contexts.select("context", "copies", "one", F.explode(F.array("one.left", "one.right")).alias("group")).where("group IS NOT NULL")
+    mixed = sided.groupBy("group").agg(F.count("*").alias("kinds"), F.min("copies").alias("fewest")).where("kinds > 1 AND fewest = 1")
+    return sided.join(mixed.select("group"), "group").select("group", "context", "copies", "one.*")
+
+
 def _open_contexts(contexts: DataFrame, texts: DataFrame) -> DataFrame:
-    """Bytes of the contexts that must be compared with others of their gram."""
-    mixed = contexts.groupBy("gram").agg(F.count("*").alias("kinds"), F.min("copies").alias("fewest")).where("kinds > 1 AND fewest = 1")
-    open_ = contexts.join(mixed.select("gram"), "gram").select("gram", "context", "copies", "one.*")
+    """Bytes of the contexts that must be compared with others of their groups."""
     cut = F.substring(F.col("text"), (F.col("start") + 1).cast("int"), (F.col("end") - F.col("start")).cast("int"))
     return (
-        open_.join(texts, ["k1", "k2"])
-        .groupBy("gram", "context")
+        context_groups(contexts).join(texts, ["k1", "k2"])
+        .groupBy("group", "context")
         .agg(F.first(F.struct("copies", "k1", "k2", "place", "start", cut.alias("bytes"))).alias("c"))
-        .select("gram", "c.*")
+        .select("group", "c.*")
     )
 
 
@@ -273,12 +286,12 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     spark = texts.sparkSession
     with ScratchTables(spark) as scratch:
         with ScratchTables(spark) as first:
-            anchors = texts.mapInArrow(_find_anchors, "gram long, context long, k1 long, k2 int, place long, start long, end long")
+            anchors = texts.mapInArrow(_find_anchors, "gram long, context long, k1 long, k2 int, place long, start long, end long, left long, right long")
             anchors = first.write(anchors, "all-anchors")
             twice = anchors.groupBy("gram").count().where("count > 1").select("gram")
             found = scratch.write(anchors.join(twice, "gram"), "anchors")
         contexts = found.groupBy("gram", "context").agg(
-            F.count("*").alias("copies"), F.min(F.struct("k1", "k2", "place", "start", "end")).alias("one")
+            F.count("*").alias("copies"), F.min(F.struct("k1", "k2", "place", "start", "end", "left", "right")).alias("one")
         )
         contexts = scratch.write(contexts, "contexts")
         whole = (
@@ -286,7 +299,7 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
             .select("k1", "k2", "start", "end").distinct()
         )
         read = _open_contexts(contexts, texts)
-        partly = read.repartition("gram").sortWithinPartitions("gram").mapInArrow(_merge_contexts, "k1 long, k2 int, start long, end long")
+        partly = read.repartition("group").sortWithinPartitions("group").mapInArrow(_merge_contexts, "k1 long, k2 int, start long, end long")
         spans = whole.unionByName(partly).groupBy("k1", "k2").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
         return materialize(spans, "repeats")
 
@@ -325,19 +338,19 @@ def _cut_column(text: Column, spans: Column) -> Column:
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
-    """``docs`` plus ``repeats``: a struct of the kept bytes, ``n_removed`` and ``n_spans``."""
+    """``docs`` as the struct ``doc``, and ``repeats``: a struct of the kept bytes, ``n_removed`` and ``n_spans``."""
     text = F.coalesce("text", F.lit("")).cast("binary")
-    keyed = docs.withColumns({"k1": F.xxhash64(text), "k2": F.hash(text)})
+    keyed = docs.select(F.xxhash64(text).alias("k1"), F.hash(text).alias("k2"), F.struct(*docs.columns).alias("doc"))
+    text = F.coalesce("doc.text", F.lit("")).cast("binary")
     spans = repeated_spans(keyed.select("k1", "k2", text.alias("text")))
-    joined = keyed.join(spans, ["k1", "k2"], "left")
-    return joined.select(*[docs[c] for c in docs.columns], _cut_column(text, F.col("spans")).alias("repeats"))
+    return keyed.join(spans, ["k1", "k2"], "left").select("doc", _cut_column(text, F.col("spans")).alias("repeats"))
 
 
 def repeat_digests(docs: DataFrame) -> DataFrame:
     """Per document: bytes, removed bytes, removed runs and the digest of the kept bytes."""
     return remove_repeats(docs.select("doc_id", "text")).select(
-        "doc_id",
-        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        "doc.doc_id",
+        F.coalesce(F.octet_length("doc.text"), F.lit(0)).cast("long").alias("n_bytes"),
         "repeats.n_removed",
         "repeats.n_spans",
         F.sha2("repeats.kept", 256).alias("kept_sha256"),
@@ -349,8 +362,8 @@ def keep_unrepeated(docs: DataFrame) -> DataFrame:
 
     Characters of which a cut leaves a part go too.  Documents that lose their whole text go.
     """
-    cut = remove_repeats(docs)
     rest = F.replace(F.make_valid_utf8(F.col("repeats.kept").cast("string")), F.lit("\ufffd"), F.lit(""))
-    text = F.when(F.col("repeats.n_removed") > 0, rest).otherwise(F.col("text"))
-    cut = cut.withColumn("text", text).where("repeats.n_removed = 0 OR text <> ''").drop("repeats")
-    return cut.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cut
+    text = F.when(F.col("repeats.n_removed") > 0, rest).otherwise(F.col("doc.text"))
+    cut = remove_repeats(docs).select("doc", (F.col("repeats.n_removed") > 0).alias("is_cut"), text.alias("rest")).where("NOT is_cut OR rest <> ''")
+    new = {"text": F.col("rest"), "n_chars": F.length("rest").cast("long")}
+    return cut.select(*[new.get(c, F.col("doc")[c]).alias(c) for c in docs.columns])
