@@ -99,7 +99,7 @@ def measure_column(text: Column) -> Column:
     """``measure_text`` of a text column as a struct."""
 
     def measure(batch: pa.Array) -> pa.Array:
-        rows = [measure_text(x or b"") for x in batch.to_pylist()]
+        rows = [measure_text(x.as_py() or b"") for x in batch]
         counts = np.array([r[:5] for r in rows], dtype=np.int64).reshape(-1, 5)
         names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "chars", "words"]
         lists = [pa.array([r[i] for r in rows], pa.list_(pa.float64())) for i in (5, 6)]
@@ -177,5 +177,6 @@ def quality_report(docs: DataFrame) -> DataFrame:
 
 def keep_good(docs: DataFrame) -> DataFrame:
     """The documents that pass, unchanged."""
-    measured = measure(docs.select("text", "lang", F.struct(*docs.columns).alias("doc")))
+    measured = docs.select("lang", F.struct(*docs.columns).alias("doc"), measure_column(F.col("text")).alias("m"))
+    measured = materialize(measured, "measured-documents")  # measured once for the references and the verdict
     return judge(measured, language_references(measured)).where("kept").select("doc.*")
