@@ -199,24 +199,24 @@ def fingerprint_links(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
     )
 
 
+def fingerprint_groups(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
+    """The group of each distinct fingerprint of ``prints`` (doc_id, fp), with its smallest document id."""
+    distinct = materialize(prints.groupBy("fp").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
+    groups = components(fingerprint_links(distinct.select("fp"), radius))
+    # the groups' smallest documents, then one lookup per distinct fingerprint
+    named = distinct.join(groups.withColumnRenamed("node", "fp"), "fp", "left").withColumn("group", F.coalesce("component", "fp"))
+    smallest = named.groupBy("group").agg(F.min("first_id").alias("component_id"))
+    return named.join(smallest, "group").select("fp", "group", "component_id")
+
+
 def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
     """Per document: ``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id``.
 
     ``component_id`` is the smallest document id reachable over links.  Copies
     share one fingerprint, which is searched once; an empty table gives no rows.
     """
-    prints = materialize(
-        docs.select("doc_id", fingerprint_column(F.col("text"), width).alias("fp")), "fingerprints"
-    )
-    distinct = materialize(prints.groupBy("fp").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
-    groups = components(fingerprint_links(distinct.select("fp"), radius))
-    # the groups' smallest documents, then one lookup per distinct fingerprint
-    named = distinct.join(groups.withColumnRenamed("node", "fp"), "fp", "left").withColumn(
-        "group", F.coalesce("component", "fp")
-    )
-    smallest = named.groupBy("group").agg(F.min("first_id").alias("component_id"))
-    lookup = named.join(smallest, "group").select("fp", "component_id")
-    return prints.join(lookup, "fp").select(
+    prints = materialize(docs.select("doc_id", fingerprint_column(F.col("text"), width).alias("fp")), "fingerprints")
+    return prints.join(fingerprint_groups(prints, radius), "fp").select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
@@ -224,9 +224,13 @@ def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, radius: int = R
 def keep_representatives(docs: DataFrame) -> DataFrame:
     """One document of each group of near-duplicates, the one with the smallest id.
 
-    Documents without an id stay only if no document with an id is in their group.
+    Documents are told apart by id and text, so unrelated ones with equal ids, or without
+    one, all stay.  A document without an id only stands for its group if no other has one.
     """
-    groups = near_duplicates(docs)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id")).distinct()
-    rows = docs.select("doc_id", F.struct(*docs.columns).alias("doc"))
-    return rows.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi").dropDuplicates(["doc_id"]).select("doc.*")
+    known = F.xxhash64("text")
+    prints = materialize(docs.select("doc_id", known.alias("key"), fingerprint_column(F.col("text")).alias("fp")), "fingerprints")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "key")
+    chosen = prints.join(fingerprint_groups(prints), "fp").groupBy("group").agg(F.min(order).alias("one")).select(F.col("one.doc_id").alias("kept_id"), F.col("one.key").alias("kept_key"))
+    rows = docs.select("doc_id", known.alias("key"), F.struct(*docs.columns).alias("doc"))
+    same = F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.col("key") == F.col("kept_key"))
+    return rows.join(chosen, same, "left_semi").dropDuplicates(["doc_id", "key"]).select("doc.*")
