@@ -141,8 +141,8 @@ def build_models(spark: SparkSession, root: str, folder: str | None = None) -> D
     The staged panel is published as the temp view ``stg_economic_indicators``;
     the enriched panel, summary, trend and cohort comparison are written as
     Parquet tables.  The version 2 contract is enforced on the enriched
-    panel's schema before it is written, and its NOT NULL and key clauses are
-    written beside it as a report.  A failing check never stops the others;
+    panel: a wrong column, a repeated key or a NULL code, year or flag stops
+    the build.  Rows without a name are counted in a report beside it.  A failing check never stops the others;
     the overall status is logged as the build's alert.
     """
     folder = folder or job_folder(spark, "models")
@@ -152,8 +152,7 @@ def build_models(spark: SparkSession, root: str, folder: str | None = None) -> D
     staged_t = spark.read.parquet(f"{folder}/stg_economic_indicators")
     staged_t.createOrReplaceTempView("stg_economic_indicators")
 
-    enriched = models.enrich_panel(staged_t, read_cohort_codes(spark, root), version=2)
-    enforce_contract(enriched, ENRICHED_V2, data_checks=False)
+    enriched = models.enrich_panel(staged_t, read_cohort_codes(spark, root), version=2, enforce="keys")
     write_parquet(enriched, f"{folder}/int_country_metrics_v2")
     enriched_t = spark.read.parquet(f"{folder}/int_country_metrics_v2")
     write_parquet(enforce_contract(enriched_t.drop("gdp_per_capita_growth_pct"), ENRICHED_V1, data_checks=False), f"{folder}/int_country_metrics_v1")
