@@ -29,8 +29,8 @@ from panelframe.llm.text_arrays import flat_bytes, ids_of_texts, slices
 
 #: Split pattern of the published rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Bytes of text and ids that a worker remembers before it starts afresh (about 200 MB with their index), and text encoded at a time.
-MEMO_BYTES, SLICE_BYTES = 24 << 20, 6 << 20
+#: Bytes of text and ids that a worker remembers before it starts afresh (about 70 MB with their index), and text encoded at a time.
+MEMO_BYTES, SLICE_BYTES = 8 << 20, 3 << 20
 
 #: Above every slot number, so displacements do not repeat with the table size.
 _PRIME = (1 << 31) - 1

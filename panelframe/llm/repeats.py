@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelframe.llm.storage import ScratchTables, materialize
+from panelframe.llm.text_arrays import slices
 
 LENGTH = 200
 GRAM = 64
@@ -37,7 +38,7 @@ WINDOW = LENGTH - GRAM + 1
 SIDE = (LENGTH - GRAM) // 2
 #: Usual size of a context in bytes.
 _CONTEXT = LENGTH + WINDOW // 2
-_PIECE = 1 << 20
+_PIECE = 1 << 19
 _MARGIN = 2 * LENGTH
 _PLACE_BITS = 21
 #: Bytes compared as one sign; divides LENGTH.
@@ -114,10 +115,19 @@ def _pieces(texts: list[bytes]) -> Iterator[tuple[bytes, np.ndarray, np.ndarray,
         yield joined()
 
 
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches with a few pieces of text each."""
+    for batch in batches:
+        start = 0
+        for texts in slices(batch.column(2), 4 * _PIECE):
+            yield batch.slice(start, len(texts))
+            start += len(texts)
+
+
 def _find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     hasher = _Hasher()
     names = ["gram", "context", "k1", "k2", "place", "start", "end", "left", "right"]
-    for batch in batches:
+    for batch in _runs(batches):
         k1, k2 = batch.column(0).to_numpy(), batch.column(1).to_numpy()
         for data, number, starts, ends, first, last in _pieces([x or b"" for x in batch.column(2).to_pylist()]):
             data = np.frombuffer(data, np.uint8)
