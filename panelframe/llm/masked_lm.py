@@ -7,10 +7,11 @@ prediction costs two short softmax layers.  A word that shares its code has the
 code's probability times the word's share of the code's occurrences, so rare
 words are unlikely ones.  The number of codes grows with the corpus.
 
-The network is trained where the data lie.  In each round every partition
-trains on every so many-th word of all its documents, and the parameters are
-averaged with the partitions' words as weights.  Over all rounds, every word is
-predicted once.
+Documents are turned into codes once and dealt into shards by a hash.  In each
+round every shard trains a copy of the network on every so many-th word of all
+its documents, and the copies are averaged with their words as weights.  Over all
+rounds, every word is predicted once.  The number of shards follows from the
+number of words, so scores do not depend on partitions.
 
 Null and empty texts have no words and a log-likelihood of 0.
 """
@@ -18,7 +19,6 @@ Null and empty texts have no words and a log-likelihood of 0.
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelframe.llm.storage import materialize
+from panelframe.llm.text_arrays import encode_parts, flat_bytes, slices
 
 #: A code is a pair of digits; the least number of digits.
 DIGITS = 32
@@ -35,11 +36,17 @@ PLACES = (-2, -1, 1, 2)
 HIDDEN = 24
 #: Rounds of training; each has its own share of every document's words as targets.
 ROUNDS = 2
+#: Words that a copy of the network learns from, for each of its parameters.
+SHARD_WORDS = 4
+#: What training changes; the second digit's biases stay at the words' frequencies.
+LEARNED = ("context", "first", "first_bias", "second")
+#: Copies averaged at a time.
+FAN_IN = 64
 _BATCH = 4096
-#: Texts scored together.
-_TEXTS = 200
-_MEMO_WORDS = 500_000
-_COUNTED_WORDS = 200_000
+_RUN_BYTES = 4 << 20
+#: Parameters in a row.
+_PART = 1 << 14
+_TRAINED = "part long, shard long, n long, v binary"
 
 Params = dict[str, np.ndarray]
 
@@ -103,9 +110,9 @@ def log_likelihoods(p: Params, texts: list[np.ndarray]) -> list[float]:
 def _summed(index: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct values of ``index`` and the sum of the rows of each."""
     order = np.argsort(index, kind="stable")
-    index = index[order]
+    index = index.take(order)
     starts = np.flatnonzero(np.diff(index, prepend=-1))
-    return index[starts], np.add.reduceat(rows[order], starts, axis=0)
+    return index[starts], np.add.reduceat(rows.take(order, axis=0), starts, axis=0)
 
 
 class Trainer:
@@ -113,13 +120,22 @@ class Trainer:
 
     def __init__(self, params: Params, rate: float = 0.1):
         self.params = {k: v.copy() for k, v in params.items()}
-        self.seen = {k: np.full(v.shape, 1e-4, "f4") for k, v in params.items()}
+        self.seen = {k: np.full(params[k].shape, 1e-4, "f4") for k in LEARNED}
         self.rate, self.words = rate, 0
 
-    def _move(self, name: str, where, gradient: np.ndarray) -> None:
-        seen = self.seen[name][where] + gradient * gradient
-        self.seen[name][where] = seen
-        self.params[name][where] -= self.rate * gradient / np.sqrt(seen)
+    def _move(self, name: str, gradient: np.ndarray) -> None:
+        self.seen[name] += gradient * gradient
+        self.params[name] -= self.rate * gradient / np.sqrt(self.seen[name])
+
+    def _move_context(self, place: int, near: np.ndarray, gradient: np.ndarray) -> None:
+        """Move the rows ``near`` of one place's table."""
+        seen, table = self.seen["context"][place], self.params["context"][place]
+        now = seen.take(near, axis=0)
+        now += gradient * gradient
+        seen[near] = now
+        gradient *= self.rate
+        gradient /= np.sqrt(now, out=now)
+        table[near] = table.take(near, axis=0) - gradient
 
     def step(self, codes: np.ndarray, at: np.ndarray) -> None:
         """Learn the words at positions ``at`` of padded texts."""
@@ -127,66 +143,57 @@ class Trainer:
         rows = np.arange(n)
         digit, other = np.divmod(codes[at], len(p["first_bias"]))
         hidden = _hidden(p, codes, at)
-        one, two = map(np.exp, _digits(p, hidden, digit))
-        one /= one.sum(axis=1, keepdims=True)
-        two /= two.sum(axis=1, keepdims=True)
-        one[rows, digit] -= 1
-        two[rows, other] -= 1
-        one /= n
-        two /= n
+        one, two = _digits(p, hidden, digit)
+        for scores, right in ((one, digit), (two, other)):  # to gradients, in place
+            np.exp(scores, out=scores)
+            scores /= (scores @ np.full(scores.shape[1], n, "f4"))[:, None]
+            scores[rows, right] -= 1 / n
         back = (one @ p["first"].T + two @ p["second"].T) * (1 - hidden**2)
-        self._move("first", ..., hidden.T @ one)
-        self._move("first_bias", ..., one.sum(axis=0))
-        self._move("second", ..., hidden.T @ two)
-        self._move("second_bias", *_summed(digit, two))
+        self._move("first", hidden.T @ one)
+        self._move("first_bias", one.sum(axis=0))
+        self._move("second", hidden.T @ two)
         for k, o in enumerate(PLACES):
-            near, total = _summed(codes[at + o], back)
-            self._move("context", (k, near), total)
+            self._move_context(k, *_summed(codes[at + o], back))
         self.words += n
 
 
-class _Words(dict):
-    """Number of each word: its code if it has its own, else its hash, made negative."""
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[ord("A") : ord("Z") + 1] += 32
+_BLANK = np.isin(_LOWER, list(b" \t\n\r\v\f"))
 
-    def __init__(self, frequent: list[bytes], digits: int):
-        super().__init__()
-        self.frequent = {w: i for i, w in enumerate(frequent)}
-        self.own, self.shared = own_codes(digits), digits * digits - own_codes(digits)
 
-    def __missing__(self, word: bytes) -> int:
-        number = self.frequent.get(word)
-        if number is None:
-            number = (xxhash.xxh64_intdigest(word, 42) | 1 << 63) - (1 << 64)
-        self[word] = number
-        return number
+def split_texts(texts: pa.Array) -> tuple[np.ndarray, list[bytes], np.ndarray]:
+    """Every lower-cased word of ``texts`` as an index, the distinct words, and the number of words before each text and at the end."""
+    data, ends = flat_bytes(texts)
+    solid = ~_BLANK[data]
+    starts = solid.copy()
+    starts[1:] &= ~solid[:-1]
+    inside = ends[ends < len(data)]
+    starts[inside] = solid[inside]
+    first = np.flatnonzero(starts)
+    at = np.append(np.cumsum(solid)[first] - 1, solid.sum())
+    return *encode_parts(_LOWER[data[solid]], at), np.searchsorted(first, ends)
 
-    def of(self, text: bytes) -> np.ndarray:
-        if len(self) > _MEMO_WORDS:
-            self.clear()
-        return np.fromiter(map(self.__getitem__, text.lower().split()), np.int64)
 
-    def codes(self, numbers: np.ndarray) -> np.ndarray:
-        return np.where(numbers < 0, self.own + numbers % self.shared, numbers).astype(np.int32)
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches in runs of bounded text, with null texts as empty ones."""
+    for batch in batches:
+        start = 0
+        for texts in slices(batch["text"].fill_null(b""), _RUN_BYTES):
+            run = batch.slice(start, len(texts))
+            yield run.set_column(run.schema.get_field_index("text"), "text", texts)
+            start += len(texts)
 
 
-def count_words(texts: DataFrame) -> DataFrame:
+def count_words(docs: DataFrame) -> DataFrame:
     """Every distinct ``word`` of all texts and its count ``n``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter = Counter()
-
-        def out() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(list(counts), pa.binary()), pa.array(list(counts.values()), pa.int64())], ["word", "n"])
+        for run in _runs(batches):
+            found, words, _ = split_texts(run["text"])
+            yield pa.RecordBatch.from_arrays([pa.array(words, pa.binary()), pa.array(np.bincount(found, minlength=len(words)))], ["word", "n"])
 
-        for batch in batches:
-            for text in batch.column(0).to_pylist():
-                counts.update((text or b"").lower().split())
-                if len(counts) > _COUNTED_WORDS:
-                    yield out()
-                    counts.clear()
-        yield out()
-
-    words = texts.select(F.col("text").cast("binary")).mapInArrow(count, "word binary, n long")
+    words = docs.select(F.col("text").cast("binary")).mapInArrow(count, "word binary, n long")
     return materialize(words.groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
 
 
@@ -210,32 +217,91 @@ def split_words(counted: DataFrame) -> tuple[list[bytes], np.ndarray, DataFrame]
     return frequent, counts, rare
 
 
+def code_type(digits: int) -> np.dtype:
+    """Smallest type that holds every code and the mark between texts."""
+    return np.dtype("<u2" if digits * digits < 1 << 16 else "<u4")
+
+
+def encode_documents(docs: DataFrame, frequent: list[bytes], digits: int) -> DataFrame:
+    """Per document a ``row`` number, ``doc_id``, ``n_words``, packed ``codes``, and the numbers of ``rare`` words.
+
+    A rare word's number is its hash, made negative; its code follows from that.
+    """
+    own, codes = own_codes(digits), digits * digits
+    shared = docs.sparkSession.sparkContext.broadcast({w: i for i, w in enumerate(frequent)})
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = shared.value
+        for run in _runs(batches):
+            found, words, before = split_texts(run["text"])
+            numbers = np.fromiter((known[w] if w in known else (xxhash.xxh64_intdigest(w, 42) | 1 << 63) - (1 << 64) for w in words), np.int64, len(words))
+            packed = np.where(numbers < 0, own + numbers % (codes - own), numbers).astype(code_type(digits))[found]
+            numbers = numbers[found]
+            rare_before = np.append(0, np.cumsum(numbers < 0))[before]
+            yield pa.RecordBatch.from_arrays([
+                run["row"], run["doc_id"], pa.array(np.diff(before)),
+                pa.array([packed[a:b].tobytes() for a, b in zip(before, before[1:])], pa.binary()),
+                pa.ListArray.from_arrays(pa.array(rare_before, pa.int32()), pa.array(numbers[numbers < 0])),
+            ], ["row", "doc_id", "n_words", "codes", "rare"])
+
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.col("text").cast("binary").alias("text"))
+    kind = rows.schema["doc_id"].dataType.simpleString()
+    return materialize(rows.mapInArrow(encode, f"row long, doc_id {kind}, n_words long, codes binary, rare array<long>"), "codes")
+
+
 def _pack(params: Params) -> np.ndarray:
-    return np.concatenate([params[k].ravel() for k in sorted(params)])
+    return np.concatenate([params[k].ravel() for k in LEARNED])
 
 
 def _unpack(flat: np.ndarray, like: Params) -> Params:
-    out, at = {}, 0
-    for k in sorted(like):
-        out[k] = flat[at : at + like[k].size].reshape(like[k].shape).astype("f4")
+    out, at = dict(like), 0
+    for k in LEARNED:
+        out[k] = flat[at : at + like[k].size].reshape(like[k].shape)
         at += like[k].size
     return out
 
 
+def shards_for(words: int, digits: int) -> int:
+    """Number of copies to train: each learns from a fixed number of words for every parameter."""
+    learned = len(PLACES) * (digits * digits + 1) * HIDDEN
+    return words // (SHARD_WORDS * learned) + 1
+
+
+def average(trained: DataFrame, shards: int) -> DataFrame:
+    """One row for each ``part`` of the parameters: the mean of its ``v`` over all shards, weighted by their words ``n``.
+
+    Shards are averaged a few at a time, always in the same order.
+    """
+
+    def merge(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("shard")
+        weights = rows["n"].to_numpy()
+        mean = np.average([np.frombuffer(v, "<f4") for v in rows["v"].to_pylist()], axis=0, weights=weights)
+        return pa.table({"part": rows["part"][:1], "shard": [rows["shard"][0].as_py() // FAN_IN], "n": [weights.sum()], "v": pa.array([mean.astype("<f4").tobytes()], pa.binary())})
+
+    while shards > 1:
+        trained = trained.groupBy("part", F.floor(F.col("shard") / FAN_IN)).applyInArrow(lambda _, rows: merge(rows), _TRAINED)
+        shards = -(-shards // FAN_IN)
+    return trained
+
+
 def targets(words: int, turn: int, rounds: int) -> np.ndarray:
     """Positions in a text of so many words that are learned in round ``turn``."""
     return np.arange((turn + words) % rounds, words, rounds)
 
 
-def train_round(texts: DataFrame, frequent: list[bytes], params: Params, turn: int, rounds: int) -> Params:
-    """Train on every partition from the same start and average the results."""
-    shared = texts.sparkSession.sparkContext.broadcast((frequent, params))
+def train_round(coded: DataFrame, shards: int, params: Params, turn: int, rounds: int) -> Params:
+    """Train a copy on every shard of the documents from the same start and average the results.
+
+    Documents are dealt and ordered by a hash of their id and words, so the
+    result does not depend on how the table is partitioned.
+    """
+    shared = coded.sparkSession.sparkContext.broadcast(params)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, start = shared.value
-        digits = len(start["first_bias"])
-        known, trainer = _Words(words, digits), Trainer(start)
-        held, at, size = [], [], 2
+        trainer = Trainer(shared.value)
+        digits = len(trainer.params["first_bias"])
+        held, at, size, shard = [], [], 2, 0
         pad = np.full(2, digits * digits, np.int32)
 
         def learn() -> None:
@@ -243,8 +309,9 @@ def train_round(texts: DataFrame, frequent: list[bytes], params: Params, turn: i
                 trainer.step(np.concatenate([pad, *held]), np.concatenate(at))
 
         for batch in batches:
-            for text in batch.column(0).to_pylist():
-                own = known.codes(known.of(text or b""))
+            shard = batch["shard"][0].as_py() if len(batch) else shard
+            for packed in batch["codes"]:
+                own = np.frombuffer(packed.as_buffer(), code_type(digits))
                 aims = targets(len(own), turn, rounds)
                 for a in range(0, len(own), _BATCH * rounds):
                     piece = own[a : a + _BATCH * rounds]
@@ -256,33 +323,33 @@ def train_round(texts: DataFrame, frequent: list[bytes], params: Params, turn: i
                         held, at, size = [], [], 2
         learn()
         if trainer.words:
-            flat = _pack(trainer.params).astype(float) * trainer.words
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(flat))), pa.array(flat), pa.array(np.full(len(flat), trainer.words))], ["i", "v", "n"])
+            flat = _pack(trainer.params)
+            parts = [flat[a : a + _PART].tobytes() for a in range(0, len(flat), _PART)]
+            same = np.ones(len(parts), np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(parts))), pa.array(same * shard), pa.array(same * trainer.words), pa.array(parts, pa.binary())], ["part", "shard", "n", "v"])
 
-    trained = texts.select(F.col("text").cast("binary")).mapInArrow(run, "i long, v double, n long")
-    means = trained.groupBy("i").agg((F.sum("v") / F.sum("n")).alias("v")).toArrow()
-    if not len(means):
-        return params
-    return _unpack(means["v"].to_numpy()[np.argsort(means["i"].to_numpy())], params)
+    order = F.xxhash64("doc_id", "codes")
+    dealt = coded.select("codes", order.alias("order"), F.pmod(order, F.lit(shards)).cast("int").alias("shard"))
+    dealt = dealt.repartitionById(shards, "shard").sortWithinPartitions("order")
+    means = average(dealt.select("codes", "shard").mapInArrow(run, _TRAINED), shards).select("part", "v").toArrow().sort_by("part")
+    return _unpack(np.frombuffer(b"".join(means["v"].to_pylist()), "<f4"), params) if len(means) else params
 
 
-def score_column(spark: SparkSession, frequent: list[bytes], params: Params, text: Column) -> Column:
-    """Number of words of a text, log-likelihood of their codes, and the numbers of words that share theirs."""
-    shared = spark.sparkContext.broadcast((frequent, params))
+def score_column(spark: SparkSession, params: Params, codes: Column) -> Column:
+    """Log-likelihood of a document's packed codes."""
+    shared = spark.sparkContext.broadcast(params)
 
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        words, trained = shared.value
-        known = _Words(words, len(trained["first_bias"]))
+        trained = shared.value
+        kind = code_type(len(trained["first_bias"]))
         for batch in batches:
-            found = [known.of(x or b"") for x in batch.to_pylist()]
-            sums = [x for a in range(0, len(found), _TEXTS) for x in log_likelihoods(trained, list(map(known.codes, found[a : a + _TEXTS])))]
-            rare = [x[x < 0] for x in found]
-            ends = np.cumsum([0, *map(len, rare)], dtype=np.int32)
-            numbers = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int64), *rare])))
-            yield pa.StructArray.from_arrays([pa.array(list(map(len, found)), pa.int64()), pa.array(sums, pa.float64()), numbers], ["n_words", "of_codes", "rare"])
+            sums = []
+            for part in slices(batch, _RUN_BYTES // 4):
+                sums += log_likelihoods(trained, [np.frombuffer(x.as_buffer(), kind) for x in part])
+            yield pa.array(sums, pa.float64())
 
     score.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
-    return F.arrow_udf(score, "struct<n_words:bigint,of_codes:double,rare:array<bigint>>")(text.cast("binary"))
+    return F.arrow_udf(score, "double")(codes)
 
 
 def share_logs(numbers: DataFrame, rare: DataFrame, counts: np.ndarray) -> DataFrame:
@@ -303,12 +370,13 @@ def score_documents(docs: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     The network is trained on all of ``docs`` first.
     """
     frequent, counts, rare = split_words(count_words(docs))
-    params = start_params(counts)
+    digits = math.isqrt(len(counts))
+    coded = encode_documents(docs, frequent, digits)
+    params, shards = start_params(counts), shards_for(int(counts.sum()), digits)
     for i in range(rounds):
-        params = train_round(docs, frequent, params, i, rounds)
-    scored = docs.select("doc_id", score_column(docs.sparkSession, frequent, params, F.col("text")).alias("s"))
-    scored = materialize(scored.select(F.monotonically_increasing_id().alias("row"), "doc_id", "s.*"), "code-scores")
-    shares = share_logs(scored.select("row", F.explode("rare").alias("number")), rare, counts)
+        params = train_round(coded, shards, params, i, rounds)
+    scored = coded.select("row", "doc_id", "n_words", score_column(docs.sparkSession, params, F.col("codes")).alias("of_codes"))
+    shares = share_logs(coded.select("row", F.explode("rare").alias("number")), rare, counts)
     total = F.col("of_codes") + F.coalesce("of_shares", F.lit(0.0))
     return scored.join(shares, "row", "left").select(
         "doc_id", "n_words", total.alias("log_likelihood"),

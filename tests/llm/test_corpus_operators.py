@@ -10,6 +10,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
@@ -252,18 +253,49 @@ def test_masked_lm_word_shares_add_up_with_one_unseen(spark):
     own = masked_lm.own_codes(masked_lm.digits_for(int(counts.sum())))
     assert len(frequent) == own > masked_lm.own_codes(masked_lm.DIGITS) and rare.count() == 4000 - own
     assert counts.sum() == sum(5000 - i for i in range(4000))
-    known = masked_lm._Words(frequent, masked_lm.digits_for(int(counts.sum())))
-    numbers = known.of(b"w3999 unseen")
-    asked = spark.createDataFrame([(i, int(x)) for i, x in enumerate(numbers)], "row long, number long")
+    digits = masked_lm.digits_for(int(counts.sum()))
+    row = masked_lm.encode_documents(spark.createDataFrame([(1, "w3999 unseen")], "doc_id long, text string"), frequent, digits).first()
+    asked = spark.createDataFrame(list(enumerate(row["rare"])), "row long, number long")
     got = {x["row"]: x["of_shares"] for x in masked_lm.share_logs(asked, rare, counts).collect()}
-    totals = counts[known.codes(numbers)]
+    totals = counts[np.frombuffer(row["codes"], masked_lm.code_type(digits))]
     assert np.allclose([got[0], got[1]], np.log([1001 / (totals[0] + 1), 1 / (totals[1] + 1)]))
 
 
+def test_masked_lm_splits_texts_like_plain_python():
+    texts = ["", " Two  words\n", "ends", "starts here", "\t\x0b\x0c\r ", "\u00c9t\u00c9 A\u00a0b", "x" * 5000 + " Y", ""]
+    for some in (texts, texts[:1], texts[4:5], []):
+        found, words, before = masked_lm.split_texts(pa.array([t.encode() for t in some], pa.binary()))
+        got = [[words[i] for i in found[a:b]] for a, b in zip(before, before[1:])]
+        assert got == [t.encode().lower().split() for t in some]
+        assert len(set(words)) == len(words)
+
+
+def test_masked_lm_scores_do_not_depend_on_partitions(spark, monkeypatch):
+    r = random.Random(8)
+    usual = [f"word{i}" for i in range(300)]
+    rows = [(i, " ".join(r.choices(usual, k=100))) for i in range(300)] + [(7, None), (None, "word1 word2"), (8, "word1"), (8, "word1")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    monkeypatch.setattr(masked_lm, "shards_for", lambda words, digits: 5)
+    monkeypatch.setattr(masked_lm, "FAN_IN", 2)
+    one, many = (sorted(masked_lm.score_documents(docs.repartition(n)).collect(), key=str) for n in (1, 16))
+    assert len(one) == len(many) == len(rows)
+    for a, b in zip(one, many):
+        assert a["doc_id"] == b["doc_id"] and a["n_words"] == b["n_words"]
+        assert abs(a["log_likelihood"] - b["log_likelihood"]) < 1e-3 * (1 + abs(a["log_likelihood"]))
+
+
+def test_masked_lm_averages_shards_by_their_words(spark):
+    r = np.random.default_rng(2)
+    copies, words = r.normal(size=(9, 2, 4)).astype("f4"), r.integers(1, 100, 9)
+    rows = [(p, s, int(words[s]), copies[s, p].tobytes()) for s in range(9) for p in range(2)]
+    got = masked_lm.average(spark.createDataFrame(rows, masked_lm._TRAINED), 9).orderBy("part").collect()
+    assert np.allclose([np.frombuffer(x["v"], "<f4") for x in got], np.average(copies, axis=0, weights=words), atol=1e-5)
+
+
 def test_masked_lm_learns_every_word_once(spark, monkeypatch):
     turns = []
 
-    def noted(texts, frequent, params, turn, rounds):
+    def noted(coded, shards, params, turn, rounds):
         turns.append((turn, rounds))
         return params
 
