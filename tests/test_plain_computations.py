@@ -27,6 +27,14 @@ def test_density_of_pairs(spark):
     assert np.isclose(max(g["y"] for g in got), y.max() + 3 * np.sqrt(kernel[1, 1]))
 
 
+def test_density_of_pairs_holds_one_row_for_each_lattice_column(spark, monkeypatch):
+    held, sums = [], stats.lattice_columns
+    monkeypatch.setattr(stats, "lattice_columns", lambda *a: held.append(sums(*a)) or held[-1])
+    table = spark.createDataFrame([(k, float(i), float(i * i)) for k in "ab" for i in range(5)], "k string, x double, y double")
+    assert stats.kde_2d(table, ["k"], grid=7).count() == 2 * 7 * 7
+    assert [len(r["_sums"]) for r in held[0].collect()] == [7] * (2 * 7)
+
+
 def test_confidence_band_of_a_line(spark):
     x, y = np.array([1.0, 2, 3, 4, 6]), np.array([2.0, 3, 5, 4, 8])
     table = spark.createDataFrame([*zip(x.tolist(), y.tolist()), (9.0, None)], "x double, y double")
