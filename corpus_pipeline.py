@@ -39,7 +39,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 def encode_tokens(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Encode texts to token ids for training."""
     vocabulary = byte_pairs.read_vocabulary(tokenizer_file(BYTE_RANKS))
-    encoded = byte_pairs.tokenize(docs.select("doc_id", "lang", "source", "text"), vocabulary)
+    texts = docs.select("doc_id", "lang", "source", F.col("text").alias("token_ids"))
+    encoded = byte_pairs.tokenize(texts, vocabulary, text="token_ids")  # ids replace the texts, which are not needed again
     return encoded.select("doc_id", "lang", "source", F.size("token_ids").alias("n_tokens"), "token_ids")
 
 

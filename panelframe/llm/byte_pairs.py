@@ -22,7 +22,7 @@ import numpy as np
 import pyarrow as pa
 import regex
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelframe.llm.text_arrays import flat_bytes, ids_of_texts, slices
@@ -31,6 +31,8 @@ from panelframe.llm.text_arrays import flat_bytes, ids_of_texts, slices
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Bytes of text and ids that a worker remembers before it starts afresh (about 70 MB with their index), and text encoded at a time.
 MEMO_BYTES, SLICE_BYTES = 8 << 20, 3 << 20
+#: Text whose ids are handed on at a time.
+RUN_BYTES = 1 << 20
 
 #: Above every slot number, so displacements do not repeat with the table size.
 _PRIME = (1 << 31) - 1
@@ -187,25 +189,25 @@ def read_vocabulary(path: str, pattern: str = SPLIT_PATTERN) -> Vocabulary:
         return Vocabulary(f.read().splitlines(), pattern)
 
 
-def encode_column(spark: SparkSession, vocabulary: Vocabulary, text: Column) -> Column:
-    """Token ids (array of int) of a text column."""
-    shared = spark.sparkContext.broadcast(vocabulary)
+def token_runs(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, column: str) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` with the texts of ``column`` replaced by their ids.
 
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            found = [pa.array([], pa.list_(pa.int32()))]
-            for texts in slices(batch, SLICE_BYTES):
-                ids, ends = shared.value.encoder.encode(texts)
-                found.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids.view(np.int32))))
-            yield pa.concat_arrays(found)
-
-    encode.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
-    return F.arrow_udf(encode, "array<int>")(text)
+    Rows are handed on in runs of about ``RUN_BYTES`` of text, so the ids of a whole batch are never held.
+    """
+    for batch in batches:
+        at, start = batch.schema.get_field_index(column), 0
+        for texts in slices(batch.column(at), RUN_BYTES):
+            ids, ends = vocabulary.encoder.encode(texts)
+            found = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids.view(np.int32)))
+            yield batch.slice(start, len(texts)).set_column(at, column, found)
+            start += len(texts)
 
 
 def tokenize(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", out: str = "token_ids") -> DataFrame:
     """``docs`` with the token ids of its text column in ``out`` (replaced if it exists)."""
-    return docs.withColumn(out, encode_column(docs.sparkSession, vocabulary, F.col(text)))
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    schema = docs.withColumn(out, F.lit(None).cast("array<int>")).schema
+    return docs.withColumn(out, F.col(text)).mapInArrow(lambda batches: token_runs(batches, shared.value, out), schema)
 
 
 class Spelling:

@@ -79,6 +79,25 @@ def test_byte_pairs_match_plain_merging_and_decode_exactly(docs, texts):
         assert got[i]["decoded_sha256"] == hashlib.sha256((text or "").encode()).hexdigest()
 
 
+def test_token_ids_are_handed_on_before_the_whole_batch_is_encoded(spark, monkeypatch):
+    vocabulary = _vocabulary()
+    texts = ["the cat and the hat", None, "", "a cat", "that hat " * 20, "the end"]  # made up for the test
+    expected = [_slow_encode(vocabulary, t or "") for t in texts]
+    docs = spark.createDataFrame([(t, i) for i, t in enumerate(texts)], "text string, doc_id int").coalesce(1)
+    added = byte_pairs.tokenize(docs, vocabulary)
+    assert added.columns == ["text", "doc_id", "token_ids"]
+    assert [(r.text, r.token_ids) for r in added.orderBy("doc_id").collect()] == list(zip(texts, expected))
+    replaced = byte_pairs.tokenize(docs, vocabulary, out="text")
+    assert replaced.dtypes == [("text", "array<int>"), ("doc_id", "int")]
+    assert [r.text for r in replaced.orderBy("doc_id").collect()] == expected
+
+    monkeypatch.setattr(byte_pairs, "RUN_BYTES", 30)
+    runs = byte_pairs.token_runs(iter([pa.record_batch({"text": texts, "doc_id": range(6)})]), vocabulary, "text")
+    first = next(runs)
+    assert 0 < first.num_rows < len(texts)
+    assert [r["text"] for b in [first, *runs] for r in b.to_pylist()] == expected
+
+
 def test_repeats_match_counting_all_strings(docs, texts):
     data = {i: (t or "").encode() for i, t in texts.items()}
     size = repeats.LENGTH
