@@ -344,7 +344,8 @@ def _cut_column(text: Column, spans: Column) -> Column:
         )
 
     cut.__annotations__ = {"texts": pa.Array, "spans": pa.Array, "return": pa.Array}
-    return F.arrow_udf(cut, "struct<kept:binary,n_removed:bigint,n_spans:bigint>")(text, spans)
+    # else a filter on the result would cut every text twice, in a worker process of its own
+    return F.arrow_udf(cut, "struct<kept:binary,n_removed:bigint,n_spans:bigint>").asNondeterministic()(text, spans)
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:

@@ -114,6 +114,11 @@ def test_repeats_match_counting_all_strings(docs, texts):
         assert got[i]["kept_sha256"] == hashlib.sha256(kept).hexdigest()
 
 
+def test_repeated_passages_are_cut_once_for_text_and_filter(docs, capsys):
+    repeats.keep_unrepeated(docs).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython [") == 1
+
+
 def test_simhash_groups_match_all_pairs(docs, texts):
     prints = {}
     for i, text in texts.items():
