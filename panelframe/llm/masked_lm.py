@@ -43,6 +43,8 @@ LEARNED = ("context", "first", "first_bias", "second")
 #: Copies averaged at a time.
 FAN_IN = 64
 _BATCH = 4096
+#: Words whose scores are computed at a time, so that they stay in the processor's cache.
+_BLOCK = 1024
 _RUN_BYTES = 4 << 20
 #: Parameters in a row.
 _PART = 1 << 14
@@ -84,7 +86,10 @@ def _hidden(p: Params, codes: np.ndarray, at: np.ndarray) -> np.ndarray:
 
 def _digits(p: Params, hidden: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Scores of both digits, each up to a constant of its row."""
-    return hidden @ p["first"] + p["first_bias"], hidden @ p["second"] + p["second_bias"].take(first, axis=0)
+    one, two = hidden @ p["first"], hidden @ p["second"]
+    one += p["first_bias"]
+    two += p["second_bias"].take(first, axis=0)
+    return one, two
 
 
 def log_likelihoods(p: Params, texts: list[np.ndarray]) -> list[float]:
@@ -95,8 +100,8 @@ def log_likelihoods(p: Params, texts: list[np.ndarray]) -> list[float]:
     sizes = np.array(list(map(len, texts)))
     at = np.flatnonzero(codes != pad[0])
     ones, each = np.ones(digits, "f4"), np.zeros(len(at) + 1)
-    for a in range(0, len(at), _BATCH):
-        part = at[a : a + _BATCH]
+    for a in range(0, len(at), _BLOCK):
+        part = at[a : a + _BLOCK]
         first, second = np.divmod(codes[part], digits)
         rows = np.arange(len(part))
         one, two = _digits(p, _hidden(p, codes, part), first)
@@ -109,10 +114,11 @@ def log_likelihoods(p: Params, texts: list[np.ndarray]) -> list[float]:
 
 def _summed(index: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct values of ``index`` and the sum of the rows of each."""
-    order = np.argsort(index, kind="stable")
-    index = index.take(order)
-    starts = np.flatnonzero(np.diff(index, prepend=-1))
-    return index[starts], np.add.reduceat(rows.take(order, axis=0), starts, axis=0)
+    found = np.flatnonzero(np.bincount(index))
+    place = np.empty(found[-1] + 1, np.int64)
+    place[found] = np.arange(0, rows.shape[1] * len(found), rows.shape[1])
+    cells = place.take(index)[:, None] + np.arange(rows.shape[1])
+    return found, np.bincount(cells.ravel(), rows.ravel()).astype(rows.dtype).reshape(len(found), -1)
 
 
 class Trainer:
@@ -140,18 +146,28 @@ class Trainer:
     def step(self, codes: np.ndarray, at: np.ndarray) -> None:
         """Learn the words at positions ``at`` of padded texts."""
         p, n = self.params, len(at)
-        rows = np.arange(n)
         digit, other = np.divmod(codes[at], len(p["first_bias"]))
         hidden = _hidden(p, codes, at)
-        one, two = _digits(p, hidden, digit)
-        for scores, right in ((one, digit), (two, other)):  # to gradients, in place
-            np.exp(scores, out=scores)
-            scores /= (scores @ np.full(scores.shape[1], n, "f4"))[:, None]
-            scores[rows, right] -= 1 / n
-        back = (one @ p["first"].T + two @ p["second"].T) * (1 - hidden**2)
-        self._move("first", hidden.T @ one)
-        self._move("first_bias", one.sum(axis=0))
-        self._move("second", hidden.T @ two)
+        back = np.empty_like(hidden)
+        moves = {k: np.zeros_like(p[k]) for k in ("first", "first_bias", "second")}
+        ones = np.ones(len(p["first_bias"]), "f4")
+        for a in range(0, n, _BLOCK):
+            part = slice(a, a + _BLOCK)
+            near = hidden[part]
+            rows = np.arange(len(near))
+            one, two = _digits(p, near, digit[part])
+            weights = []
+            for scores, right in ((one, digit[part]), (two, other[part])):  # to gradients, up to a weight of each row
+                total = np.exp(scores, out=scores) @ ones
+                scores[rows, right] -= total
+                weights.append(1 / (n * total))
+            back[part] = (one @ p["first"].T) * weights[0][:, None] + (two @ p["second"].T) * weights[1][:, None]
+            moves["first"] += (near * weights[0][:, None]).T @ one
+            moves["first_bias"] += weights[0] @ one
+            moves["second"] += (near * weights[1][:, None]).T @ two
+        back *= 1 - hidden**2
+        for name, gradient in moves.items():
+            self._move(name, gradient)
         for k, o in enumerate(PLACES):
             self._move_context(k, *_summed(codes[at + o], back))
         self.words += n
@@ -356,12 +372,13 @@ def share_logs(numbers: DataFrame, rare: DataFrame, counts: np.ndarray) -> DataF
     """Per ``row``, the sum of the logs of its words' shares of their codes.
 
     ``numbers`` holds ``row`` and ``number``.  A word that ``rare`` lacks counts as one occurrence more.
+    Distinct words are hashed, so their many occurrences need no sorting.
     """
     own = own_codes(math.isqrt(len(counts)))
     totals = F.lit(counts[own:].tolist())
     total = F.get(totals, F.pmod("number", F.lit(len(counts) - own)).cast("int"))
     share = F.coalesce("n", F.lit(1)) / (total + 1)
-    return numbers.join(rare, "number", "left").groupBy("row").agg(F.sum(F.log(share)).alias("of_shares"))
+    return numbers.join(rare.where("n > 1").hint("shuffle_hash"), "number", "left").groupBy("row").agg(F.sum(F.log(share)).alias("of_shares"))
 
 
 def score_documents(docs: DataFrame, rounds: int = ROUNDS) -> DataFrame:

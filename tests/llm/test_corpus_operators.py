@@ -285,6 +285,30 @@ def test_masked_lm_word_shares_add_up_with_one_unseen(spark):
     assert np.allclose([got[0], got[1]], np.log([1001 / (totals[0] + 1), 1 / (totals[1] + 1)]))
 
 
+def test_masked_lm_word_shares_do_not_sort_occurrences(spark, capsys):
+    numbers = spark.createDataFrame([(0, -5), (0, -6)], "row long, number long")
+    rare = spark.createDataFrame([(-5, 3), (-6, 1)], "number long, n long")
+    masked_lm.share_logs(numbers, rare, np.full(32 * 32, 9.0)).explain()
+    plan = capsys.readouterr().out
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_masked_lm_learns_the_same_in_blocks_of_any_size(monkeypatch):
+    r = np.random.default_rng(3)
+    codes = np.r_[1024, 1024, r.integers(0, 1024, 300), 1024, 1024].astype(np.int32)
+    start = masked_lm.start_params(np.bincount(codes[2:-2], minlength=1024))
+    found = []
+    for block in (7, 1000):
+        monkeypatch.setattr(masked_lm, "_BLOCK", block)
+        trainer = masked_lm.Trainer(start)
+        trainer.step(codes, np.arange(2, 302))
+        found.append((trainer.params, masked_lm.log_likelihoods(start, [codes[2:150], codes[150:302]])))
+    for name in masked_lm.LEARNED:
+        assert not np.array_equal(found[0][0][name], start[name])
+        np.testing.assert_allclose(found[0][0][name], found[1][0][name], atol=1e-4)
+    np.testing.assert_allclose(found[0][1], found[1][1], rtol=1e-6)
+
+
 def test_masked_lm_splits_texts_like_plain_python():
     texts = ["", " Two  words\n", "ends", "starts here", "\t\x0b\x0c\r ", "\u00c9t\u00c9 A\u00a0b", "x" * 5000 + " Y", ""]
     for some in (texts, texts[:1], texts[4:5], []):
